@@ -9,8 +9,12 @@ folder (see :mod:`storepulse.session`) and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from storepulse.operators import bronze as B
 from storepulse.operators import gold as G
+from storepulse.operators import insights as I
+from storepulse.operators import quality as Q
 from storepulse.operators import reports
 from storepulse.operators import silver as S
 from storepulse.plans.context import Lake
@@ -24,7 +28,7 @@ GOLD_DATABASE = "retail_gold"
 
 def _publish_silver(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     lake = Lake(spark, data_dir)
-    df = lake.silver(kind, lineage=True).drop("arrival", "raw")
+    df = lake.silver(kind, lineage=True)
     path = lake.path("silver", kind)
     rows = write_table(df, path, "event_date", lake.fmt)
     spark.sparkContext.setJobDescription(f"silver {kind}: {rows} rows written")
@@ -94,3 +98,263 @@ def top_refunds(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 def at_risk_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
     return reports.at_risk_inventory(G.inventory_risk(lake.silver("inventory")))
+
+
+# --- Bronze and monitoring --------------------------------------------------
+
+
+def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical header fields of every distinct delivery."""
+    return B.decode_events(Lake(spark, data_dir).hub())
+
+
+def route_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream each delivery belongs on, and whether it arrived elsewhere."""
+    return B.route_events(Lake(spark, data_dir).hub())
+
+
+def ingest_audit(spark: SparkSession, data_dir: str, started_at=B.DEFAULT_STARTED_AT) -> DataFrame:
+    """Audit rows per delivery, appended to the lake's audit table."""
+    lake = Lake(spark, data_dir)
+    audit = B.ingest_audit(lake.hub(), started_at)
+    path = lake.path("bronze", "ingest_audit")
+    write_table(audit, path, None, lake.fmt, mode="append")
+    return read_table(spark, path, lake.fmt, schema=audit.schema)
+
+
+def latest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.latest_delivery(Lake(spark, data_dir).hub())
+
+
+def bronze_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.bronze_manifest(Lake(spark, data_dir).files())
+
+
+def legacy_file_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files as event records; unparseable files are quarantined."""
+    lake = Lake(spark, data_dir)
+    imported = B.legacy_file_import(lake.files())
+    path = lake.path("bronze", "legacy_import")
+    write_table(imported, path, "stream", lake.fmt)
+    table = read_table(spark, path, lake.fmt, schema=imported.schema)
+    quarantine = table.filter(~F.col("parsed")).select("path")
+    write_table(quarantine, lake.path("quarantine", "legacy_files"), None, lake.fmt)
+    return table.select(*imported.columns)
+
+
+def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.schema_profile(Lake(spark, data_dir).records())
+
+
+def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.duplicate_report(Lake(spark, data_dir).hub())
+
+
+def stream_throughput(spark: SparkSession, data_dir: str, started_at=B.DEFAULT_STARTED_AT) -> DataFrame:
+    return B.stream_throughput(Lake(spark, data_dir).hub(), started_at)
+
+
+def delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.delay_percentiles(Lake(spark, data_dir).hub())
+
+
+def late_event_drops(spark: SparkSession, data_dir: str, delay_seconds: float = 3600.0) -> DataFrame:
+    return B.late_event_drops(Lake(spark, data_dir).hub(), delay_seconds)
+
+
+# --- Quality ----------------------------------------------------------------
+
+
+def standardize_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.standardize_events(Lake(spark, data_dir).hub())
+
+
+def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid and quarantined Bronze records; quarantine is written with raw text."""
+    lake = Lake(spark, data_dir)
+    checked = Q.validate_events(lake.records())
+    path = lake.path("quality", "validated")
+    write_table(checked, path, "stream", lake.fmt)
+    table = read_table(spark, path, lake.fmt, schema=checked.schema)
+    quarantine = table.filter(~F.col("valid")).select("source", "record_ref", "stream", "reasons", "raw")
+    write_table(quarantine, lake.path("quality", "quarantine"), "stream", lake.fmt)
+    return table.select("source", "record_ref", "stream", "valid", "reasons")
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.quality_report(Lake(spark, data_dir).records())
+
+
+def handle_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver sales with blanks, labels and totals filled predictably."""
+    lake = Lake(spark, data_dir)
+    out = Q.handle_nulls(lake.silver("sales"))
+    return out.select(
+        "event_id", "store_id", "product_id", "product_name", "category", "customer_id", "quantity",
+        "unit_price", "total_amount", "payment_method", "channel", "event_date", "total_filled",
+    )
+
+
+def sale_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.sale_totals(Lake(spark, data_dir).silver("sales"))
+
+
+def stock_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.stock_flag(Lake(spark, data_dir).silver("inventory"))
+
+
+def unknown_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake = Lake(spark, data_dir)
+    tables = [lake.silver(k) for k in ("sales", "inventory", "returns")]
+    return Q.unknown_references(tables, lake.stores(), lake.catalog())
+
+
+def product_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake = Lake(spark, data_dir)
+    tables = [lake.silver(k) for k in ("sales", "inventory", "returns")]
+    return Q.product_attribute_drift(tables, lake.catalog())
+
+
+def closed_store_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake = Lake(spark, data_dir)
+    return Q.closed_store_activity(lake.silver("sales"), lake.silver("inventory"), lake.silver("returns"), lake.stores())
+
+
+def enrich_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake = Lake(spark, data_dir)
+    return Q.enrich_products(lake.silver("sales"), lake.silver("returns"), lake.catalog())
+
+
+def price_deviation(spark: SparkSession, data_dir: str, band: float = 0.15) -> DataFrame:
+    lake = Lake(spark, data_dir)
+    return Q.price_deviation(lake.silver("sales"), lake.catalog(), band)
+
+
+# --- Insights -----------------------------------------------------------------
+
+
+def _risk_table(lake: Lake) -> DataFrame:
+    return G.inventory_risk(lake.silver_table("inventory"))
+
+
+def current_stock(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    lake = Lake(spark, data_dir)
+    return I.current_stock(_risk_table(lake), lake.as_of(as_of))
+
+
+def product_stockout_risk(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    lake = Lake(spark, data_dir)
+    day = lake.as_of(as_of)
+    return I.product_stockout_risk(I.current_stock(_risk_table(lake), day), lake.silver_table("sales"), day)
+
+
+def replenishment_needs(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    lake = Lake(spark, data_dir)
+    return I.replenishment_needs(I.current_stock(_risk_table(lake), lake.as_of(as_of)))
+
+
+def daily_stock_position(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """End-of-day stock per pair and day, written as a Gold table by day."""
+    lake = Lake(spark, data_dir)
+    df = I.daily_stock_position(_risk_table(lake), lake.as_of(as_of))
+    path = lake.path("gold", "daily_stock_position")
+    write_table(df, path, "day", lake.fmt)
+    return read_table(spark, path, lake.fmt, schema=df.schema).select(*df.columns)
+
+
+def stockout_revenue_impact(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    lake = Lake(spark, data_dir)
+    first, last = lake.sales_dates()
+    return I.stockout_revenue_impact(_risk_table(lake), lake.silver_table("sales"), first, as_of or last)
+
+
+def store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake = Lake(spark, data_dir)
+    return I.store_performance(lake.silver("sales"), lake.silver("returns"))
+
+
+def revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake = Lake(spark, data_dir)
+    return I.revenue_summary(lake.silver("sales"), lake.silver("returns"))
+
+
+def top_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    lake = Lake(spark, data_dir)
+    per_product = I.product_revenue(lake.silver_table("sales"))
+    total = per_product.agg(F.sum("_revenue")).first()[0]
+    return I.top_products(per_product, total, k)
+
+
+def _underperforming(lake: Lake, day) -> DataFrame:
+    per_store = I.store_day_revenue(lake.silver_table("sales"), day)
+    row = per_store.agg(F.sum("_revenue"), F.count(F.lit(1))).first()
+    return I.underperforming_stores(per_store, row[0] or 0, row[1])
+
+
+def underperforming_stores(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    lake = Lake(spark, data_dir)
+    return _underperforming(lake, lake.as_of(as_of))
+
+
+def revenue_drops(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    lake = Lake(spark, data_dir)
+    first, last = lake.sales_dates()
+    return I.revenue_drops(lake.silver_table("sales"), first, as_of or last)
+
+
+def demand_spikes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    lake = Lake(spark, data_dir)
+    first, last = lake.sales_dates()
+    return I.demand_spikes(lake.silver_table("sales"), first, as_of or last)
+
+
+def trending_products(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    lake = Lake(spark, data_dir)
+    return I.trending_products(lake.silver_table("sales"), lake.as_of(as_of))
+
+
+def regional_sales_drivers(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    lake = Lake(spark, data_dir)
+    return I.regional_sales_drivers(lake.silver_table("sales"), lake.stores(), lake.as_of(as_of))
+
+
+def store_attention(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    lake = Lake(spark, data_dir)
+    first, last = lake.sales_dates()
+    day = as_of or last
+    sales = lake.silver_table("sales")
+    stock = I.current_stock(_risk_table(lake), day)
+    drops = I.revenue_drops(sales, first, day)
+    return I.store_attention(sales, stock, _underperforming(lake, day), drops, day)
+
+
+def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake = Lake(spark, data_dir)
+    return I.return_rates(lake.silver("sales"), lake.silver("returns"))
+
+
+def channel_sales_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.channel_sales_mix(Lake(spark, data_dir).silver("sales"))
+
+
+def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.approx_unique_customers(Lake(spark, data_dir).silver("sales"))
+
+
+def live_top_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return I.top_selling_units(Lake(spark, data_dir).silver("sales"), k)
+
+
+def region_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue per region, written as a Gold table by event_date."""
+    lake = Lake(spark, data_dir)
+    df = I.region_daily_revenue(lake.silver("sales"), lake.silver("returns"), lake.stores())
+    path = lake.path("gold", "region_daily_revenue")
+    write_table(df, path, "event_date", lake.fmt)
+    return read_table(spark, path, lake.fmt, schema=df.schema).select(*df.columns)
+
+
+def payment_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of older senders by payment status and day."""
+    lake = Lake(spark, data_dir)
+    return Q.payment_status_summary(lake.hub(), lake.files())

@@ -1,0 +1,64 @@
+"""DuckDB statements of what some jobs return, over the raw input tables.
+
+Each statement is an independent restatement of a job's rules in another
+engine; the tests compare the Spark job with it.  Views named after the raw
+tables (``hub_messages``, ``landed_files``, ...) must exist.
+"""
+
+from __future__ import annotations
+
+from storepulse.operators.gold import INVENTORY_RISK_SQL, RETURN_ANALYSIS_SQL, SALES_SUMMARY_SQL
+from storepulse.operators.silver import SILVER_INVENTORY_SQL, SILVER_RETURNS_SQL, SILVER_SALES_SQL
+
+# Files and bytes per stream and folder date of the legacy landing.
+BRONZE_MANIFEST_SQL = r"""
+WITH f AS (
+    SELECT regexp_full_match(path, 'bronze/([^/]+)/year=(\d{4})/month=(\d{2})/day=(\d{2})/([^/]+)') AS ok,
+           path, size_bytes, modified_at
+    FROM landed_files
+)
+SELECT CASE WHEN ok THEN regexp_extract(path, '^bronze/([^/]+)/', 1) END AS stream,
+       CASE WHEN ok THEN TRY_CAST(regexp_extract(path, 'year=(\d{4})', 1) || '-' ||
+                                  regexp_extract(path, 'month=(\d{2})', 1) || '-' ||
+                                  regexp_extract(path, 'day=(\d{2})', 1) AS DATE) END AS folder_date,
+       count(*) AS files,
+       count(*) FILTER (WHERE ends_with(path, '.json')) AS json_files,
+       count(*) FILTER (WHERE NOT ends_with(path, '.json')) AS other_files,
+       CAST(sum(size_bytes) AS BIGINT) AS total_bytes,
+       min(modified_at) AS first_modified,
+       max(modified_at) AS last_modified
+FROM f GROUP BY ALL
+"""
+
+# Repeated deliveries, resends and corrections per stream.
+DUPLICATE_REPORT_SQL = r"""
+WITH d AS (
+    SELECT DISTINCT stream, partition_id, sequence_number, body FROM hub_messages
+), ids AS (
+    SELECT stream, body,
+        CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN
+            coalesce(json_extract_string(body, '$.event_id'), json_extract_string(body, '$.transaction_id'),
+                     json_extract_string(body, '$.inventory_event_id')) END AS event_id
+    FROM d
+), per_id AS (
+    SELECT stream, event_id, count(*) AS n, count(DISTINCT body) AS b FROM ids WHERE event_id IS NOT NULL GROUP BY ALL
+), r AS (SELECT stream, count(*) AS rows FROM hub_messages GROUP BY ALL),
+p AS (SELECT stream, count(*) AS positions, count(event_id) AS identified_positions FROM ids GROUP BY ALL),
+i AS (SELECT stream, count(*) AS distinct_ids, count(*) FILTER (WHERE n >= 2) AS resent_ids,
+             count(*) FILTER (WHERE b >= 2) AS changed_ids FROM per_id GROUP BY ALL)
+SELECT r.stream, r.rows, p.positions, r.rows - p.positions AS repeated_rows, p.identified_positions,
+       coalesce(i.distinct_ids, 0) AS distinct_ids, coalesce(i.resent_ids, 0) AS resent_ids,
+       coalesce(i.changed_ids, 0) AS changed_ids
+FROM r JOIN p USING (stream) LEFT JOIN i USING (stream)
+"""
+
+REFERENCE_SQL = {
+    "silver_sales": SILVER_SALES_SQL,
+    "silver_inventory": SILVER_INVENTORY_SQL,
+    "silver_returns": SILVER_RETURNS_SQL,
+    "sales_summary": SALES_SUMMARY_SQL,
+    "return_analysis": RETURN_ANALYSIS_SQL,
+    "inventory_risk": INVENTORY_RISK_SQL,
+    "bronze_manifest": BRONZE_MANIFEST_SQL,
+    "duplicate_report": DUPLICATE_REPORT_SQL,
+}

@@ -85,6 +85,8 @@ KINDS = {k.name: k for k in (SALES, INVENTORY, RETURNS)}
 HEAD = ["event_id", "event_type", "event_time"]
 TAIL = ["event_timestamp", "event_date"]
 LINEAGE = ["_source_file", "_bronze_read_ts", "_silver_processed_ts"]
+# Stored with every Silver row so a later merge can re-decide the survivor.
+MERGE_KEYS = ["_arrival", "_raw"]
 
 
 def silver_columns(kind: Kind) -> list[str]:
@@ -108,11 +110,11 @@ def stand_in_id(record_ref: Column) -> Column:
     return F.concat(F.lit("generated:"), record_ref)
 
 
-def typed_events(records: DataFrame, kind: Kind) -> DataFrame:
+def typed_events(records: DataFrame, kind: Kind, keep: list[str] | None = None) -> DataFrame:
     """Type the parseable records of one kind; one row per record.
 
     Keeps ``arrival``, ``raw`` and ``record_ref`` for deduplication and
-    lineage.
+    lineage, plus any ``keep`` columns of the records.
     """
     p = F.col("payload")
     event_time = P.event_time_text(p)
@@ -125,11 +127,12 @@ def typed_events(records: DataFrame, kind: Kind) -> DataFrame:
     cols += [read_field(p, reader, names).alias(c) for c, reader, names in kind.fields]
     cols += [ts.alias("event_timestamp"), F.to_date(ts).alias("event_date")]
     return records.filter(p.isNotNull()).select(
-        *cols, F.col("arrival"), F.col("raw"), F.col("record_ref"), F.col("source"), F.col("landing_date")
+        *cols, F.col("arrival"), F.col("raw"), F.col("record_ref"), F.col("source"), F.col("landing_date"),
+        *[F.col(c) for c in keep or []],
     )
 
 
-def keep_latest(typed: DataFrame, key: str = "event_id", extra: list[str] | None = None) -> DataFrame:
+def keep_latest(typed: DataFrame, key: str = "event_id") -> DataFrame:
     """One row per ``key``: latest event time (nulls last), arrival, raw text.
 
     A single aggregation on the key: Spark combines on the map side, then
@@ -157,7 +160,21 @@ def with_lineage(df: DataFrame, run_ts: Column | None = None) -> DataFrame:
 def build_silver(records: DataFrame, kind: Kind, run_ts: Column | None = None) -> DataFrame:
     """Silver rows of one kind, with lineage columns, from Bronze records."""
     latest = keep_latest(typed_events(records, kind))
-    return with_lineage(latest, run_ts).select(*silver_columns(kind), *LINEAGE, "arrival", "raw")
+    return to_stored(with_lineage(latest, run_ts), kind)
+
+
+def to_stored(df: DataFrame, kind: Kind) -> DataFrame:
+    """Stored Silver layout: contract columns, lineage, arrival and raw text."""
+    return df.select(
+        *silver_columns(kind), *LINEAGE, F.col("arrival").alias("_arrival"), F.col("raw").alias("_raw")
+    )
+
+
+def from_stored(df: DataFrame) -> DataFrame:
+    """Stored Silver rows in the shape ``keep_latest`` ranks."""
+    return df.withColumnRenamed("_arrival", "arrival").withColumnRenamed("_raw", "raw").withColumnRenamed(
+        "_source_file", "record_ref"
+    )
 
 
 def silver_from_sources(hub: DataFrame, files: DataFrame, kind: Kind, run_ts: Column | None = None) -> DataFrame:

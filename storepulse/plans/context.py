@@ -12,6 +12,7 @@ from storepulse.operators import records as R
 from storepulse.operators import silver as S
 from storepulse.session import prepare, run_folder
 from storepulse.sources import inputs
+from storepulse.sources.tables import read_table, write_table
 
 
 class Lake:
@@ -35,6 +36,7 @@ class Lake:
         self._root = root
         self.fmt = fmt
         self.run_time = run_ts or datetime.now(timezone.utc)
+        self._silver_tables: dict[str, DataFrame] = {}
 
     @cached_property
     def root(self) -> str:
@@ -72,3 +74,26 @@ class Lake:
         k = S.KINDS[kind]
         df = S.silver_from_sources(self.hub(), self.files(), k, self.run_ts)
         return df if lineage else df.select(*S.silver_columns(k))
+
+    def silver_table(self, kind: str) -> DataFrame:
+        """Silver of one kind written once under this run's root, read back.
+
+        Jobs that scan Silver more than once read the written table, which
+        cuts the lineage back to the raw JSON and lets date filters prune
+        ``event_date`` partitions.
+        """
+        if kind not in self._silver_tables:
+            df = self.silver(kind, lineage=True)
+            path = self.path("silver", kind)
+            write_table(df, path, "event_date", self.fmt)
+            table = read_table(self.spark, path, self.fmt, schema=df.schema)
+            self._silver_tables[kind] = table.select(*S.silver_columns(S.KINDS[kind]))
+        return self._silver_tables[kind]
+
+    def sales_dates(self):
+        """(first, last) non-null sales event_date, from the Silver partitions."""
+        row = self.silver_table("sales").agg(F.min("event_date"), F.max("event_date")).first()
+        return row[0], row[1]
+
+    def as_of(self, as_of=None):
+        return as_of if as_of is not None else self.sales_dates()[1]

@@ -19,18 +19,23 @@ def write_table(
     partition_by: str | list[str] | None = "event_date",
     fmt: str = "parquet",
     mode: str = "overwrite",
+    files_per_date: int = 4,
 ) -> int:
     """Write ``df`` to ``path`` and return the number of rows written.
 
     The count is observed while writing, so it costs no second pass.
-    Rows of one date are grouped into few files by repartitioning on the
-    partition column first.
+    Rows are hash-partitioned on the partition column and a bucket of the
+    row's content hash, so a date is written by at most ``files_per_date``
+    tasks: few files per date, and a large date is split over several tasks
+    instead of one.  The bucket depends only on the row, so a retried task
+    writes the same rows.
     """
     obs = Observation("write")
     parts = [partition_by] if isinstance(partition_by, str) else (partition_by or [])
     out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if parts:
-        out = out.repartition(*[F.col(c) for c in parts])
+        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_date))
+        out = out.repartition(*[F.col(c) for c in parts], bucket)
     writer = out.write.format(fmt).mode(mode)
     if parts:
         writer = writer.partitionBy(*parts)
@@ -38,8 +43,12 @@ def write_table(
     return int(obs.get.get("rows", 0))
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(path)
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
+    """Load a table by path; with ``schema`` the partition column keeps its type."""
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)
 
 
 def register_table(spark: SparkSession, database: str, name: str, path: str, fmt: str = "parquet") -> None:
