@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storepulse.functions import payload as P
 from storepulse.operators import records as R
@@ -93,6 +94,24 @@ def silver_columns(kind: Kind) -> list[str]:
     return HEAD + kind.columns + TAIL
 
 
+_READER_TYPES = {"text": T.StringType(), "int": T.IntegerType(), "double": T.DoubleType(), "status": T.StringType()}
+
+
+def stored_schema(kind: Kind) -> T.StructType:
+    """Schema of a stored Silver table of ``kind`` (contract, lineage, merge keys)."""
+    fields = [T.StructField(c, T.StringType()) for c in HEAD]
+    fields += [T.StructField(c, _READER_TYPES[reader]) for c, reader, _ in kind.fields]
+    fields += [T.StructField("event_timestamp", T.TimestampType()), T.StructField("event_date", T.DateType())]
+    fields += [
+        T.StructField("_source_file", T.StringType()),
+        T.StructField("_bronze_read_ts", T.TimestampType()),
+        T.StructField("_silver_processed_ts", T.TimestampType()),
+        T.StructField("_arrival", T.TimestampType()),
+        T.StructField("_raw", T.StringType()),
+    ]
+    return T.StructType(fields)
+
+
 def read_field(payload: Column, reader: str, names: tuple) -> Column:
     if reader == "text":
         return P.first_field(payload, *names)

@@ -213,6 +213,11 @@ def compact_legacy_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- merges -----------------------------------------------------------------------
 
 
+def _silver(lake: Lake, kind: str, name: str | None = None) -> DataFrame:
+    """A stored Silver table of this run, read with its declared schema."""
+    return read_table(lake.spark, lake.path("silver", name or kind), lake.fmt, schema=S.stored_schema(S.KINDS[kind]))
+
+
 def _typed(records: DataFrame, kind: str) -> DataFrame:
     return S.typed_events(records, S.KINDS[kind])
 
@@ -255,7 +260,7 @@ def upsert_events(spark: SparkSession, data_dir: str, batches: int = 2) -> DataF
     for i, cond in enumerate(_batch_filters(_enqueue_batches(lake.hub(), batches))):
         merge_silver(spark, path, _typed(changes.filter(cond), "sales"), S.SALES, lake.path("staging", f"upsert-{i}"),
                      lake.run_ts, lake.fmt)
-    out = read_table(spark, path, lake.fmt)
+    out = _silver(lake, "sales")
     return out.select("event_id", "event_timestamp", "event_date", "store_id", "product_id", "customer_id",
                       "quantity", "unit_price", "total_amount")
 
@@ -266,14 +271,15 @@ def refresh_gold(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFr
     files_only = R.bronze_records(lake.hub().limit(0), lake.files(), streams=["sales"], distinct=False)
     silver_path = _build_silver_table(lake, "sales", files_only)
     gold_path = lake.path("gold", "sales_summary")
-    silver = read_table(spark, silver_path, lake.fmt)
+    silver = _silver(lake, "sales")
     write_table(G.with_gold_stamp(G.sales_summary(silver), lake.run_ts), gold_path, "event_date", lake.fmt)
     changes = R.bronze_records(lake.hub(), lake.files().limit(0), streams=["sales"], distinct=False)
     for i, cond in enumerate(_batch_filters(_enqueue_batches(lake.hub(), batches))):
         touched = merge_silver(spark, silver_path, _typed(changes.filter(cond), "sales"), S.SALES,
                                lake.path("staging", f"merge-{i}"), lake.run_ts, lake.fmt)
         refresh_partitions(spark, silver_path, gold_path, touched, G.sales_summary,
-                           lake.path("staging", f"gold-{i}"), lake.run_ts, lake.fmt)
+                           lake.path("staging", f"gold-{i}"), lake.run_ts, lake.fmt,
+                           silver_schema=S.stored_schema(S.SALES))
     return read_table(spark, gold_path, lake.fmt).select(*G.SALES_SUMMARY_COLUMNS)
 
 
@@ -287,7 +293,8 @@ def apply_records(lake: Lake, records: DataFrame, tag: str) -> dict[str, list]:
                                lake.path("staging", f"{tag}-{kind}"), lake.run_ts, lake.fmt)
         name = GOLD_OF[kind]
         refresh_partitions(lake.spark, silver_path, lake.path("gold", name), touched, GOLD_BUILD[name],
-                           lake.path("staging", f"{tag}-{name}"), lake.run_ts, lake.fmt)
+                           lake.path("staging", f"{tag}-{name}"), lake.run_ts, lake.fmt,
+                           silver_schema=S.stored_schema(S.KINDS[kind]))
         touched_by_kind[kind] = touched
     return touched_by_kind
 
@@ -296,8 +303,8 @@ def build_all(lake: Lake, records: DataFrame) -> dict[str, DataFrame]:
     """Full build of Silver and Gold from Bronze records; returns Silver."""
     silver = {}
     for kind in KINDS:
-        path = _build_silver_table(lake, kind, records.filter(F.col("stream") == kind))
-        silver[kind] = read_table(lake.spark, path, lake.fmt)
+        _build_silver_table(lake, kind, records.filter(F.col("stream") == kind))
+        silver[kind] = _silver(lake, kind)
     write_gold(lake, silver)
     return silver
 
@@ -341,8 +348,8 @@ def incremental_ingest(spark: SparkSession, data_dir: str, runs: int = 3) -> Dat
         empty = records.limit(0).filter(F.col("stream") == kind)
         _build_silver_table(lake, kind, empty)
         name = GOLD_OF[kind]
-        write_table(G.with_gold_stamp(GOLD_BUILD[name](read_table(spark, lake.path("silver", kind), lake.fmt)),
-                                      lake.run_ts), lake.path("gold", name), "event_date", lake.fmt)
+        write_table(G.with_gold_stamp(GOLD_BUILD[name](_silver(lake, kind)), lake.run_ts),
+                    lake.path("gold", name), "event_date", lake.fmt)
     marks = cuts + [None]
     for i, hi in enumerate(marks):
         done = _high_water_mark(spark, progress_path, lake.fmt)
@@ -364,7 +371,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str, runs: int = 3) -> Dat
     processed = progress.groupBy("stream").agg(F.sum("records").cast("bigint").alias("records_processed"))
     silver = None
     for kind in KINDS:
-        part = read_table(spark, lake.path("silver", kind), lake.fmt).agg(F.count(F.lit(1)).alias("silver_rows")).select(
+        part = _silver(lake, kind).agg(F.count(F.lit(1)).alias("silver_rows")).select(
             F.lit(kind).alias("stream"), "silver_rows"
         )
         silver = part if silver is None else silver.unionByName(part)
@@ -406,27 +413,34 @@ def scheduled_run(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFram
     lake = Lake(spark, data_dir)
     bronze_path = lake.path("bronze", "landed")
     checkpoint = lake.path("checkpoints", "bronze")
-    seen_path = lake.path("state", "landed_batches")
     for kind in KINDS:
         empty = lake.records().limit(0)
         _build_silver_table(lake, kind, empty)
         name = GOLD_OF[kind]
-        write_table(G.with_gold_stamp(GOLD_BUILD[name](read_table(spark, lake.path("silver", kind), lake.fmt)),
-                                      lake.run_ts), lake.path("gold", name), "event_date", lake.fmt)
+        write_table(G.with_gold_stamp(GOLD_BUILD[name](_silver(lake, kind)), lake.run_ts),
+                    lake.path("gold", name), "event_date", lake.fmt)
+    progress_path = lake.path("state", "scheduled_progress")
     counts = None
     for i in range(runs):
-        new_batches = landing.stream_landing(spark, lake.data_dir, bronze_path, checkpoint, seen_path=seen_path)
+        landing.stream_landing(spark, lake.data_dir, bronze_path, checkpoint)
+        done = _high_water_mark(spark, progress_path, lake.fmt)
         records = landing.bronze_records_from_landing(
-            spark, bronze_path, lake.files() if i == 0 else lake.files().limit(0), lake.fmt, batches=new_batches
+            spark, bronze_path, lake.files() if i == 0 else lake.files().limit(0), lake.fmt
         )
+        if done is not None:
+            # Landed deliveries not merged yet: later than the last run's mark.
+            records = records.filter(F.unix_micros("arrival") > F.lit(done))
         staged = lake.path("staging", f"scheduled-{i}")
         write_table(records.drop("payload"), staged, None, lake.fmt)
         batch = read_table(spark, staged, lake.fmt).withColumn("payload", P.parse_payload(F.col("raw")))
         apply_records(lake, batch, f"scheduled-{i}")
+        mark = batch.filter(F.col("source") == "messages").agg(F.max(F.unix_micros("arrival"))).first()[0]
+        write_table(spark.createDataFrame([(i, mark if mark is not None else done)], "run int, mark bigint"),
+                    progress_path, None, lake.fmt, mode="append")
         gold = {name: read_table(spark, lake.path("gold", name), lake.fmt) for name in GOLD_OF.values()}
         register_gold(lake).collect()
         write_reports(lake, gold)
-        silver = {k: read_table(spark, lake.path("silver", k), lake.fmt) for k in KINDS}
+        silver = {k: _silver(lake, k) for k in KINDS}
         all_records = landing.bronze_records_from_landing(spark, bronze_path, lake.files(), lake.fmt)
         counts = layer_count_rows(all_records, silver, gold)
         write_table(counts.withColumn("run", F.lit(i)), lake.path("reports", "layer_counts_by_run"), None, lake.fmt,

@@ -89,8 +89,8 @@ def merge_silver(
     keep whichever version the Silver survivor order prefers; new ids are
     inserted.  Returns the touched dates (old and new).
     """
-    stored_schema = read_table(spark, table_path, fmt).schema
-    target = read_table(spark, table_path, fmt)
+    stored_schema = S.stored_schema(kind)
+    target = read_table(spark, table_path, fmt, schema=stored_schema)
     incoming = S.to_stored(S.with_lineage(S.keep_latest(changes), run_ts), kind)
     ids = incoming.select("event_id").distinct()
     old = target.join(ids, "event_id", "left_semi")
@@ -128,6 +128,7 @@ def refresh_gold(
     run_ts=None,
     fmt: str = "parquet",
     may_remove: bool = True,
+    silver_schema=None,
 ) -> None:
     """Recompute a Gold table for the touched dates only.
 
@@ -135,6 +136,6 @@ def refresh_gold(
     """
     if not touched:
         return
-    silver = read_table(spark, silver_path, fmt).filter(date_filter("event_date", touched))
+    silver = read_table(spark, silver_path, fmt, schema=silver_schema).filter(date_filter("event_date", touched))
     rows = with_gold_stamp(build(silver), run_ts)
     overwrite_partitions(spark, rows, gold_path, touched, staging_path, fmt=fmt, may_remove=may_remove)

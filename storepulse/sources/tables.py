@@ -21,7 +21,7 @@ def write_table(
     mode: str = "overwrite",
     files_per_date: int = 4,
 ) -> int:
-    """Write ``df`` to ``path`` and return the number of rows written.
+    """Write ``df`` to ``path`` and return the number of rows written (0 if unknown).
 
     The count is observed while writing, so it costs no second pass.
     Rows are hash-partitioned on the partition column and a bucket of the
@@ -40,7 +40,11 @@ def write_table(
     if parts:
         writer = writer.partitionBy(*parts)
     writer.save(path)
-    return int(obs.get.get("rows", 0))
+    try:
+        return int(obs.get.get("rows", 0))
+    except Exception:
+        # A plan the optimizer proved empty reports no observed metrics.
+        return 0
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:

@@ -84,7 +84,6 @@ def stream_landing(
     checkpoint: str,
     started_at=DEFAULT_STARTED_AT,
     audit_path: str | None = None,
-    **_ignored,
 ) -> None:
     """Land every delivery not landed before, then stop (available-now).
 
@@ -151,7 +150,6 @@ def bronze_records_from_landing(
     fmt: str = "parquet",
     start_date: dt.date | None = None,
     end_date: dt.date | None = None,
-    **_ignored,
 ) -> DataFrame:
     """Bronze records from the landed deliveries plus the legacy files.
 
