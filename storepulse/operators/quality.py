@@ -417,7 +417,7 @@ def payment_status_summary(hub: DataFrame, files: DataFrame) -> DataFrame:
         "_status", P.field(p, "payment_status")
     )
     typed = S.typed_events(records, S.SALES, keep=["_has_status", "_status"])
-    survivors = S.keep_latest(typed).filter(F.col("_has_status"))
+    survivors = S.latest_parsed(typed).filter(F.col("_has_status"))
     return survivors.groupBy("event_date", F.upper(trim_ws(F.col("_status"))).alias("payment_status")).agg(
         F.count(F.lit(1)).alias("sales_count"),
         F.round(F.sum(exact(F.col("total_amount"))), 2).cast("double").alias("gross"),

@@ -130,10 +130,13 @@ def stand_in_id(record_ref: Column) -> Column:
 
 
 def typed_events(records: DataFrame, kind: Kind, keep: list[str] | None = None) -> DataFrame:
-    """Type the parseable records of one kind; one row per record.
+    """Type the records of one kind; one row per record.
 
     Keeps ``arrival``, ``raw`` and ``record_ref`` for deduplication and
-    lineage, plus any ``keep`` columns of the records.
+    lineage, plus any ``keep`` columns of the records.  ``_parsed`` tells
+    whether the record is a JSON object; callers drop the others after
+    deduplication, because a filter on the payload placed earlier would be
+    pushed below the parse and make Spark parse every body twice.
     """
     p = F.col("payload")
     event_time = P.event_time_text(p)
@@ -145,12 +148,17 @@ def typed_events(records: DataFrame, kind: Kind, keep: list[str] | None = None)
     ]
     cols += [read_field(p, reader, names).alias(c) for c, reader, names in kind.fields]
     cols += [ts.alias("event_timestamp"), F.to_date(ts).alias("event_date")]
-    return records.filter(p.isNotNull()).select(
-        *cols, F.col("arrival"), F.col("raw"), F.col("record_ref"), F.col("source"), F.col("landing_date"),
+    return records.select(
+        *cols, F.col("arrival"), F.col("raw"), F.col("record_ref"), p.isNotNull().alias("_parsed"),
         *[F.col(c) for c in keep or []],
     )
 
 
+def latest_parsed(typed: DataFrame) -> DataFrame:
+    """Survivor per id among parseable records."""
+    return keep_latest(typed).filter(F.col("_parsed")).drop("_parsed")
+
+
 def keep_latest(typed: DataFrame, key: str = "event_id") -> DataFrame:
     """One row per ``key``: latest event time (nulls last), arrival, raw text.
 
@@ -178,7 +186,7 @@ def with_lineage(df: DataFrame, run_ts: Column | None = None) -> DataFrame:
 
 def build_silver(records: DataFrame, kind: Kind, run_ts: Column | None = None) -> DataFrame:
     """Silver rows of one kind, with lineage columns, from Bronze records."""
-    latest = keep_latest(typed_events(records, kind))
+    latest = latest_parsed(typed_events(records, kind))
     return to_stored(with_lineage(latest, run_ts), kind)
 
 

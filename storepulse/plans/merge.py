@@ -91,7 +91,7 @@ def merge_silver(
     """
     stored_schema = S.stored_schema(kind)
     target = read_table(spark, table_path, fmt, schema=stored_schema)
-    incoming = S.to_stored(S.with_lineage(S.keep_latest(changes), run_ts), kind)
+    incoming = S.to_stored(S.with_lineage(S.latest_parsed(changes), run_ts), kind)
     ids = incoming.select("event_id").distinct()
     old = target.join(ids, "event_id", "left_semi")
     order_cols = S.silver_columns(kind) + S.LINEAGE + S.MERGE_KEYS

@@ -48,7 +48,7 @@ def _typed_arrivals(batch: DataFrame, kind: S.Kind) -> DataFrame:
     records = R.message_records(envelopes, distinct=False)
     sent_id = P.event_id_of(F.col("payload"))
     typed = S.typed_events(records.withColumn("_sent_id", sent_id), kind, keep=["partition_id", "sequence_number", "_sent_id"])
-    return typed.filter(F.col("_sent_id").isNotNull() & F.col("event_timestamp").isNotNull()).drop("_sent_id")
+    return typed.filter(F.col("_sent_id").isNotNull() & F.col("event_timestamp").isNotNull()).drop("_sent_id", "_parsed")
 
 
 def _latest_version(spark: SparkSession, root: str, before: int):
