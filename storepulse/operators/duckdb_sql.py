@@ -52,7 +52,7 @@ SELECT r.stream, r.rows, p.positions, r.rows - p.positions AS repeated_rows, p.i
 FROM r JOIN p USING (stream) LEFT JOIN i USING (stream)
 """
 
-REFERENCE_SQL = {
+DUCKDB_SQL = {
     "silver_sales": SILVER_SALES_SQL,
     "silver_inventory": SILVER_INVENTORY_SQL,
     "silver_returns": SILVER_RETURNS_SQL,

@@ -98,7 +98,7 @@ _READER_TYPES = {"text": T.StringType(), "int": T.IntegerType(), "double": T.Dou
 
 
 def stored_schema(kind: Kind) -> T.StructType:
-    """Schema of a stored Silver table of ``kind`` (contract, lineage, merge keys)."""
+    """Schema of a stored Silver table of ``kind`` (published columns, lineage, merge keys)."""
     fields = [T.StructField(c, T.StringType()) for c in HEAD]
     fields += [T.StructField(c, _READER_TYPES[reader]) for c, reader, _ in kind.fields]
     fields += [T.StructField("event_timestamp", T.TimestampType()), T.StructField("event_date", T.DateType())]
@@ -191,7 +191,7 @@ def build_silver(records: DataFrame, kind: Kind, run_ts: Column | None = None) -
 
 
 def to_stored(df: DataFrame, kind: Kind) -> DataFrame:
-    """Stored Silver layout: contract columns, lineage, arrival and raw text."""
+    """Stored Silver layout: published columns, lineage, arrival and raw text."""
     return df.select(
         *silver_columns(kind), *LINEAGE, F.col("arrival").alias("_arrival"), F.col("raw").alias("_raw")
     )
@@ -262,8 +262,8 @@ def _duck_double(name: str) -> str:
     return f"CASE WHEN isfinite({value}) THEN {value} END"
 
 
-def silver_reference_sql(kind: Kind) -> str:
-    """DuckDB query returning the Silver rows of ``kind`` (contract columns)."""
+def silver_duckdb_sql(kind: Kind) -> str:
+    """DuckDB query returning the Silver rows of ``kind`` (published columns)."""
     cols = []
     for c, reader, names in kind.fields:
         if reader == "text":
@@ -292,6 +292,6 @@ SELECT {out} FROM ranked WHERE rn = 1"""
     )
 
 
-SILVER_SALES_SQL = silver_reference_sql(SALES)
-SILVER_INVENTORY_SQL = silver_reference_sql(INVENTORY)
-SILVER_RETURNS_SQL = silver_reference_sql(RETURNS)
+SILVER_SALES_SQL = silver_duckdb_sql(SALES)
+SILVER_INVENTORY_SQL = silver_duckdb_sql(INVENTORY)
+SILVER_RETURNS_SQL = silver_duckdb_sql(RETURNS)

@@ -18,24 +18,24 @@ SILVER = [
 
 @pytest.mark.parametrize("kind,job,sql", SILVER, ids=[s[0] for s in SILVER])
 @pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
-def test_silver_matches_reference_sql(spark, request, which, kind, job, sql):
+def test_silver_matches_duckdb_sql(spark, request, which, kind, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), duck(data_dir, sql))
 
 
 @pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
-def test_sales_summary_matches_reference_sql(spark, request, which):
+def test_sales_summary_matches_duckdb_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     assert_same(jobs.sales_summary(spark, data_dir), duck(data_dir, G.SALES_SUMMARY_SQL))
 
 
 @pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
-def test_return_analysis_matches_reference_sql(spark, request, which):
+def test_return_analysis_matches_duckdb_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     assert_same(jobs.return_analysis(spark, data_dir), duck(data_dir, G.RETURN_ANALYSIS_SQL))
 
 
 @pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
-def test_inventory_risk_matches_reference_sql(spark, request, which):
+def test_inventory_risk_matches_duckdb_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     assert_same(jobs.inventory_risk(spark, data_dir), duck(data_dir, G.INVENTORY_RISK_SQL))
