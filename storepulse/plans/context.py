@@ -95,5 +95,18 @@ class Lake:
         row = self.silver_table("sales").agg(F.min("event_date"), F.max("event_date")).first()
         return row[0], row[1]
 
+    def latest_sales_date(self):
+        """Latest non-null sales event_date, without deduplicating.
+
+        The survivor of an id always carries that id's latest event time, so
+        the maximum over all parseable sales records equals the maximum over
+        Silver: a scan and a parse, no shuffle.
+        """
+        if "sales" in self._silver_tables:
+            return self.sales_dates()[1]
+        records = R.bronze_records(self.hub(), self.files(), streams=["sales"], distinct=False)
+        typed = S.typed_events(records, S.SALES)
+        return typed.filter(F.col("_parsed")).agg(F.max("event_date")).first()[0]
+
     def as_of(self, as_of=None):
-        return as_of if as_of is not None else self.sales_dates()[1]
+        return as_of if as_of is not None else self.latest_sales_date()
