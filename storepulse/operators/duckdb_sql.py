@@ -62,3 +62,376 @@ DUCKDB_SQL = {
     "bronze_manifest": BRONZE_MANIFEST_SQL,
     "duplicate_report": DUPLICATE_REPORT_SQL,
 }
+
+
+def _silver(kind: str) -> str:
+    from storepulse.operators import silver as S
+
+    return f"({S.silver_duckdb_sql(S.KINDS[kind])})"
+
+
+# Distinct deliveries with a JSON-object flag.
+_DELIVERIES = r"""
+    SELECT DISTINCT stream, partition_id, sequence_number, enqueued_time, body,
+           CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS parsed
+    FROM hub_messages
+"""
+
+# ISO time text of a JSON object body (event_time, else event_timestamp) to
+# a UTC timestamp, null for other layouts.
+def _iso_ts(text: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({text}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?(Z|[+-]\\d{{2}}:\\d{{2}})?') "
+        f"THEN TRY_CAST(CASE WHEN regexp_matches({text}, '(Z|[+-]\\d{{2}}:\\d{{2}})$') THEN {text} ELSE {text} || 'Z' END AS TIMESTAMPTZ) END"
+    )
+
+
+_ID = ("coalesce(json_extract_string(body, '$.event_id'), json_extract_string(body, '$.transaction_id'), "
+       "json_extract_string(body, '$.inventory_event_id'))")
+_TIME = "coalesce(json_extract_string(body, '$.event_time'), json_extract_string(body, '$.event_timestamp'))"
+
+DECODE_EVENTS_SQL = f"""
+WITH d AS ({_DELIVERIES}),
+o AS (
+    SELECT stream, partition_id, sequence_number, {_ID} AS sent_id,
+           upper(trim(json_extract_string(body, '$.event_type'))) AS t, {_TIME} AS et,
+           json_extract_string(body, '$.store_id') AS store_id, json_extract_string(body, '$.product_id') AS product_id
+    FROM d WHERE parsed
+)
+SELECT stream, partition_id, sequence_number, true AS parsed,
+       coalesce(sent_id, 'generated:' || stream || ':' || partition_id || ':' || CAST(sequence_number AS VARCHAR)) AS event_id,
+       sent_id IS NULL AS id_generated,
+       CASE t WHEN 'SALES_EVENT' THEN 'SALE' WHEN 'INVENTORY_EVENT' THEN 'INVENTORY' ELSE t END AS event_type,
+       et AS event_time, {_iso_ts('et')} AS event_timestamp, store_id, product_id
+FROM o
+UNION ALL
+SELECT stream, partition_id, sequence_number, false, 'generated:' || stream || ':' || partition_id || ':' ||
+       CAST(sequence_number AS VARCHAR), true, NULL, NULL, NULL, NULL, NULL
+FROM d WHERE NOT parsed
+"""
+
+ROUTE_EVENTS_SQL = f"""
+WITH d AS ({_DELIVERIES}),
+o AS (SELECT stream, partition_id, sequence_number, json_extract_string(body, '$.event_type') AS event_type FROM d WHERE parsed),
+r AS (
+    SELECT *, CASE upper(trim(event_type)) WHEN 'SALE' THEN 'sales' WHEN 'SALES_EVENT' THEN 'sales'
+              WHEN 'INVENTORY' THEN 'inventory' WHEN 'INVENTORY_EVENT' THEN 'inventory' WHEN 'RETURN' THEN 'returns' END AS target_stream
+    FROM o
+)
+SELECT stream, partition_id, sequence_number, event_type, target_stream,
+       coalesce(target_stream IS NOT NULL AND target_stream <> stream, false) AS misrouted
+FROM r
+"""
+
+INGEST_AUDIT_SQL = f"""
+WITH p AS (
+    SELECT stream, partition_id, sequence_number, count(*) AS deliveries, any_value(enqueued_time) AS enqueued_time,
+           any_value(body) AS body
+    FROM hub_messages GROUP BY ALL
+), o AS (
+    SELECT p.*, CASE WHEN CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END THEN {_TIME} END AS et FROM p
+), l AS (
+    SELECT *, CAST(timezone('UTC', coalesce({_iso_ts('et')}, enqueued_time)) AS DATE) AS landing FROM o
+)
+SELECT stream, partition_id, sequence_number, enqueued_time, TIMESTAMPTZ '2026-04-22 00:00:00+00' AS started_at,
+       CASE WHEN enqueued_time < TIMESTAMPTZ '2026-04-22 00:00:00+00' THEN 'OLD_REPLAY' ELSE 'LIVE' END AS event_status,
+       'bronze/' || stream || '/year=' || strftime(landing, '%Y') || '/month=' || strftime(landing, '%m') ||
+       '/day=' || strftime(landing, '%d') AS landing_folder,
+       deliveries
+FROM l
+"""
+
+LATEST_DELIVERY_SQL = f"""
+WITH d AS ({_DELIVERIES}),
+o AS (
+    SELECT stream, partition_id, sequence_number, enqueued_time, body, {_ID} AS event_id, {_TIME} AS et
+    FROM d WHERE parsed
+), l AS (
+    SELECT *, CAST(timezone('UTC', coalesce({_iso_ts('et')}, enqueued_time)) AS DATE) AS landing_date
+    FROM o WHERE event_id IS NOT NULL
+), r AS (
+    SELECT *, row_number() OVER (PARTITION BY stream, landing_date, event_id
+                                 ORDER BY enqueued_time DESC, partition_id DESC, sequence_number DESC, body DESC) AS rn,
+           count(*) OVER (PARTITION BY stream, landing_date, event_id) AS deliveries
+    FROM l
+)
+SELECT stream, landing_date, event_id, body, enqueued_time AS last_enqueued_time, deliveries FROM r WHERE rn = 1
+"""
+
+STREAM_THROUGHPUT_SQL = """
+WITH p AS (
+    SELECT stream, partition_id, sequence_number, count(*) AS copies, any_value(enqueued_time) AS enqueued_time,
+           any_value(body) AS body
+    FROM hub_messages GROUP BY ALL
+)
+SELECT stream, date_trunc('hour', enqueued_time) AS hour, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS deliveries,
+       CAST(sum(octet_length(encode(body))) AS BIGINT) AS body_bytes,
+       count(*) FILTER (WHERE enqueued_time < TIMESTAMPTZ '2026-04-22 00:00:00+00') AS replays,
+       count(*) FILTER (WHERE NOT CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END) AS unparseable
+FROM p GROUP BY ALL
+"""
+
+LEGACY_FILE_IMPORT_SQL = r"""
+WITH f AS (
+    SELECT path, content, CASE WHEN json_valid(content) THEN json_type(content) = 'OBJECT' ELSE false END AS parsed,
+           regexp_full_match(path, 'bronze/([^/]+)/year=(\d{4})/month=(\d{2})/day=(\d{2})/([^/]+)') AS ok
+    FROM landed_files WHERE ends_with(path, '.json')
+), o AS (
+    SELECT path,
+        coalesce(json_extract_string(content, '$.event_id'), json_extract_string(content, '$.transaction_id'),
+                 json_extract_string(content, '$.inventory_event_id')) AS event_id,
+        json_extract_string(content, '$.event_type') AS event_type,
+        coalesce(json_extract_string(content, '$.event_time'), json_extract_string(content, '$.event_timestamp')) AS event_time,
+        json_extract_string(content, '$.store_id') AS store_id, json_extract_string(content, '$.product_id') AS product_id,
+        json_extract_string(content, '$.customer_id') AS customer_id
+    FROM f WHERE parsed
+)
+SELECT f.path, CASE WHEN ok THEN regexp_extract(f.path, '^bronze/([^/]+)/', 1) END AS stream,
+       CASE WHEN ok THEN TRY_CAST(regexp_extract(f.path, 'year=(\d{4})', 1) || '-' || regexp_extract(f.path, 'month=(\d{2})', 1)
+                                  || '-' || regexp_extract(f.path, 'day=(\d{2})', 1) AS DATE) END AS folder_date,
+       regexp_extract(f.path, '([^/]*)\.json$', 1) AS file_name, parsed,
+       o.event_id, o.event_type, o.event_time, o.store_id, o.product_id, o.customer_id
+FROM f LEFT JOIN o USING (path)
+"""
+
+CHANNEL_SALES_MIX_SQL = f"""
+WITH g AS (
+    SELECT event_date, channel, payment_method, count(*) AS sales_count, CAST(sum(quantity) AS BIGINT) AS units,
+           sum(CAST(total_amount AS DECIMAL(28,6))) AS g
+    FROM {_silver('sales')} s WHERE event_date IS NOT NULL GROUP BY ALL
+)
+SELECT event_date, channel, payment_method, sales_count, units, CAST(round(g, 2) AS DOUBLE) AS gross,
+       CASE WHEN sum(g) OVER (PARTITION BY event_date) <> 0
+            THEN CAST(round(g, 2) AS DOUBLE) / CAST(round(sum(g) OVER (PARTITION BY event_date), 2) AS DOUBLE) END AS day_share
+FROM g
+"""
+
+RETURN_RATES_SQL = f"""
+WITH s AS (SELECT product_id, sum(quantity) AS sold, sum(CAST(total_amount AS DECIMAL(28,6))) AS gross
+           FROM {_silver('sales')} x WHERE product_id IS NOT NULL GROUP BY ALL),
+r AS (SELECT product_id, sum(quantity) AS returned, sum(CAST(refund_amount AS DECIMAL(28,6))) AS refunds
+      FROM {_silver('returns')} y WHERE product_id IS NOT NULL GROUP BY ALL)
+SELECT product_id, CAST(coalesce(sold, 0) AS BIGINT) AS units_sold, CAST(coalesce(returned, 0) AS BIGINT) AS units_returned,
+       CAST(round(coalesce(gross, 0), 2) AS DOUBLE) AS gross, CAST(round(coalesce(refunds, 0), 2) AS DOUBLE) AS refunds,
+       CASE WHEN coalesce(sold, 0) <> 0 THEN coalesce(returned, 0) / sold END AS return_rate
+FROM s FULL OUTER JOIN r USING (product_id)
+"""
+
+STORE_PERFORMANCE_SQL = f"""
+WITH s AS (
+    SELECT store_id, event_date, count(*) AS sales_count, sum(quantity) AS units, count(DISTINCT customer_id) AS customers,
+           sum(CAST(total_amount AS DECIMAL(28,6))) AS g
+    FROM {_silver('sales')} x WHERE event_date IS NOT NULL AND store_id IS NOT NULL GROUP BY ALL
+), r AS (
+    SELECT store_id, event_date, sum(CAST(refund_amount AS DECIMAL(28,6))) AS rf
+    FROM {_silver('returns')} y WHERE event_date IS NOT NULL AND store_id IS NOT NULL GROUP BY ALL
+), j AS (
+    SELECT store_id, event_date, coalesce(sales_count, 0) AS sales_count, CAST(coalesce(units, 0) AS BIGINT) AS units,
+           coalesce(customers, 0) AS customers, round(coalesce(g, 0), 2) AS g2, round(coalesce(rf, 0), 2) AS r2
+    FROM s FULL OUTER JOIN r USING (store_id, event_date)
+)
+SELECT store_id, event_date, sales_count, units, customers, CAST(g2 AS DOUBLE) AS gross, CAST(r2 AS DOUBLE) AS refunds,
+       CAST(g2 - r2 AS DOUBLE) AS net, CASE WHEN sales_count > 0 THEN CAST(g2 AS DOUBLE) / sales_count END AS average_sale,
+       CAST(rank() OVER (PARTITION BY event_date ORDER BY g2 - r2 DESC) AS INTEGER) AS net_rank
+FROM j
+"""
+
+REVENUE_SUMMARY_SQL = f"""
+WITH rows AS (
+    SELECT event_date, category, CAST(total_amount AS DECIMAL(28,6)) AS g, CAST(NULL AS DECIMAL(28,6)) AS r
+    FROM {_silver('sales')} x WHERE event_date IS NOT NULL
+    UNION ALL
+    SELECT event_date, category, NULL, CAST(refund_amount AS DECIMAL(28,6)) FROM {_silver('returns')} y WHERE event_date IS NOT NULL
+), a AS (
+    SELECT CASE grouping(event_date, category) WHEN 0 THEN 'category' WHEN 1 THEN 'day' ELSE 'total' END AS level,
+           event_date, category, round(coalesce(sum(g), 0), 2) AS g2, round(coalesce(sum(r), 0), 2) AS r2
+    FROM rows GROUP BY ROLLUP (event_date, category)
+)
+SELECT level, event_date, category, CAST(g2 AS DOUBLE) AS gross, CAST(r2 AS DOUBLE) AS refunds, CAST(g2 - r2 AS DOUBLE) AS net FROM a
+"""
+
+TOP_PRODUCTS_SQL = f"""
+WITH p AS (
+    SELECT product_id, sum(CAST(total_amount AS DECIMAL(28,6))) AS rev, sum(quantity) AS units
+    FROM {_silver('sales')} x WHERE product_id IS NOT NULL GROUP BY ALL
+), t AS (SELECT sum(rev) AS total FROM p)
+SELECT CAST(row_number() OVER (ORDER BY round(coalesce(rev, 0), 2) DESC, product_id) AS INTEGER) AS position, product_id,
+       CAST(round(coalesce(rev, 0), 2) AS DOUBLE) AS revenue, CAST(coalesce(units, 0) AS BIGINT) AS units,
+       CASE WHEN total <> 0 THEN CAST(rev AS DOUBLE) / CAST(total AS DOUBLE) END AS share
+FROM p, t ORDER BY position LIMIT 10
+"""
+
+_AS_OF = f"(SELECT max(event_date) FROM {_silver('sales')} z)"
+
+_RISK = f"""
+    SELECT *, CASE WHEN stock_on_hand <= 0 THEN 'OUT_OF_STOCK' WHEN stock_on_hand <= reorder_level THEN 'LOW_STOCK'
+                   ELSE 'HEALTHY' END AS inventory_status
+    FROM {_silver('inventory')} i
+"""
+
+_CURRENT = f"""
+    SELECT store_id, product_id, event_id, event_timestamp, stock_on_hand, reorder_level, inventory_status FROM (
+        SELECT *, row_number() OVER (PARTITION BY store_id, product_id ORDER BY event_timestamp DESC, event_id DESC) AS rn
+        FROM ({_RISK}) k WHERE event_timestamp IS NOT NULL AND event_date <= {_AS_OF}
+    ) WHERE rn = 1
+"""
+
+CURRENT_STOCK_SQL = _CURRENT
+
+REPLENISHMENT_NEEDS_SQL = f"""
+SELECT store_id, count(*) AS products_to_reorder, count(*) FILTER (WHERE stock_on_hand <= 0) AS out_of_stock_products,
+       CAST(sum(2 * reorder_level - stock_on_hand) AS BIGINT) AS units_needed
+FROM ({_CURRENT}) c
+WHERE stock_on_hand IS NOT NULL AND reorder_level IS NOT NULL AND stock_on_hand <= reorder_level
+GROUP BY ALL
+"""
+
+PRODUCT_STOCKOUT_RISK_SQL = f"""
+WITH w AS (
+    SELECT store_id, product_id, sum(quantity) AS u FROM {_silver('sales')} x
+    WHERE event_date BETWEEN {_AS_OF} - 6 AND {_AS_OF} GROUP BY ALL
+), j AS (
+    SELECT c.store_id, c.product_id, c.stock_on_hand, CAST(coalesce(w.u, 0) AS BIGINT) AS week_units
+    FROM ({_CURRENT}) c LEFT JOIN w ON c.store_id = w.store_id AND c.product_id = w.product_id
+)
+SELECT store_id, product_id, stock_on_hand, week_units, week_units / 7.0 AS daily_demand,
+       CASE WHEN stock_on_hand IS NOT NULL AND week_units <> 0 THEN stock_on_hand * 7.0 / week_units END AS days_of_cover,
+       CASE WHEN stock_on_hand <= 0 THEN 'OUT' WHEN week_units > 0 AND stock_on_hand * 7 <= week_units * 3 THEN 'HIGH'
+            WHEN week_units > 0 AND stock_on_hand <= week_units THEN 'MEDIUM' ELSE 'LOW' END AS risk_level
+FROM j
+"""
+
+TRENDING_PRODUCTS_SQL = f"""
+WITH r AS (SELECT * FROM {_silver('sales')} x WHERE product_id IS NOT NULL AND event_date BETWEEN {_AS_OF} - 13 AND {_AS_OF}),
+ps AS (
+    SELECT product_id, store_id,
+           coalesce(sum(quantity) FILTER (WHERE event_date >= {_AS_OF} - 6), 0) AS t,
+           coalesce(sum(quantity) FILTER (WHERE event_date < {_AS_OF} - 6), 0) AS l
+    FROM r GROUP BY ALL
+)
+SELECT product_id, CAST(sum(t) AS BIGINT) AS this_week, CAST(sum(l) AS BIGINT) AS last_week,
+       count(*) FILTER (WHERE t > l) AS stores_rising, sum(t) > sum(l) AND count(*) FILTER (WHERE t > l) >= 2 AS trending
+FROM ps GROUP BY ALL
+"""
+
+UNDERPERFORMING_STORES_SQL = f"""
+WITH s AS (
+    SELECT store_id, coalesce(sum(CAST(total_amount AS DECIMAL(28,6))) FILTER (WHERE event_date = {_AS_OF}), 0) AS rev
+    FROM {_silver('sales')} x WHERE store_id IS NOT NULL GROUP BY ALL
+), m AS (SELECT sum(rev) AS total, count(*) AS n FROM s)
+SELECT store_id, CAST(rev AS DOUBLE) AS revenue, CAST(total AS DOUBLE) / n AS mean_revenue,
+       CASE WHEN total <> 0 THEN CAST(rev AS DOUBLE) / (CAST(total AS DOUBLE) / n) END AS ratio,
+       rev * n < 0.8 * total AS underperforming
+FROM s, m
+"""
+
+PRICE_DEVIATION_SQL = f"""
+SELECT s.event_id, s.product_id, s.event_date, s.unit_price, c.base_price, s.unit_price / c.base_price - 1 AS deviation,
+       abs(CAST(s.unit_price AS DECIMAL(28,6)) - CAST(c.base_price AS DECIMAL(28,6))) > 0.15 * abs(CAST(c.base_price AS DECIMAL(28,6))) AS outside_band
+FROM {_silver('sales')} s JOIN product_catalog c ON s.product_id = c.product_id
+WHERE s.unit_price IS NOT NULL
+"""
+
+ENRICH_PRODUCTS_SQL = f"""
+WITH r AS (
+    SELECT 'SALE' AS kind, event_id, product_id, quantity, product_name FROM {_silver('sales')} x
+    UNION ALL
+    SELECT 'RETURN', event_id, product_id, quantity, product_name FROM {_silver('returns')} y
+)
+SELECT r.kind, r.event_id, r.product_id, r.quantity, r.product_name, c.product_name AS catalog_name,
+       c.category AS catalog_category, c.base_price,
+       CASE WHEN r.kind = 'RETURN' THEN CAST(round(CAST(r.quantity AS DECIMAL(12,0)) * CAST(c.base_price AS DECIMAL(28,6)), 2) AS DOUBLE) END AS catalog_refund,
+       coalesce(r.product_name IS NOT NULL AND c.product_name IS NOT NULL AND trim(r.product_name) <> trim(c.product_name), false) AS name_differs
+FROM r LEFT JOIN product_catalog c ON r.product_id = c.product_id
+"""
+
+SALE_TOTALS_SQL = f"""
+WITH s AS (
+    SELECT event_id, quantity, unit_price, total_amount,
+           round(CAST(quantity AS DECIMAL(12,0)) * CAST(unit_price AS DECIMAL(28,6)), 2) AS e
+    FROM {_silver('sales')} x WHERE quantity IS NOT NULL AND unit_price IS NOT NULL
+)
+SELECT event_id, quantity, unit_price, total_amount, CAST(e AS DOUBLE) AS expected_total,
+       coalesce(abs(CAST(total_amount AS DECIMAL(28,6)) - e) <= 0.005, false) AS matches
+FROM s
+"""
+
+STOCK_FLAG_SQL = f"""
+SELECT event_id, stock_on_hand, reorder_level, stock_status,
+       CASE WHEN stock_on_hand <= reorder_level THEN 'LOW_STOCK' ELSE 'NORMAL' END AS expected_flag,
+       coalesce(upper(trim(stock_status)) = CASE WHEN stock_on_hand <= reorder_level THEN 'LOW_STOCK' ELSE 'NORMAL' END, false) AS matches
+FROM {_silver('inventory')} i WHERE stock_on_hand IS NOT NULL AND reorder_level IS NOT NULL
+"""
+
+CLOSED_STORE_ACTIVITY_SQL = f"""
+WITH t AS (
+    SELECT store_id, event_date, 'sales' AS kind FROM {_silver('sales')} a
+    UNION ALL SELECT store_id, event_date, 'snapshots' FROM {_silver('inventory')} b
+    UNION ALL SELECT store_id, event_date, 'returns' FROM {_silver('returns')} c
+)
+SELECT t.store_id, t.event_date, count(*) FILTER (WHERE kind = 'sales') AS sales,
+       count(*) FILTER (WHERE kind = 'snapshots') AS snapshots, count(*) FILTER (WHERE kind = 'returns') AS returns
+FROM t JOIN store_directory d ON t.store_id = d.store_id
+WHERE t.event_date IS NOT NULL AND (t.event_date < d.opened_on OR (d.closed_on IS NOT NULL AND t.event_date > d.closed_on))
+GROUP BY ALL
+"""
+
+UNKNOWN_REFERENCES_SQL = f"""
+WITH rows AS (
+    SELECT store_id, product_id FROM {_silver('sales')} a
+    UNION ALL SELECT store_id, product_id FROM {_silver('inventory')} b
+    UNION ALL SELECT store_id, product_id FROM {_silver('returns')} c
+), refs AS (
+    SELECT 'store' AS ref_type, store_id AS value FROM rows WHERE store_id IS NOT NULL
+    UNION ALL SELECT 'product', product_id FROM rows WHERE product_id IS NOT NULL
+), masters AS (
+    SELECT 'store' AS ref_type, store_id AS id FROM store_directory UNION SELECT 'product', product_id FROM product_catalog
+), counted AS (SELECT ref_type, value, count(*) AS records FROM refs GROUP BY ALL)
+SELECT c.ref_type, c.value, c.records, replace(lower(trim(c.value)), '-', '_') AS cleaned,
+       EXISTS (SELECT 1 FROM masters m WHERE m.ref_type = c.ref_type AND m.id = replace(lower(trim(c.value)), '-', '_')) AS matches_after_cleanup
+FROM counted c
+WHERE NOT EXISTS (SELECT 1 FROM masters m WHERE m.ref_type = c.ref_type AND m.id = c.value)
+"""
+
+REGION_DAILY_REVENUE_SQL = f"""
+WITH rows AS (
+    SELECT event_date, store_id, CAST(total_amount AS DECIMAL(28,6)) AS g, CAST(NULL AS DECIMAL(28,6)) AS r, true AS is_sale
+    FROM {_silver('sales')} a WHERE event_date IS NOT NULL
+    UNION ALL
+    SELECT event_date, store_id, NULL, CAST(refund_amount AS DECIMAL(28,6)), false FROM {_silver('returns')} b WHERE event_date IS NOT NULL
+), a AS (
+    SELECT r.event_date, d.region, count(DISTINCT r.store_id) FILTER (WHERE is_sale) AS active_stores,
+           round(coalesce(sum(g), 0), 2) AS g2, round(coalesce(sum(r), 0), 2) AS r2
+    FROM rows r LEFT JOIN store_directory d ON r.store_id = d.store_id GROUP BY ALL
+)
+SELECT event_date, region, active_stores, CAST(g2 AS DOUBLE) AS gross, CAST(r2 AS DOUBLE) AS refunds,
+       CAST(g2 - r2 AS DOUBLE) AS net FROM a
+"""
+
+DUCKDB_SQL.update(
+    {
+        "decode_events": DECODE_EVENTS_SQL,
+        "route_events": ROUTE_EVENTS_SQL,
+        "ingest_audit": INGEST_AUDIT_SQL,
+        "latest_delivery": LATEST_DELIVERY_SQL,
+        "stream_throughput": STREAM_THROUGHPUT_SQL,
+        "legacy_file_import": LEGACY_FILE_IMPORT_SQL,
+        "channel_sales_mix": CHANNEL_SALES_MIX_SQL,
+        "return_rates": RETURN_RATES_SQL,
+        "store_performance": STORE_PERFORMANCE_SQL,
+        "revenue_summary": REVENUE_SUMMARY_SQL,
+        "top_products": TOP_PRODUCTS_SQL,
+        "current_stock": CURRENT_STOCK_SQL,
+        "replenishment_needs": REPLENISHMENT_NEEDS_SQL,
+        "product_stockout_risk": PRODUCT_STOCKOUT_RISK_SQL,
+        "trending_products": TRENDING_PRODUCTS_SQL,
+        "underperforming_stores": UNDERPERFORMING_STORES_SQL,
+        "price_deviation": PRICE_DEVIATION_SQL,
+        "enrich_products": ENRICH_PRODUCTS_SQL,
+        "sale_totals": SALE_TOTALS_SQL,
+        "stock_flag": STOCK_FLAG_SQL,
+        "closed_store_activity": CLOSED_STORE_ACTIVITY_SQL,
+        "unknown_references": UNKNOWN_REFERENCES_SQL,
+        "region_daily_revenue": REGION_DAILY_REVENUE_SQL,
+    }
+)
