@@ -435,3 +435,196 @@ DUCKDB_SQL.update(
         "region_daily_revenue": REGION_DAILY_REVENUE_SQL,
     }
 )
+
+
+_SUMMARY = f"({SALES_SUMMARY_SQL})"
+_ANALYSIS = f"({RETURN_ANALYSIS_SQL})"
+
+TOP_SALES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_sales_amount DESC NULLS LAST, event_date ASC NULLS FIRST,
+       store_id ASC NULLS FIRST, product_id ASC NULLS FIRST, product_name ASC NULLS FIRST, category ASC NULLS FIRST)
+       AS INTEGER) AS position, *
+FROM {_SUMMARY} s ORDER BY position LIMIT 10
+"""
+
+TOP_REFUNDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_refund_amount DESC NULLS LAST, event_date ASC NULLS FIRST,
+       store_id ASC NULLS FIRST, product_id ASC NULLS FIRST, product_name ASC NULLS FIRST, category ASC NULLS FIRST,
+       return_reason ASC NULLS FIRST) AS INTEGER) AS position, *
+FROM {_ANALYSIS} s ORDER BY position LIMIT 10
+"""
+
+AT_RISK_INVENTORY_SQL = f"""
+SELECT row_number() OVER (ORDER BY units_above_reorder_level ASC NULLS LAST, event_id) AS position, event_id, event_date,
+       store_id, product_id, stock_on_hand, reorder_level, inventory_status, units_above_reorder_level
+FROM ({INVENTORY_RISK_SQL}) r WHERE inventory_status IN ('LOW_STOCK', 'OUT_OF_STOCK')
+"""
+
+_FIRST = f"(SELECT min(event_date) FROM {_silver('sales')} z1)"
+
+REVENUE_DROPS_SQL = f"""
+WITH stores AS (SELECT DISTINCT store_id FROM {_silver('sales')} a WHERE store_id IS NOT NULL),
+days AS (SELECT CAST(d AS DATE) AS event_date FROM range({_FIRST}, {_AS_OF} + 1, INTERVAL 1 DAY) t(d)),
+daily AS (SELECT store_id, event_date, sum(CAST(total_amount AS DECIMAL(28,6))) AS rev FROM {_silver('sales')} b
+          WHERE store_id IS NOT NULL GROUP BY ALL),
+s AS (
+    SELECT st.store_id, d.event_date, coalesce(daily.rev, 0) AS rev,
+           row_number() OVER w AS n, sum(coalesce(daily.rev, 0)) OVER (w ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS prior
+    FROM stores st CROSS JOIN days d LEFT JOIN daily ON daily.store_id = st.store_id AND daily.event_date = d.event_date
+    WINDOW w AS (PARTITION BY st.store_id ORDER BY d.event_date)
+)
+SELECT store_id, event_date, CAST(rev AS DOUBLE) AS revenue, CAST(prior AS DOUBLE) / 7 AS prior_mean,
+       CASE WHEN prior <> 0 THEN CAST(rev AS DOUBLE) / (CAST(prior AS DOUBLE) / 7) END AS ratio,
+       coalesce(prior > 0 AND rev * 7 <= 0.7 * prior, false) AS is_drop
+FROM s WHERE n > 7
+"""
+
+DEMAND_SPIKES_SQL = f"""
+WITH products AS (SELECT DISTINCT product_id FROM {_silver('sales')} a WHERE product_id IS NOT NULL),
+days AS (SELECT CAST(d AS DATE) AS event_date FROM range({_FIRST}, {_AS_OF} + 1, INTERVAL 1 DAY) t(d)),
+daily AS (SELECT product_id, event_date, sum(quantity) AS u FROM {_silver('sales')} b WHERE product_id IS NOT NULL GROUP BY ALL),
+s AS (
+    SELECT p.product_id, d.event_date, CAST(coalesce(daily.u, 0) AS BIGINT) AS units,
+           row_number() OVER w AS n, sum(coalesce(daily.u, 0)) OVER (w ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS prior
+    FROM products p CROSS JOIN days d LEFT JOIN daily ON daily.product_id = p.product_id AND daily.event_date = d.event_date
+    WINDOW w AS (PARTITION BY p.product_id ORDER BY d.event_date)
+)
+SELECT product_id, event_date, units, prior / 7.0 AS prior_mean,
+       CASE WHEN prior <> 0 THEN units / (prior / 7.0) END AS ratio,
+       coalesce(prior > 0 AND units * 7.0 >= 2 * prior, false) AS is_spike
+FROM s WHERE n > 7
+"""
+
+STOCKOUT_REVENUE_IMPACT_SQL = f"""
+WITH bounds AS (
+    SELECT CAST({_FIRST} AS TIMESTAMPTZ) AS t0, CAST({_AS_OF} + 1 AS TIMESTAMPTZ) AS t1,
+           ({_AS_OF} + 1 - {_FIRST}) * 24.0 AS hours
+), snaps AS (
+    SELECT r.*, lead(event_timestamp) OVER (PARTITION BY store_id, product_id ORDER BY event_timestamp, event_id) AS nxt
+    FROM ({_RISK}) r, bounds WHERE event_timestamp IS NOT NULL AND event_timestamp >= t0 AND event_timestamp < t1
+), o AS (
+    SELECT store_id, product_id, count(*) AS outages,
+           sum(epoch_us(coalesce(nxt, (SELECT t1 FROM bounds))) - epoch_us(event_timestamp)) / 3.6e9 AS outage_hours
+    FROM snaps WHERE inventory_status = 'OUT_OF_STOCK' GROUP BY ALL
+), rev AS (
+    SELECT store_id, product_id, sum(CAST(total_amount AS DECIMAL(28,6))) AS r FROM {_silver('sales')} s
+    WHERE event_date BETWEEN {_FIRST} AND {_AS_OF} GROUP BY ALL
+)
+SELECT o.store_id, o.product_id, outages, outage_hours, coalesce(CAST(r AS DOUBLE), 0) / hours AS hourly_revenue,
+       outage_hours * (coalesce(CAST(r AS DOUBLE), 0) / hours) AS estimated_loss
+FROM o LEFT JOIN rev ON o.store_id = rev.store_id AND o.product_id = rev.product_id, bounds
+"""
+
+REGIONAL_SALES_DRIVERS_SQL = f"""
+WITH r AS (SELECT * FROM {_silver('sales')} x WHERE event_date BETWEEN {_AS_OF} - 13 AND {_AS_OF}),
+per AS (
+    SELECT store_id, category,
+           coalesce(sum(CAST(total_amount AS DECIMAL(28,6))) FILTER (WHERE event_date >= {_AS_OF} - 6), 0) AS t,
+           coalesce(sum(CAST(total_amount AS DECIMAL(28,6))) FILTER (WHERE event_date < {_AS_OF} - 6), 0) AS l
+    FROM r GROUP BY ALL
+), j AS (SELECT d.region, per.*, t - l AS ch FROM per LEFT JOIN store_directory d ON per.store_id = d.store_id),
+w AS (SELECT *, sum(ch) OVER (PARTITION BY region) AS rc FROM j)
+SELECT region, store_id, category, CAST(t AS DOUBLE) AS this_week, CAST(l AS DOUBLE) AS last_week, CAST(ch AS DOUBLE) AS change,
+       CAST(rc AS DOUBLE) AS region_change, CASE WHEN rc <> 0 THEN CAST(ch AS DOUBLE) / CAST(rc AS DOUBLE) END AS share_of_change
+FROM w
+"""
+
+DAILY_STOCK_POSITION_SQL = f"""
+WITH r AS (SELECT * FROM ({_RISK}) k WHERE event_timestamp IS NOT NULL AND event_date <= {_AS_OF}),
+pairs AS (SELECT store_id, product_id, min(event_date) AS first FROM r GROUP BY ALL),
+grid AS (SELECT store_id, product_id, CAST(d AS DATE) AS day FROM pairs, range(first, {_AS_OF} + 1, INTERVAL 1 DAY) t(d)),
+pick AS (
+    SELECT g.store_id, g.product_id, g.day, r.stock_on_hand, r.reorder_level, r.inventory_status, r.event_date,
+           row_number() OVER (PARTITION BY g.store_id, g.product_id, g.day ORDER BY r.event_timestamp DESC, r.event_id DESC) AS rn
+    FROM grid g JOIN r ON g.store_id IS NOT DISTINCT FROM r.store_id AND g.product_id IS NOT DISTINCT FROM r.product_id
+                      AND r.event_date <= g.day
+)
+SELECT store_id, product_id, day, stock_on_hand, reorder_level, inventory_status, event_date AS snapshot_date,
+       CAST(day - event_date AS INTEGER) AS carried_days
+FROM pick WHERE rn = 1
+"""
+
+STOCKOUT_ALERTS_SQL = f"""
+WITH r AS (
+    SELECT *, lag(inventory_status) OVER w AS previous_status, row_number() OVER w AS n
+    FROM ({_RISK}) k WHERE event_timestamp IS NOT NULL
+    WINDOW w AS (PARTITION BY store_id, product_id ORDER BY event_timestamp, event_id)
+)
+SELECT event_id, store_id, product_id, event_timestamp, stock_on_hand, reorder_level, inventory_status, previous_status
+FROM r WHERE inventory_status IN ('LOW_STOCK', 'OUT_OF_STOCK')
+  AND (n = 1 OR previous_status IS NULL OR previous_status <> inventory_status)
+"""
+
+LATE_EVENT_DROPS_SQL = f"""
+WITH d AS ({_DELIVERIES}),
+o AS (SELECT stream, enqueued_time, {_TIME} AS et FROM d WHERE parsed),
+t AS (SELECT stream, enqueued_time, {_iso_ts('et')} AS ts FROM o),
+p AS (
+    SELECT stream, ts, max(ts) OVER (PARTITION BY stream ORDER BY enqueued_time
+                                     RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS prior
+    FROM t WHERE ts IS NOT NULL
+)
+SELECT stream, CAST(timezone('UTC', ts) AS DATE) AS event_date, count(*) AS records,
+       count(*) FILTER (WHERE ts < prior - INTERVAL 1 HOUR) AS late_records,
+       max((epoch_us(prior) - epoch_us(ts)) / 1e6) FILTER (WHERE ts < prior - INTERVAL 1 HOUR) AS max_lateness_s
+FROM p GROUP BY ALL
+"""
+
+STANDARDIZE_EVENTS_SQL = f"""
+WITH d AS ({_DELIVERIES}),
+o AS (
+    SELECT stream, partition_id, sequence_number, body,
+           regexp_replace(json_extract_string(body, '$.event_type'), '^\\s+|\\s+$', '', 'g') AS t
+    FROM d WHERE parsed
+)
+SELECT stream, partition_id, sequence_number,
+       CASE WHEN lower(t) IN ('sales_event', 'inventory_event') THEN 'documented' ELSE 'canonical' END AS shape,
+       regexp_replace({_ID}, '^\\s+|\\s+$', '', 'g') AS event_id,
+       CASE upper(t) WHEN 'SALES_EVENT' THEN 'SALE' WHEN 'INVENTORY_EVENT' THEN 'INVENTORY' ELSE upper(t) END AS event_type,
+       regexp_replace({_TIME}, '^\\s+|\\s+$', '', 'g') AS event_time,
+       regexp_replace(json_extract_string(body, '$.store_id'), '^\\s+|\\s+$', '', 'g') AS store_id,
+       regexp_replace(json_extract_string(body, '$.product_id'), '^\\s+|\\s+$', '', 'g') AS product_id,
+       regexp_replace(json_extract_string(body, '$.product_name'), '^\\s+|\\s+$', '', 'g') AS product_name,
+       regexp_replace(json_extract_string(body, '$.category'), '^\\s+|\\s+$', '', 'g') AS category,
+       regexp_replace(json_extract_string(body, '$.customer_id'), '^\\s+|\\s+$', '', 'g') AS customer_id,
+       regexp_replace(coalesce(json_extract_string(body, '$.stock_on_hand'), json_extract_string(body, '$.inventory_remaining')),
+                      '^\\s+|\\s+$', '', 'g') AS stock_on_hand,
+       coalesce(regexp_replace(json_extract_string(body, '$.stock_status'), '^\\s+|\\s+$', '', 'g'),
+                CASE regexp_replace(json_extract_string(body, '$.inventory_status'), '^\\s+|\\s+$', '', 'g')
+                     WHEN 'LOW' THEN 'LOW_STOCK' WHEN 'OK' THEN 'NORMAL'
+                     ELSE regexp_replace(json_extract_string(body, '$.inventory_status'), '^\\s+|\\s+$', '', 'g') END) AS stock_status
+FROM o
+"""
+
+GOLD_RECONCILIATION_SQL = f"""
+WITH s AS (
+    SELECT event_date, count(*) AS silver_rows, CAST(sum(quantity) AS BIGINT) AS silver_units,
+           CAST(round(sum(CAST(total_amount AS DECIMAL(28,6))), 2) AS DOUBLE) AS silver_amount
+    FROM {_silver('sales')} x GROUP BY ALL
+), g AS (
+    SELECT event_date, count(*) AS gold_groups, CAST(sum(sales_event_count) AS BIGINT) AS gold_rows,
+           CAST(sum(total_units_sold) AS BIGINT) AS gold_units, sum(total_sales_amount) AS gold_amount
+    FROM {_SUMMARY} y GROUP BY ALL
+)
+SELECT s.event_date, silver_rows, silver_units, silver_amount, gold_groups, gold_rows, gold_units, gold_amount,
+       coalesce(silver_rows IS NOT DISTINCT FROM gold_rows AND silver_units IS NOT DISTINCT FROM gold_units
+                AND abs(coalesce(silver_amount, 0) - coalesce(gold_amount, 0)) <= 0.005 * gold_groups + 1e-9, false) AS consistent
+FROM s LEFT JOIN g ON s.event_date IS NOT DISTINCT FROM g.event_date
+"""
+
+DUCKDB_SQL.update(
+    {
+        "top_sales": TOP_SALES_SQL,
+        "top_refunds": TOP_REFUNDS_SQL,
+        "at_risk_inventory": AT_RISK_INVENTORY_SQL,
+        "revenue_drops": REVENUE_DROPS_SQL,
+        "demand_spikes": DEMAND_SPIKES_SQL,
+        "stockout_revenue_impact": STOCKOUT_REVENUE_IMPACT_SQL,
+        "regional_sales_drivers": REGIONAL_SALES_DRIVERS_SQL,
+        "daily_stock_position": DAILY_STOCK_POSITION_SQL,
+        "stockout_alerts": STOCKOUT_ALERTS_SQL,
+        "late_event_drops": LATE_EVENT_DROPS_SQL,
+        "standardize_events": STANDARDIZE_EVENTS_SQL,
+        "gold_reconciliation": GOLD_RECONCILIATION_SQL,
+    }
+)
