@@ -628,3 +628,210 @@ DUCKDB_SQL.update(
         "gold_reconciliation": GOLD_RECONCILIATION_SQL,
     }
 )
+
+
+def _obj(text: str) -> str:
+    return f"CASE WHEN json_valid({text}) THEN json_type({text}) = 'OBJECT' ELSE false END"
+
+
+# Bronze records of both sources: distinct deliveries and *.json files.
+_RECORDS = f"""
+    SELECT 'messages' AS source, stream || ':' || partition_id || ':' || CAST(sequence_number AS VARCHAR) AS record_ref,
+           stream, body AS raw, {_obj('body')} AS parsed
+    FROM (SELECT DISTINCT stream, partition_id, sequence_number, body FROM hub_messages)
+    UNION ALL
+    SELECT 'files', path, CASE WHEN starts_with(path, 'bronze/') THEN nullif(split_part(path, '/', 2), '') END,
+           content, {_obj('content')}
+    FROM landed_files WHERE ends_with(path, '.json')
+"""
+
+
+def _txt(name: str) -> str:
+    return f"json_extract_string(raw, '$.{name}')"
+
+
+def _present(name: str) -> str:
+    return f"(json_type(raw, '$.{name}') IS NOT NULL AND json_type(raw, '$.{name}') <> 'NULL')"
+
+
+def _int_of(name: str) -> str:
+    return f"CASE WHEN regexp_full_match({_txt(name)}, '-?\\d+') THEN TRY_CAST({_txt(name)} AS INTEGER) END"
+
+
+def _dbl_of(name: str) -> str:
+    t = f"json_type(raw, '$.{name}')"
+    v = (f"CASE WHEN {t} IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') OR ({t} = 'VARCHAR' AND "
+         f"regexp_full_match({_txt(name)}, '-?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')) THEN TRY_CAST({_txt(name)} AS DOUBLE) END")
+    return f"CASE WHEN isfinite({v}) THEN {v} END"
+
+
+def _blank(name: str) -> str:
+    return f"({_txt(name)} IS NULL OR regexp_replace({_txt(name)}, '^\\s+|\\s+$', '', 'g') = '')"
+
+
+_INTS = ("quantity", "stock_on_hand", "inventory_remaining", "reorder_level")
+_DBLS = ("unit_price", "total_amount", "refund_amount")
+
+_CHECKS = f"""
+    SELECT source, record_ref, stream, raw, parsed,
+        coalesce({_ID.replace('body', 'raw')}, 'generated:' || record_ref) AS silver_id,
+        false AS bad_json,
+        ({_iso_ts(_TIME.replace('body', 'raw'))}) IS NULL AS bad_time,
+        {_blank('store_id')} AS missing_store,
+        {_blank('product_id')} AS missing_product,
+        coalesce(CASE upper(trim({_txt('event_type')})) WHEN 'SALES_EVENT' THEN 'SALE'
+                                 WHEN 'INVENTORY_EVENT' THEN 'INVENTORY' ELSE upper(trim({_txt('event_type')})) END
+                            IS DISTINCT FROM CASE stream WHEN 'sales' THEN 'SALE' WHEN 'inventory' THEN 'INVENTORY'
+                                                         WHEN 'returns' THEN 'RETURN' END
+                            OR stream NOT IN ('sales', 'inventory', 'returns') OR stream IS NULL, true) AS wrong_type,
+        ({' OR '.join([f"({_present(f)} AND ({_int_of(f)}) IS NULL)" for f in _INTS] + [f"({_present(f)} AND ({_dbl_of(f)}) IS NULL)" for f in _DBLS])}) AS bad_number,
+        stream IN ('sales', 'returns') AND coalesce(({_int_of('quantity')}) <= 0, false) AS bad_quantity,
+        stream IN ('sales', 'returns') AND coalesce(({_dbl_of('unit_price')}) < 0 OR ({_dbl_of('total_amount')}) < 0
+                                                                OR ({_dbl_of('refund_amount')}) < 0, false) AS bad_money,
+        stream = 'sales' AND coalesce(abs(CAST(({_dbl_of('total_amount')}) AS DECIMAL(28,6)) -
+              round(CAST(({_int_of('quantity')}) AS DECIMAL(12,0)) * CAST(({_dbl_of('unit_price')}) AS DECIMAL(28,6)), 2)) > 0.005, false)
+              AS total_mismatch,
+        stream = 'inventory' AND coalesce({_int_of('stock_on_hand')}, {_int_of('inventory_remaining')}) IS NULL AS null_stock,
+        stream = 'inventory' AND ({_int_of('reorder_level')}) IS NULL AS null_reorder_level,
+        stream = 'inventory' AND coalesce(
+            coalesce({_int_of('stock_on_hand')}, {_int_of('inventory_remaining')}) IS NOT NULL AND ({_int_of('reorder_level')}) IS NOT NULL
+            AND (coalesce({_txt('stock_status')}, CASE {_txt('inventory_status')} WHEN 'LOW' THEN 'LOW_STOCK' WHEN 'OK' THEN 'NORMAL'
+                          ELSE {_txt('inventory_status')} END) IS NULL
+                 OR upper(regexp_replace(coalesce({_txt('stock_status')}, CASE {_txt('inventory_status')} WHEN 'LOW' THEN 'LOW_STOCK'
+                          WHEN 'OK' THEN 'NORMAL' ELSE {_txt('inventory_status')} END), '^\\s+|\\s+$', '', 'g'))
+                    <> CASE WHEN coalesce({_int_of('stock_on_hand')}, {_int_of('inventory_remaining')}) <= ({_int_of('reorder_level')})
+                            THEN 'LOW_STOCK' ELSE 'NORMAL' END), false) AS flag_mismatch
+    FROM ({_RECORDS}) r WHERE parsed
+    UNION ALL
+    SELECT source, record_ref, stream, raw, parsed, NULL, true, false, false, false, false, false, false, false, false,
+           false, false, false
+    FROM ({_RECORDS}) r WHERE NOT parsed
+"""
+
+_REASONS = ("bad_json", "bad_money", "bad_number", "bad_quantity", "bad_time", "missing_product", "missing_store",
+            "wrong_type")
+
+VALIDATE_EVENTS_SQL = f"""
+WITH c AS ({_CHECKS}),
+l AS (SELECT source, record_ref, stream,
+             list_filter([{', '.join(f"CASE WHEN {r} THEN '{r}' END" for r in _REASONS)}], lambda x: x IS NOT NULL) AS reasons
+      FROM c)
+SELECT source, record_ref, stream, len(reasons) = 0 AS valid, reasons FROM l
+"""
+
+_RULES = {
+    "sales": ("bad_json", "bad_time", "missing_store", "missing_product", "wrong_type", "bad_number", "duplicate_id",
+              "bad_quantity", "bad_money", "total_mismatch"),
+    "inventory": ("bad_json", "bad_time", "missing_store", "missing_product", "wrong_type", "bad_number", "duplicate_id",
+                  "null_stock", "null_reorder_level", "flag_mismatch"),
+    "returns": ("bad_json", "bad_time", "missing_store", "missing_product", "wrong_type", "bad_number", "duplicate_id",
+                "bad_quantity", "bad_money"),
+}
+
+QUALITY_REPORT_SQL = f"""
+WITH c AS ({_CHECKS}),
+s AS (
+    SELECT stream, count(*) AS checked, count(silver_id) - count(DISTINCT silver_id) AS duplicate_id,
+           {', '.join(f"count(*) FILTER (WHERE {r}) AS {r}" for r in sorted({r for v in _RULES.values() for r in v} - {'duplicate_id'}))}
+    FROM c WHERE stream IN ('sales', 'inventory', 'returns') GROUP BY ALL
+)
+{' UNION ALL '.join(f"SELECT stream, '{r}' AS rule, checked, CAST({r} AS BIGINT) AS failed, {r} / checked AS fail_rate FROM s WHERE stream = '{k}'" for k, rules in _RULES.items() for r in rules)}
+"""
+
+LAYER_RECONCILIATION_SQL = f"""
+WITH b AS (
+    SELECT stream, count(*) AS bronze_records, count(*) FILTER (WHERE NOT parsed) AS unparseable
+    FROM ({_RECORDS}) r WHERE stream IN ('sales', 'inventory', 'returns') GROUP BY ALL
+), s AS (
+    SELECT 'sales' AS stream, count(*) AS silver_rows FROM {_silver('sales')} a
+    UNION ALL SELECT 'inventory', count(*) FROM {_silver('inventory')} b
+    UNION ALL SELECT 'returns', count(*) FROM {_silver('returns')} c
+)
+SELECT s.stream, coalesce(bronze_records, 0) AS bronze_records, coalesce(unparseable, 0) AS unparseable, silver_rows,
+       coalesce(bronze_records, 0) - coalesce(unparseable, 0) - silver_rows AS merged,
+       coalesce(bronze_records, 0) - coalesce(unparseable, 0) - silver_rows >= 0 AS balanced
+FROM s LEFT JOIN b USING (stream)
+"""
+
+LAYER_COUNTS_SQL = f"""
+WITH b AS (SELECT stream, count(*) AS n FROM ({_RECORDS}) r GROUP BY ALL)
+SELECT 'bronze' AS layer, 'bronze_' || k AS table_name, coalesce(n, 0) AS row_count
+FROM (VALUES ('sales'), ('inventory'), ('returns')) v(k) LEFT JOIN b ON b.stream = v.k
+UNION ALL SELECT 'silver', 'silver_sales', count(*) FROM {_silver('sales')} a
+UNION ALL SELECT 'silver', 'silver_inventory', count(*) FROM {_silver('inventory')} b
+UNION ALL SELECT 'silver', 'silver_returns', count(*) FROM {_silver('returns')} c
+UNION ALL SELECT 'gold', 'sales_summary', count(*) FROM {_SUMMARY} d
+UNION ALL SELECT 'gold', 'inventory_risk', count(*) FROM ({INVENTORY_RISK_SQL}) e
+UNION ALL SELECT 'gold', 'return_analysis', count(*) FROM {_ANALYSIS} f
+"""
+
+SCHEMA_PROFILE_SQL = f"""
+WITH r AS (SELECT source, stream, raw FROM ({_RECORDS}) x WHERE parsed),
+t AS (SELECT source, stream, count(*) AS objects FROM r GROUP BY ALL),
+k AS (SELECT source, stream, raw, unnest(json_keys(raw)) AS field FROM r)
+SELECT k.source, k.stream, field, count(*) AS records,
+       count(*) FILTER (WHERE json_type(raw, '$."' || field || '"') = 'NULL') AS present_null,
+       count(*) / any_value(objects) AS share
+FROM k JOIN t ON k.source = t.source AND k.stream IS NOT DISTINCT FROM t.stream GROUP BY ALL
+"""
+
+HANDLE_NULLS_SQL = f"""
+WITH s AS (
+    SELECT event_id,
+           CASE WHEN regexp_replace(store_id, '^\\s+|\\s+$', '', 'g') <> '' THEN store_id END AS store_id,
+           CASE WHEN regexp_replace(product_id, '^\\s+|\\s+$', '', 'g') <> '' THEN product_id END AS product_id,
+           CASE WHEN regexp_replace(product_name, '^\\s+|\\s+$', '', 'g') <> '' THEN product_name END AS product_name,
+           CASE WHEN regexp_replace(category, '^\\s+|\\s+$', '', 'g') <> '' THEN category END AS category,
+           CASE WHEN regexp_replace(customer_id, '^\\s+|\\s+$', '', 'g') <> '' THEN customer_id END AS customer_id,
+           quantity, unit_price, total_amount,
+           CASE WHEN regexp_replace(payment_method, '^\\s+|\\s+$', '', 'g') <> '' THEN payment_method END AS payment_method,
+           CASE WHEN regexp_replace(channel, '^\\s+|\\s+$', '', 'g') <> '' THEN channel END AS channel, event_date
+    FROM {_silver('sales')} x
+)
+SELECT event_id, store_id, product_id, coalesce(product_name, 'unknown') AS product_name,
+       coalesce(category, 'unknown') AS category, customer_id, quantity, unit_price,
+       CASE WHEN total_amount IS NULL AND quantity IS NOT NULL AND unit_price IS NOT NULL
+            THEN CAST(round(CAST(quantity AS DECIMAL(12,0)) * CAST(unit_price AS DECIMAL(28,6)), 2) AS DOUBLE)
+            ELSE total_amount END AS total_amount,
+       coalesce(payment_method, 'unknown') AS payment_method, coalesce(channel, 'unknown') AS channel, event_date,
+       total_amount IS NULL AND quantity IS NOT NULL AND unit_price IS NOT NULL AS total_filled
+FROM s
+"""
+
+PRODUCT_ATTRIBUTE_DRIFT_SQL = f"""
+WITH rows AS (
+    SELECT product_id, product_name, category FROM {_silver('sales')} a
+    UNION ALL SELECT product_id, product_name, category FROM {_silver('inventory')} b
+    UNION ALL SELECT product_id, product_name, category FROM {_silver('returns')} c
+), g AS (
+    SELECT product_id,
+           list_sort(list(DISTINCT regexp_replace(product_name, '^\\s+|\\s+$', '', 'g')) FILTER (WHERE product_name IS NOT NULL)) AS names,
+           list_sort(list(DISTINCT regexp_replace(category, '^\\s+|\\s+$', '', 'g')) FILTER (WHERE category IS NOT NULL)) AS categories
+    FROM rows WHERE product_id IS NOT NULL GROUP BY ALL
+)
+SELECT g.product_id, coalesce(names, []) AS names, coalesce(categories, []) AS categories,
+       regexp_replace(c.product_name, '^\\s+|\\s+$', '', 'g') AS catalog_name, c.category AS catalog_category,
+       len(coalesce(names, [])) > 1 OR len(coalesce(categories, [])) > 1 AS drifted
+FROM g LEFT JOIN product_catalog c ON g.product_id = c.product_id
+"""
+
+LIVE_TOP_PRODUCTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY sum(quantity) DESC, product_id) AS INTEGER) AS position, product_id,
+       CAST(sum(quantity) AS DOUBLE) AS units_estimate
+FROM {_silver('sales')} x WHERE product_id IS NOT NULL AND quantity IS NOT NULL GROUP BY product_id
+ORDER BY position LIMIT 10
+"""
+
+DUCKDB_SQL.update(
+    {
+        "validate_events": VALIDATE_EVENTS_SQL,
+        "quality_report": QUALITY_REPORT_SQL,
+        "layer_reconciliation": LAYER_RECONCILIATION_SQL,
+        "layer_counts": LAYER_COUNTS_SQL,
+        "full_refresh": LAYER_COUNTS_SQL,
+        "schema_profile": SCHEMA_PROFILE_SQL,
+        "handle_nulls": HANDLE_NULLS_SQL,
+        "product_attribute_drift": PRODUCT_ATTRIBUTE_DRIFT_SQL,
+        "live_top_products": LIVE_TOP_PRODUCTS_SQL,
+    }
+)
