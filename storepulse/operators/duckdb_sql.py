@@ -835,3 +835,128 @@ DUCKDB_SQL.update(
         "live_top_products": LIVE_TOP_PRODUCTS_SQL,
     }
 )
+
+
+def _landing(time_text: str) -> str:
+    return f"CAST(timezone('UTC', coalesce({_iso_ts(time_text)}, enqueued_time)) AS DATE)"
+
+
+STREAM_TO_BRONZE_SQL = f"""
+WITH d AS ({_DELIVERIES}),
+o AS (SELECT d.*, CASE WHEN parsed THEN {_ID} END AS event_id, CASE WHEN parsed THEN {_TIME} END AS et FROM d),
+l AS (SELECT *, {_landing('et')} AS landing FROM o)
+SELECT stream, partition_id, sequence_number, enqueued_time, event_id, strftime(landing, '%Y') AS year,
+       strftime(landing, '%m') AS month, strftime(landing, '%d') AS day,
+       CASE WHEN enqueued_time < TIMESTAMPTZ '2026-04-22 00:00:00+00' THEN 'OLD_REPLAY' ELSE 'LIVE' END AS event_status, body
+FROM l
+"""
+
+SCAN_JSON_LINES_SQL = f"""
+WITH d AS ({_DELIVERIES}),
+o AS (SELECT d.*, CASE WHEN parsed THEN {_TIME} END AS et FROM d),
+l AS (SELECT *, {_landing('et')} AS landing FROM o)
+SELECT stream, strftime(landing, '%Y') AS year, strftime(landing, '%m') AS month, strftime(landing, '%d') AS day,
+       CASE WHEN parsed THEN {_ID} END AS event_id,
+       CASE WHEN parsed THEN json_extract_string(body, '$.event_type') END AS event_type,
+       CASE WHEN parsed THEN json_extract_string(body, '$.event_time') END AS event_time,
+       CASE WHEN parsed THEN json_extract_string(body, '$.store_id') END AS store_id,
+       CASE WHEN parsed THEN json_extract_string(body, '$.product_id') END AS product_id,
+       CASE WHEN NOT parsed THEN body END AS corrupt_record
+FROM l WHERE stream IN ('sales', 'inventory', 'returns')
+"""
+
+COMPACT_LEGACY_BRONZE_SQL = f"""
+WITH f AS (
+    SELECT path, size_bytes, {_obj('content')} AS parsed,
+           regexp_full_match(path, 'bronze/([^/]+)/year=(\\d{{4}})/month=(\\d{{2}})/day=(\\d{{2}})/([^/]+)') AS ok
+    FROM landed_files WHERE ends_with(path, '.json')
+)
+SELECT CASE WHEN ok THEN regexp_extract(path, '^bronze/([^/]+)/', 1) END AS stream,
+       CASE WHEN ok THEN TRY_CAST(regexp_extract(path, 'year=(\\d{{4}})', 1) || '-' || regexp_extract(path, 'month=(\\d{{2}})', 1)
+                                  || '-' || regexp_extract(path, 'day=(\\d{{2}})', 1) AS DATE) END AS folder_date,
+       count(*) AS files_read, CAST(sum(size_bytes) AS BIGINT) AS bytes_read,
+       count(*) FILTER (WHERE parsed) AS records_written, count(*) FILTER (WHERE NOT parsed) AS files_rejected
+FROM f GROUP BY ALL
+"""
+
+REPLAY_RANGE_SQL = f"""
+WITH d AS ({_DELIVERIES}),
+m AS (SELECT stream, {_landing(f"CASE WHEN parsed THEN {_TIME} END")} AS landing_date FROM d),
+f AS (
+    SELECT CASE WHEN starts_with(path, 'bronze/') THEN nullif(split_part(path, '/', 2), '') END AS stream,
+           CASE WHEN regexp_full_match(path, 'bronze/([^/]+)/year=(\\d{{4}})/month=(\\d{{2}})/day=(\\d{{2}})/([^/]+)')
+                THEN TRY_CAST(regexp_extract(path, 'year=(\\d{{4}})', 1) || '-' || regexp_extract(path, 'month=(\\d{{2}})', 1)
+                              || '-' || regexp_extract(path, 'day=(\\d{{2}})', 1) AS DATE) END AS landing_date
+    FROM landed_files WHERE ends_with(path, '.json')
+), r AS (SELECT * FROM m UNION ALL SELECT * FROM f)
+SELECT stream, landing_date, count(*) AS records_replayed FROM r
+WHERE stream IN ('sales', 'inventory', 'returns') AND landing_date BETWEEN DATE '2026-04-15' AND DATE '2026-04-21'
+GROUP BY ALL
+"""
+
+UPSERT_EVENTS_SQL = f"""
+SELECT event_id, event_timestamp, event_date, store_id, product_id, customer_id, quantity, unit_price, total_amount
+FROM {_silver('sales')} s
+"""
+
+INCREMENTAL_INGEST_SQL = f"""
+SELECT stream, bronze_records AS records_processed, silver_rows FROM ({LAYER_RECONCILIATION_SQL}) r
+"""
+
+REGISTER_TABLES_SQL = f"""
+SELECT 'retail_gold' AS database, 'sales_summary' AS table_name, count(*) AS row_count FROM {_SUMMARY} a
+UNION ALL SELECT 'retail_gold', 'inventory_risk', count(*) FROM ({INVENTORY_RISK_SQL}) b
+UNION ALL SELECT 'retail_gold', 'return_analysis', count(*) FROM {_ANALYSIS} c
+"""
+
+
+def _payment_status_sql() -> str:
+    from storepulse.operators import silver as S
+
+    body = S.SILVER_RECORDS_SQL.format(stream="sales")
+    return body + f""", ranked AS (
+    SELECT event_timestamp, CAST(timezone('UTC', event_timestamp) AS DATE) AS event_date,
+           json_exists(raw, '$.payment_status') AS has_status, json_extract_string(raw, '$.payment_status') AS status,
+           {_dbl_of('total_amount')} AS total_amount,
+           row_number() OVER (PARTITION BY event_id ORDER BY event_timestamp DESC NULLS LAST, arrival DESC, raw DESC) AS rn
+    FROM typed
+)
+SELECT event_date, upper(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) AS payment_status, count(*) AS sales_count,
+       CAST(round(sum(CAST(total_amount AS DECIMAL(28,6))), 2) AS DOUBLE) AS gross
+FROM ranked WHERE rn = 1 AND has_status GROUP BY ALL"""
+
+
+PAYMENT_STATUS_SUMMARY_SQL = _payment_status_sql()
+
+STORE_ATTENTION_SQL = f"""
+WITH cur AS ({_CURRENT}),
+stores AS (
+    SELECT store_id FROM {_silver('sales')} a WHERE store_id IS NOT NULL
+    UNION SELECT store_id FROM cur WHERE store_id IS NOT NULL
+), sc AS (
+    SELECT store_id, count(*) FILTER (WHERE inventory_status = 'OUT_OF_STOCK') AS oos,
+           count(*) FILTER (WHERE inventory_status = 'LOW_STOCK') AS low
+    FROM cur GROUP BY ALL
+), u AS (SELECT store_id, underperforming FROM ({UNDERPERFORMING_STORES_SQL}) x),
+d AS (SELECT store_id, is_drop FROM ({REVENUE_DROPS_SQL}) y WHERE event_date = {_AS_OF})
+SELECT s.store_id, coalesce(oos, 0) AS out_of_stock_products, coalesce(low, 0) AS low_stock_products,
+       coalesce(underperforming, false) AS underperforming, coalesce(is_drop, false) AS revenue_drop,
+       3 * coalesce(oos, 0) + coalesce(low, 0) + CASE WHEN coalesce(underperforming, false) THEN 5 ELSE 0 END
+       + CASE WHEN coalesce(is_drop, false) THEN 5 ELSE 0 END AS score
+FROM stores s LEFT JOIN sc USING (store_id) LEFT JOIN u USING (store_id) LEFT JOIN d USING (store_id)
+"""
+
+DUCKDB_SQL.update(
+    {
+        "stream_to_bronze": STREAM_TO_BRONZE_SQL,
+        "scan_json_lines": SCAN_JSON_LINES_SQL,
+        "compact_legacy_bronze": COMPACT_LEGACY_BRONZE_SQL,
+        "replay_range": REPLAY_RANGE_SQL,
+        "upsert_events": UPSERT_EVENTS_SQL,
+        "refresh_gold": SALES_SUMMARY_SQL,
+        "incremental_ingest": INCREMENTAL_INGEST_SQL,
+        "register_tables": REGISTER_TABLES_SQL,
+        "payment_status_summary": PAYMENT_STATUS_SUMMARY_SQL,
+        "store_attention": STORE_ATTENTION_SQL,
+    }
+)
