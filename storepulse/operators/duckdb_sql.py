@@ -960,3 +960,40 @@ DUCKDB_SQL.update(
         "store_attention": STORE_ATTENTION_SQL,
     }
 )
+
+
+SCHEDULED_RUN_SQL = LAYER_COUNTS_SQL
+
+# First on-time arrival per id of the sales stream with a one-hour delay.
+STREAM_SILVER_SQL = f"""
+WITH d AS ({_DELIVERIES}),
+t AS (
+    SELECT stream, partition_id, sequence_number, enqueued_time, body AS raw, {_ID} AS sent_id, {_iso_ts(_TIME)} AS ts
+    FROM d WHERE parsed AND stream = 'sales'
+), p AS (
+    SELECT *, max(ts) OVER (ORDER BY enqueued_time RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS prior
+    FROM t WHERE ts IS NOT NULL
+), o AS (
+    SELECT *, row_number() OVER (PARTITION BY sent_id ORDER BY enqueued_time, partition_id, sequence_number) AS rn
+    FROM p WHERE sent_id IS NOT NULL AND (prior IS NULL OR ts >= prior - INTERVAL 1 HOUR)
+)
+SELECT sent_id AS event_id, ts AS event_timestamp, CAST(timezone('UTC', ts) AS DATE) AS event_date,
+       {_txt('store_id')} AS store_id, {_txt('product_id')} AS product_id, {_txt('product_name')} AS product_name,
+       {_txt('category')} AS category, {_txt('customer_id')} AS customer_id, {_int_of('quantity')} AS quantity,
+       {_dbl_of('total_amount')} AS total_amount
+FROM o WHERE rn = 1
+"""
+
+# Days closed by the watermark (greatest emitted event time minus one hour).
+STREAM_GOLD_SQL = f"""
+WITH s AS ({STREAM_SILVER_SQL}),
+m AS (SELECT max(event_timestamp) - INTERVAL 1 HOUR AS wm FROM s)
+SELECT event_date, store_id, product_id, product_name, category, count(*) AS sales_event_count,
+       CAST(sum(quantity) AS BIGINT) AS total_units_sold,
+       CAST(round(sum(CAST(total_amount AS DECIMAL(28,6))), 2) AS DOUBLE) AS total_sales_amount,
+       count(DISTINCT customer_id) AS unique_customers
+FROM s, m WHERE CAST(event_date + 1 AS TIMESTAMPTZ) <= wm
+GROUP BY ALL
+"""
+
+DUCKDB_SQL.update({"scheduled_run": SCHEDULED_RUN_SQL, "stream_silver": STREAM_SILVER_SQL, "stream_gold": STREAM_GOLD_SQL})

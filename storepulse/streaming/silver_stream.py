@@ -44,11 +44,16 @@ STREAM_SILVER_COLUMNS = [
 
 
 def _typed_arrivals(batch: DataFrame, kind: S.Kind) -> DataFrame:
+    """Parseable records of the batch that carry an event time.
+
+    Records without an id still move the greatest event time seen; only
+    records with an id can be emitted (``_has_id``).
+    """
     envelopes = batch.filter(F.col("stream") == kind.stream)
     records = R.message_records(envelopes, distinct=False)
-    sent_id = P.event_id_of(F.col("payload"))
-    typed = S.typed_events(records.withColumn("_sent_id", sent_id), kind, keep=["partition_id", "sequence_number", "_sent_id"])
-    return typed.filter(F.col("_sent_id").isNotNull() & F.col("event_timestamp").isNotNull()).drop("_sent_id", "_parsed")
+    has_id = P.event_id_of(F.col("payload")).isNotNull()
+    typed = S.typed_events(records.withColumn("_has_id", has_id), kind, keep=["partition_id", "sequence_number", "_has_id"])
+    return typed.filter(F.col("_parsed") & F.col("event_timestamp").isNotNull()).drop("_parsed")
 
 
 def _latest_version(spark: SparkSession, root: str, before: int):
@@ -76,7 +81,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, kind: S.
     ).withColumn("_enq_us", micros(F.col("enqueued_time"))).withColumn("_stream", F.lit(kind.stream))
     ranked = prior_max(typed, ["_stream"], "_enq_us", "_ts_us", out="_prior_us")
     prior = F.greatest(F.col("_prior_us"), F.lit(seen_max).cast("bigint"))
-    on_time = ranked.filter(prior.isNull() | (F.col("_ts_us") >= prior - F.lit(delay_us)))
+    on_time = ranked.filter(F.col("_has_id") & (prior.isNull() | (F.col("_ts_us") >= prior - F.lit(delay_us))))
     cols = [c for c in on_time.columns if c not in ("enqueued_time", "partition_id", "sequence_number")]
     first = on_time.groupBy("event_id").agg(
         F.min(F.struct("enqueued_time", "partition_id", "sequence_number", *[F.col(c) for c in cols if c != "event_id"])).alias("f")
