@@ -234,29 +234,35 @@ def price_deviation(spark: SparkSession, data_dir: str, band: float = 0.15) -> D
 
 
 def _risk_table(lake: Lake) -> DataFrame:
+    """Classified snapshots from the written Silver table (read more than once)."""
     return G.inventory_risk(lake.silver_table("inventory"))
 
 
+def _risk(lake: Lake) -> DataFrame:
+    """Classified snapshots computed in-plan, for jobs that read them once."""
+    return G.inventory_risk(lake.silver("inventory"))
+
+
 def current_stock(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     lake = Lake(spark, data_dir)
-    return I.current_stock(_risk_table(lake), lake.as_of(as_of))
+    return I.current_stock(_risk(lake), lake.as_of(as_of))
 
 
 def product_stockout_risk(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     lake = Lake(spark, data_dir)
     day = lake.as_of(as_of)
-    return I.product_stockout_risk(I.current_stock(_risk_table(lake), day), lake.silver_table("sales"), day)
+    return I.product_stockout_risk(I.current_stock(_risk(lake), day), lake.silver("sales"), day)
 
 
 def replenishment_needs(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     lake = Lake(spark, data_dir)
-    return I.replenishment_needs(I.current_stock(_risk_table(lake), lake.as_of(as_of)))
+    return I.replenishment_needs(I.current_stock(_risk(lake), lake.as_of(as_of)))
 
 
 def daily_stock_position(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """End-of-day stock per pair and day, written as a Gold table by day."""
     lake = Lake(spark, data_dir)
-    df = I.daily_stock_position(_risk_table(lake), lake.as_of(as_of))
+    df = I.daily_stock_position(_risk(lake), lake.as_of(as_of))
     path = lake.path("gold", "daily_stock_position")
     write_table(df, path, "day", lake.fmt)
     return read_table(spark, path, lake.fmt, schema=df.schema).select(*df.columns)
@@ -310,12 +316,12 @@ def demand_spikes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 
 def trending_products(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     lake = Lake(spark, data_dir)
-    return I.trending_products(lake.silver_table("sales"), lake.as_of(as_of))
+    return I.trending_products(lake.silver("sales"), lake.as_of(as_of))
 
 
 def regional_sales_drivers(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     lake = Lake(spark, data_dir)
-    return I.regional_sales_drivers(lake.silver_table("sales"), lake.stores(), lake.as_of(as_of))
+    return I.regional_sales_drivers(lake.silver("sales"), lake.stores(), lake.as_of(as_of))
 
 
 def store_attention(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

@@ -50,10 +50,10 @@ class Lake:
         return F.lit(self.run_time).cast("timestamp")
 
     def hub(self) -> DataFrame:
-        return inputs.hub_messages(self.spark, self.data_dir)
+        return inputs.spread(inputs.hub_messages(self.spark, self.data_dir), R.POSITION)
 
     def files(self) -> DataFrame:
-        return inputs.landed_files(self.spark, self.data_dir)
+        return inputs.spread(inputs.landed_files(self.spark, self.data_dir), ["path"])
 
     def catalog(self) -> DataFrame:
         return inputs.product_catalog(self.spark, self.data_dir)
