@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Default bucket for prefix computations: one hour of enqueue time.
-HOUR_MICROS = 3_600_000_000
+# Default bucket for prefix computations: one minute of enqueue time.  A
+# bucket is what one task holds in the inner window, so it must stay small
+# even for the busiest stream and hour; the table of per-bucket maxima (one
+# row per stream and minute) stays small too.
+MINUTE_MICROS = 60_000_000
 
 
 def micros(ts: Column) -> Column:
@@ -25,7 +28,7 @@ def prior_max(
     order_micros: str,
     value: str,
     out: str = "prior_max",
-    bucket_micros: int = HOUR_MICROS,
+    bucket_micros: int = MINUTE_MICROS,
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` among rows of the same partition
     whose ``order_micros`` is strictly smaller; null when there is none.

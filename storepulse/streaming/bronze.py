@@ -67,11 +67,15 @@ def land_batch(hub: DataFrame, path: str, fmt: str = "parquet", started_at=DEFAU
     write_table(bronze_rows(hub, started_at), path, BRONZE_PARTITIONS, fmt)
 
 
-def envelope_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivery table read as a stream with the declared envelope schema."""
+def envelope_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 100) -> DataFrame:
+    """The delivery table read as a stream with the declared envelope schema.
+
+    Files are taken in arrival order, at most ``files_per_trigger`` per
+    micro-batch, so one batch stays a bounded amount of work.
+    """
     return (
         spark.readStream.schema(ENVELOPE_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_per_trigger)
         .option("pathGlobFilter", os.path.basename(table_path(data_dir, "hub_messages")))
         .parquet(data_dir)
     )
