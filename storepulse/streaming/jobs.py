@@ -60,3 +60,32 @@ def stockout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     path = lake.path("gold", "stockout_alerts")
     write_table(alerts, path, None, lake.fmt, mode="append")
     return read_table(spark, path, lake.fmt, schema=alerts.schema)
+
+
+def stockout_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock-out alerts from the inventory stream, keeping each pair's last status.
+
+    The pair state lives in the query checkpoint, so a restart continues
+    from the last accepted snapshot of every store and product.
+    """
+    from storepulse.operators import records as R
+    from storepulse.operators import silver as S
+    from storepulse.streaming.alerts import alert_stream
+
+    lake = Lake(spark, data_dir)
+    envelopes = landing.envelope_stream(spark, data_dir).filter(F.col("stream") == "inventory")
+    typed = S.typed_events(R.message_records(envelopes, distinct=False), S.INVENTORY)
+    snapshots = G.inventory_risk(typed.filter(F.col("_parsed")))
+    path = lake.path("gold", "stockout_alerts_stream")
+    query = (
+        alert_stream(snapshots).writeStream.format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", lake.path("checkpoints", "stockout_alerts"))
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    from storepulse.streaming.alerts import ALERT_SCHEMA
+
+    return read_table(spark, path, lake.fmt, schema=ALERT_SCHEMA)

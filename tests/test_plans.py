@@ -102,3 +102,16 @@ def test_every_query_runs(spark, request, which):
     for job in (jobs.current_stock, jobs.product_stockout_risk, jobs.revenue_drops, jobs.demand_spikes,
                 jobs.trending_products, jobs.store_attention, jobs.quality_report, jobs.validate_events):
         assert job(spark, data_dir).count() >= 0
+
+
+def test_stream_alerts_equal_batch_alerts_over_the_stream(spark, small_dir):
+    from storepulse.operators import gold as G
+    from storepulse.operators import silver as S
+    from storepulse.sources import inputs
+    from storepulse.streaming.alerts import stockout_alerts
+
+    streamed = streams.stockout_alerts_stream(spark, small_dir)
+    hub = inputs.hub_messages(spark, small_dir)
+    batch_alerts = stockout_alerts(G.inventory_risk(S.silver_from_sources(hub, inputs.landed_files(spark, small_dir).limit(0), S.INVENTORY)))
+    cols = ["event_id", "store_id", "product_id", "stock_on_hand", "reorder_level", "inventory_status", "previous_status"]
+    same(streamed, batch_alerts, cols)
