@@ -34,11 +34,15 @@ def stream_to_bronze(spark: SparkSession, data_dir: str, started_at=DEFAULT_STAR
 
 
 def stream_silver(spark: SparkSession, data_dir: str, delay_seconds: int = 3600) -> DataFrame:
-    """Continuous Silver sales from the delivery stream."""
+    """Continuous Silver from the delivery stream, one query per event kind.
+
+    Returns the sales rows; inventory and returns land in their own tables.
+    """
     lake = Lake(spark, data_dir)
+    for kind in ("sales", "inventory", "returns"):
+        silver_stream.run(spark, data_dir, kind, lake.path("silver", f"{kind}_stream"),
+                          lake.path("state", f"{kind}_dedup"), lake.path("checkpoints", f"silver_{kind}"), delay_seconds)
     out = lake.path("silver", "sales_stream")
-    silver_stream.run(spark, data_dir, "sales", out, lake.path("state", "sales_dedup"),
-                      lake.path("checkpoints", "silver_sales"), delay_seconds)
     return silver_stream.read_output(spark, out).select(*silver_stream.STREAM_SILVER_COLUMNS)
 
 
@@ -50,6 +54,8 @@ def stream_gold(spark: SparkSession, data_dir: str, delay_seconds: int = 3600) -
                       lake.path("checkpoints", "silver_sales"), delay_seconds)
     gold_path = lake.path("gold", "sales_summary_stream")
     silver_stream.run_daily_gold(spark, silver_out, gold_path, lake.path("checkpoints", "gold_sales"), delay_seconds)
+    silver_stream.run_risk_stream(spark, data_dir, lake.path("gold", "inventory_risk_stream"),
+                                  lake.path("checkpoints", "gold_inventory_risk"))
     return read_table(spark, gold_path, lake.fmt).select(*G.SALES_SUMMARY_COLUMNS)
 
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storepulse.functions import payload as P
 from storepulse.functions.money import exact
@@ -29,6 +30,18 @@ from storepulse.operators import silver as S
 from storepulse.operators.windows import micros, prior_max
 from storepulse.streaming.bronze import envelope_stream
 
+def output_columns(kind: S.Kind) -> list[str]:
+    """Columns a Silver stream of ``kind`` appends."""
+    return ["event_id", "event_timestamp", "event_date"] + kind.columns
+
+
+def output_schema(kind: S.Kind) -> T.StructType:
+    """Schema of a Silver stream's output folder, partition columns included."""
+    stored = {f.name: f for f in S.stored_schema(kind).fields}
+    fields = [stored[c] for c in output_columns(kind) if c != "event_date"]
+    return T.StructType(fields + [T.StructField("batch", T.IntegerType()), T.StructField("event_date", T.DateType())])
+
+
 STREAM_SILVER_COLUMNS = [
     "event_id",
     "event_timestamp",
@@ -89,7 +102,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, kind: S.
     if ledger is not None:
         first = first.join(ledger, "event_id", "left_anti")
     emitted_path = f"{out_root}/batch={batch_id}"
-    first.select(*STREAM_SILVER_COLUMNS).write.mode("overwrite").partitionBy("event_date").parquet(emitted_path)
+    first.select(*output_columns(kind)).write.mode("overwrite").partitionBy("event_date").parquet(emitted_path)
     emitted = spark.read.parquet(emitted_path).select("event_id", micros(F.col("event_timestamp")).alias("ts_us"))
     batch_max = typed.agg(F.max("_ts_us")).first()[0]
     new_max = max([v for v in (seen_max, batch_max) if v is not None], default=None)
@@ -119,14 +132,8 @@ def run(spark: SparkSession, data_dir: str, kind_name: str, out_root: str, state
     query.awaitTermination()
 
 
-OUTPUT_SCHEMA = (
-    "event_id string, event_timestamp timestamp, store_id string, product_id string, product_name string, "
-    "category string, customer_id string, quantity int, total_amount double, batch int, event_date date"
-)
-
-
-def read_output(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(out_root)
+def read_output(spark: SparkSession, out_root: str, kind_name: str = "sales") -> DataFrame:
+    return spark.read.schema(output_schema(S.KINDS[kind_name])).parquet(out_root)
 
 
 def run_daily_gold(spark: SparkSession, silver_root: str, gold_path: str, checkpoint: str,
@@ -137,7 +144,7 @@ def run_daily_gold(spark: SparkSession, silver_root: str, gold_path: str, checkp
     passes its end; exact distinct customers are the size of a per-group
     set, which streaming aggregation supports.
     """
-    rows = spark.readStream.schema(OUTPUT_SCHEMA).parquet(silver_root)
+    rows = spark.readStream.schema(output_schema(S.SALES)).parquet(silver_root)
     daily = (
         rows.withWatermark("event_timestamp", f"{int(delay_seconds)} seconds")
         .groupBy(
@@ -172,3 +179,22 @@ def run_daily_gold(spark: SparkSession, silver_root: str, gold_path: str, checkp
         .start()
     )
     query.awaitTermination()
+
+
+def run_risk_stream(spark: SparkSession, data_dir: str, out_path: str, checkpoint: str) -> None:
+    """Classified inventory snapshots appended as they arrive; no state."""
+    from storepulse.operators.gold import inventory_risk, with_gold_stamp
+
+    envelopes = envelope_stream(spark, data_dir).filter(F.col("stream") == "inventory")
+    typed = S.typed_events(R.message_records(envelopes, distinct=False), S.INVENTORY)
+    rows = with_gold_stamp(inventory_risk(typed.filter(F.col("_parsed")).select(*S.silver_columns(S.INVENTORY))))
+    query = (
+        rows.writeStream.format("parquet")
+        .option("path", out_path)
+        .option("checkpointLocation", checkpoint)
+        .partitionBy("event_date")
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
