@@ -186,8 +186,14 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def handle_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver sales with blanks, labels and totals filled predictably."""
+    """Silver sales with blanks, labels and totals filled predictably.
+
+    Inventory (descriptive fields) and returns (return reason too) get the
+    same treatment and are written beside it; the sales rows are returned.
+    """
     lake = Lake(spark, data_dir)
+    for kind in ("inventory", "returns"):
+        write_table(Q.handle_nulls(lake.silver(kind)), lake.path("silver", f"{kind}_filled"), "event_date", lake.fmt)
     out = Q.handle_nulls(lake.silver("sales"))
     return out.select(
         "event_id", "store_id", "product_id", "product_name", "category", "customer_id", "quantity",

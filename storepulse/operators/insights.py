@@ -510,14 +510,23 @@ def channel_sales_mix(sales: DataFrame) -> DataFrame:
     )
 
 
-def approx_unique_customers(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct customers per store and day from a HyperLogLog++ sketch."""
+def approx_unique_customers(sales: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Distinct customers per store and day from a mergeable HLL sketch.
+
+    The DataSketches HLL keeps an exact list of hashed ids while a group is
+    small and switches to 2^k registers when it grows (relative error about
+    1.04 / 2^(k/2), 0.4% at k=16), so memory per group is bounded and small
+    groups are counted exactly.  Sketches merge across partitions and
+    micro-batches.  Every id is prefixed before hashing because the sketch
+    skips empty strings, and an empty id is a customer here.
+    """
+    ids = F.concat(F.lit("#"), F.col("customer_id"))
     return (
         sales.filter(F.col("event_date").isNotNull())
         .groupBy("event_date", "store_id")
         .agg(
             F.count(F.lit(1)).alias("sales_event_count"),
-            F.approx_count_distinct("customer_id", rsd).cast("double").alias("unique_customers_estimate"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(ids, lg_config_k)).cast("double").alias("unique_customers_estimate"),
         )
     )
 

@@ -115,3 +115,19 @@ def test_stream_alerts_equal_batch_alerts_over_the_stream(spark, small_dir):
     batch_alerts = stockout_alerts(G.inventory_risk(S.silver_from_sources(hub, inputs.landed_files(spark, small_dir).limit(0), S.INVENTORY)))
     cols = ["event_id", "store_id", "product_id", "stock_on_hand", "reorder_level", "inventory_status", "previous_status"]
     same(streamed, batch_alerts, cols)
+
+
+def test_approx_unique_customers_within_five_percent(spark, mid_dir):
+    estimates = {(r.event_date, r.store_id): r for r in jobs.approx_unique_customers(spark, mid_dir).collect()}
+    exact = (
+        jobs.silver_sales(spark, mid_dir)
+        .filter(F.col("event_date").isNotNull())
+        .groupBy("event_date", "store_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("customer_id").alias("d"))
+        .collect()
+    )
+    assert len(exact) == len(estimates)
+    for r in exact:
+        e = estimates[(r.event_date, r.store_id)]
+        assert e.sales_event_count == r.n
+        assert (e.unique_customers_estimate == 0) if r.d == 0 else abs(e.unique_customers_estimate - r.d) <= 0.05 * r.d
