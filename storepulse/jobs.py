@@ -239,11 +239,6 @@ def price_deviation(spark: SparkSession, data_dir: str, band: float = 0.15) -> D
 # --- Insights -----------------------------------------------------------------
 
 
-def _risk_table(lake: Lake) -> DataFrame:
-    """Classified snapshots from the written Silver table (read more than once)."""
-    return G.inventory_risk(lake.silver_table("inventory"))
-
-
 def _risk(lake: Lake) -> DataFrame:
     """Classified snapshots computed in-plan, for jobs that read them once."""
     return G.inventory_risk(lake.silver("inventory"))
@@ -276,8 +271,9 @@ def daily_stock_position(spark: SparkSession, data_dir: str, as_of=None) -> Data
 
 def stockout_revenue_impact(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     lake = Lake(spark, data_dir)
-    first, last = lake.sales_dates()
-    return I.stockout_revenue_impact(_risk_table(lake), lake.silver_table("sales"), first, as_of or last)
+    pair_daily = I.daily_pair_revenue(lake.silver("sales")).checkpoint()
+    first, last = I.date_range(pair_daily)
+    return I.stockout_revenue_impact(_risk(lake), pair_daily, first, as_of or last)
 
 
 def store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,32 +288,40 @@ def revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     lake = Lake(spark, data_dir)
-    per_product = I.product_revenue(lake.silver_table("sales"))
+    per_product = I.product_revenue(lake.silver("sales")).checkpoint()
     total = per_product.agg(F.sum("_revenue")).first()[0]
     return I.top_products(per_product, total, k)
 
 
-def _underperforming(lake: Lake, day) -> DataFrame:
-    per_store = I.store_day_revenue(lake.silver_table("sales"), day)
+def _store_daily(lake: Lake) -> DataFrame:
+    """Revenue per store and day, checkpointed: read several times, small."""
+    return I.daily_store_revenue(lake.silver("sales")).checkpoint()
+
+
+def _underperforming(daily: DataFrame, day) -> DataFrame:
+    per_store = I.store_day_revenue(daily, day)
     row = per_store.agg(F.sum("_revenue"), F.count(F.lit(1))).first()
     return I.underperforming_stores(per_store, row[0] or 0, row[1])
 
 
 def underperforming_stores(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     lake = Lake(spark, data_dir)
-    return _underperforming(lake, lake.as_of(as_of))
+    daily = _store_daily(lake)
+    return _underperforming(daily, as_of or I.date_range(daily)[1])
 
 
 def revenue_drops(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     lake = Lake(spark, data_dir)
-    first, last = lake.sales_dates()
-    return I.revenue_drops(lake.silver_table("sales"), first, as_of or last)
+    daily = _store_daily(lake)
+    first, last = I.date_range(daily)
+    return I.revenue_drops(daily, first, as_of or last)
 
 
 def demand_spikes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     lake = Lake(spark, data_dir)
-    first, last = lake.sales_dates()
-    return I.demand_spikes(lake.silver_table("sales"), first, as_of or last)
+    daily = I.daily_product_units(lake.silver("sales")).checkpoint()
+    first, last = I.date_range(daily)
+    return I.demand_spikes(daily, first, as_of or last)
 
 
 def trending_products(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -332,12 +336,12 @@ def regional_sales_drivers(spark: SparkSession, data_dir: str, as_of=None) -> Da
 
 def store_attention(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     lake = Lake(spark, data_dir)
-    first, last = lake.sales_dates()
+    daily = _store_daily(lake)
+    first, last = I.date_range(daily)
     day = as_of or last
-    sales = lake.silver_table("sales")
-    stock = I.current_stock(_risk_table(lake), day)
-    drops = I.revenue_drops(sales, first, day)
-    return I.store_attention(sales, stock, _underperforming(lake, day), drops, day)
+    stock = I.current_stock(_risk(lake), day)
+    drops = I.revenue_drops(daily, first, day)
+    return I.store_attention(daily, stock, _underperforming(daily, day), drops, day)
 
 
 def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:

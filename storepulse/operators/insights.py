@@ -137,8 +137,11 @@ def daily_stock_position(risk: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
-def stockout_revenue_impact(risk: DataFrame, sales: DataFrame, first_date: dt.date, as_of: dt.date) -> DataFrame:
-    """Outage hours per store and product times the pair's mean hourly revenue."""
+def stockout_revenue_impact(risk: DataFrame, pair_daily: DataFrame, first_date: dt.date, as_of: dt.date) -> DataFrame:
+    """Outage hours per store and product times the pair's mean hourly revenue.
+
+    ``pair_daily`` is :func:`daily_pair_revenue`.
+    """
     start = F.lit(dt.datetime.combine(first_date, dt.time(), dt.timezone.utc)).cast("timestamp")
     end_dt = dt.datetime.combine(as_of + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
     end = F.lit(end_dt).cast("timestamp")
@@ -158,9 +161,9 @@ def stockout_revenue_impact(risk: DataFrame, sales: DataFrame, first_date: dt.da
         .agg(F.count(F.lit(1)).alias("outages"), F.sum("_hours").alias("outage_hours"))
     )
     revenue = (
-        sales.filter(F.col("event_date").between(date_lit(first_date), date_lit(as_of)))
+        pair_daily.filter(F.col("event_date").between(date_lit(first_date), date_lit(as_of)))
         .groupBy("store_id", "product_id")
-        .agg(exact_sum(F.col("total_amount")).alias("_revenue"))
+        .agg(F.sum("_rev").alias("_revenue"))
     )
     out = outages.join(revenue, ["store_id", "product_id"], "left")
     hourly = F.coalesce(F.col("_revenue").cast("double"), F.lit(0.0)) / F.lit(period_hours)
@@ -282,12 +285,15 @@ def top_products(per_product: DataFrame, total_revenue, k: int = 10) -> DataFram
     )
 
 
-def store_day_revenue(sales: DataFrame, day: dt.date) -> DataFrame:
-    """Revenue of every store that ever sold, on ``day`` (0 without sales)."""
+def store_day_revenue(daily: DataFrame, day: dt.date) -> DataFrame:
+    """Revenue of every store that ever sold, on ``day`` (0 without sales).
+
+    ``daily`` is :func:`daily_store_revenue`.
+    """
     return (
-        sales.filter(F.col("store_id").isNotNull())
+        daily.filter(F.col("store_id").isNotNull())
         .groupBy("store_id")
-        .agg(F.coalesce(exact_sum(F.when(F.col("event_date") == date_lit(day), F.col("total_amount"))),
+        .agg(F.coalesce(F.sum(F.when(F.col("event_date") == date_lit(day), F.col("_rev"))),
                         F.lit(0).cast("decimal(38,6)")).alias("_revenue"))
     )
 
@@ -310,6 +316,31 @@ def underperforming_stores(per_store: DataFrame, total, stores: int, threshold:
     )
 
 
+def daily_store_revenue(sales: DataFrame) -> DataFrame:
+    """Exact revenue per store and day over all sales rows (null keys kept).
+
+    One small row per store and day: the series jobs read this instead of
+    Silver, and its dates give the first and latest sales days.
+    """
+    return sales.groupBy("store_id", "event_date").agg(exact_sum(F.col("total_amount")).alias("_rev"))
+
+
+def daily_product_units(sales: DataFrame) -> DataFrame:
+    """Units per product and day over all sales rows (null keys kept)."""
+    return sales.groupBy("product_id", "event_date").agg(F.sum("quantity").cast("bigint").alias("_units"))
+
+
+def daily_pair_revenue(sales: DataFrame) -> DataFrame:
+    """Exact revenue per store, product and day over all sales rows."""
+    return sales.groupBy("store_id", "product_id", "event_date").agg(exact_sum(F.col("total_amount")).alias("_rev"))
+
+
+def date_range(daily: DataFrame):
+    """(first, last) non-null day of a daily table, as Python dates."""
+    row = daily.agg(F.min("event_date"), F.max("event_date")).first()
+    return row[0], row[1]
+
+
 def _daily_series(values: DataFrame, key: str, keys_df: DataFrame, first: dt.date, as_of: dt.date) -> DataFrame:
     grid = keys_df.select(key, F.explode(F.sequence(date_lit(first), date_lit(as_of))).alias("event_date"))
     return grid.join(values, [key, "event_date"], "left")
@@ -319,16 +350,18 @@ def _prior_window(key: str):
     return Window.partitionBy(key).orderBy("event_date")
 
 
-def revenue_drops(sales: DataFrame, first: dt.date, as_of: dt.date, threshold: float = 0.7) -> DataFrame:
-    """Store-days at or under ``threshold`` of the store's prior 7-day mean."""
-    keyed = sales.filter(F.col("store_id").isNotNull())
+def revenue_drops(daily: DataFrame, first: dt.date, as_of: dt.date, threshold: float = 0.7) -> DataFrame:
+    """Store-days at or under ``threshold`` of the store's prior 7-day mean.
+
+    ``daily`` is :func:`daily_store_revenue`; every store found there on any
+    day gets a zero-filled series from ``first`` to ``as_of``.
+    """
+    keyed = daily.filter(F.col("store_id").isNotNull())
     stores = keyed.select("store_id").distinct()
-    daily = (
-        keyed.filter(F.col("event_date").between(date_lit(first), date_lit(as_of)))
-        .groupBy("store_id", "event_date")
-        .agg(exact_sum(F.col("total_amount")).alias("_rev"))
+    values = keyed.filter(F.col("event_date").between(date_lit(first), date_lit(as_of))).select(
+        "store_id", "event_date", "_rev"
     )
-    series = _daily_series(daily, "store_id", stores, first, as_of).withColumn(
+    series = _daily_series(values, "store_id", stores, first, as_of).withColumn(
         "_rev", F.coalesce(F.col("_rev"), F.lit(0).cast("decimal(38,6)"))
     )
     w = _prior_window("store_id")
@@ -350,16 +383,17 @@ def revenue_drops(sales: DataFrame, first: dt.date, as_of: dt.date, threshold: f
     )
 
 
-def demand_spikes(sales: DataFrame, first: dt.date, as_of: dt.date, factor: float = 2.0) -> DataFrame:
-    """Product-days with units at least ``factor`` times the prior 7-day mean."""
-    keyed = sales.filter(F.col("product_id").isNotNull())
+def demand_spikes(daily: DataFrame, first: dt.date, as_of: dt.date, factor: float = 2.0) -> DataFrame:
+    """Product-days with units at least ``factor`` times the prior 7-day mean.
+
+    ``daily`` is :func:`daily_product_units`.
+    """
+    keyed = daily.filter(F.col("product_id").isNotNull())
     products = keyed.select("product_id").distinct()
-    daily = (
-        keyed.filter(F.col("event_date").between(date_lit(first), date_lit(as_of)))
-        .groupBy("product_id", "event_date")
-        .agg(F.sum("quantity").cast("bigint").alias("_units"))
+    values = keyed.filter(F.col("event_date").between(date_lit(first), date_lit(as_of))).select(
+        "product_id", "event_date", "_units"
     )
-    series = _daily_series(daily, "product_id", products, first, as_of).withColumn(
+    series = _daily_series(values, "product_id", products, first, as_of).withColumn(
         "_units", F.coalesce(F.col("_units"), F.lit(0)).cast("bigint")
     )
     w = _prior_window("product_id")
@@ -431,11 +465,14 @@ def regional_sales_drivers(sales: DataFrame, stores: DataFrame, as_of: dt.date)
 
 
 def store_attention(
-    sales: DataFrame, stock: DataFrame, underperforming: DataFrame, drops: DataFrame, as_of: dt.date
+    daily: DataFrame, stock: DataFrame, underperforming: DataFrame, drops: DataFrame, as_of: dt.date
 ) -> DataFrame:
-    """Per-store attention score from stock, underperformance and drops."""
+    """Per-store attention score from stock, underperformance and drops.
+
+    ``daily`` is :func:`daily_store_revenue` (it lists every store that sold).
+    """
     store_ids = (
-        sales.select("store_id").unionByName(stock.select("store_id")).filter(F.col("store_id").isNotNull()).distinct()
+        daily.select("store_id").unionByName(stock.select("store_id")).filter(F.col("store_id").isNotNull()).distinct()
     )
     stock_counts = stock.groupBy("store_id").agg(
         F.count_if(F.col("inventory_status") == "OUT_OF_STOCK").alias("out_of_stock_products"),
