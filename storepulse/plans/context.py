@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.functions import payload as P
 from storepulse.operators import records as R
 from storepulse.operators import silver as S
 from storepulse.session import prepare, run_folder
@@ -99,14 +100,15 @@ class Lake:
         """Latest non-null sales event_date, without deduplicating.
 
         The survivor of an id always carries that id's latest event time, so
-        the maximum over all parseable sales records equals the maximum over
-        Silver: a scan and a parse, no shuffle.
+        the maximum over all sales records equals the maximum over Silver: a
+        scan that reads only the two time fields of each payload, no shuffle.
         """
         if "sales" in self._silver_tables:
             return self.sales_dates()[1]
+        times = F.from_json(F.col("raw"), "event_time string, event_timestamp string")
         records = R.bronze_records(self.hub(), self.files(), streams=["sales"], distinct=False)
-        typed = S.typed_events(records, S.SALES)
-        return typed.filter(F.col("_parsed")).agg(F.max("event_date")).first()[0]
+        ts = P.parse_event_time(F.coalesce(times["event_time"], times["event_timestamp"]))
+        return records.select(F.to_date(ts).alias("d")).agg(F.max("d")).first()[0]
 
     def as_of(self, as_of=None):
         return as_of if as_of is not None else self.latest_sales_date()
