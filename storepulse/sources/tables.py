@@ -62,7 +62,10 @@ def register_table(spark: SparkSession, database: str, name: str, path: str, fmt
     its partitions are recovered, so partitions are recovered on every call,
     which also makes dates written since the last call visible.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    from storepulse.session import lake_root
+
+    location = f"{lake_root(spark).rstrip('/')}/catalog/{database}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     qualified = f"`{database}`.`{name}`"
     existing = [r for r in spark.catalog.listTables(database) if r.name == name]
     if existing:
