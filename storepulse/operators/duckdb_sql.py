@@ -913,7 +913,7 @@ UNION ALL SELECT 'retail_gold', 'return_analysis', count(*) FROM {_ANALYSIS} c
 def _payment_status_sql() -> str:
     from storepulse.operators import silver as S
 
-    body = S.SILVER_RECORDS_SQL.format(stream="sales")
+    body = S.SILVER_RECORDS_SQL.format(stream="sales", files="true")
     return body + f""", ranked AS (
     SELECT event_timestamp, CAST(timezone('UTC', event_timestamp) AS DATE) AS event_date,
            json_exists(raw, '$.payment_status') AS has_status, json_extract_string(raw, '$.payment_status') AS status,
@@ -997,3 +997,20 @@ GROUP BY ALL
 """
 
 DUCKDB_SQL.update({"scheduled_run": SCHEDULED_RUN_SQL, "stream_silver": STREAM_SILVER_SQL, "stream_gold": STREAM_GOLD_SQL})
+
+
+def _stream_alerts_sql() -> str:
+    from storepulse.operators import silver as S
+
+    risk = f"""
+        SELECT *, CASE WHEN stock_on_hand <= 0 THEN 'OUT_OF_STOCK' WHEN stock_on_hand <= reorder_level THEN 'LOW_STOCK'
+                       ELSE 'HEALTHY' END AS inventory_status
+        FROM ({S.silver_duckdb_sql(S.INVENTORY, with_files=False)}) i
+    """
+    return STOCKOUT_ALERTS_SQL.replace(f"({_RISK})", f"({risk})")
+
+
+# Alerts over the inventory delivery stream alone (no landed files).
+STOCKOUT_ALERTS_STREAM_SQL = _stream_alerts_sql()
+
+DUCKDB_SQL["stockout_alerts_stream"] = STOCKOUT_ALERTS_STREAM_SQL

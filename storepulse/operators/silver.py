@@ -218,7 +218,7 @@ WITH recs AS (
     FROM hub_messages WHERE stream = '{stream}'
     UNION ALL
     SELECT path, content, modified_at FROM landed_files
-    WHERE starts_with(path, 'bronze/{stream}/') AND ends_with(path, '.json')
+    WHERE {files} AND starts_with(path, 'bronze/{stream}/') AND ends_with(path, '.json')
 ), objs AS (
     SELECT record_ref, raw, arrival FROM recs
     WHERE json_valid(raw) AND json_type(raw) = 'OBJECT'
@@ -262,8 +262,11 @@ def _duck_double(name: str) -> str:
     return f"CASE WHEN isfinite({value}) THEN {value} END"
 
 
-def silver_duckdb_sql(kind: Kind) -> str:
-    """DuckDB query returning the Silver rows of ``kind`` (published columns)."""
+def silver_duckdb_sql(kind: Kind, with_files: bool = True) -> str:
+    """DuckDB query returning the Silver rows of ``kind`` (published columns).
+
+    ``with_files=False`` leaves the landed files out (the stream alone).
+    """
     cols = []
     for c, reader, names in kind.fields:
         if reader == "text":
@@ -277,7 +280,7 @@ def silver_duckdb_sql(kind: Kind) -> str:
                 f"coalesce({_duck_text(names[0])}, CASE {_duck_text(names[1])} WHEN 'LOW' THEN 'LOW_STOCK' "
                 f"WHEN 'OK' THEN 'NORMAL' ELSE {_duck_text(names[1])} END) AS {c}"
             )
-    body = SILVER_RECORDS_SQL.format(stream=kind.stream)
+    body = SILVER_RECORDS_SQL.format(stream=kind.stream, files="true" if with_files else "false")
     select = ", ".join(["event_id", "event_type", "event_time"] + cols)
     out = ", ".join(silver_columns(kind))
     return (
