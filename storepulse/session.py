@@ -25,17 +25,27 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+FALLBACK_CONF = "spark.storepulse.checkpoints"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+
+    ``spark.checkpoint.dir`` cannot be changed on a running session, so when
+    it is absent (a local run or a test) a private folder is created once,
+    set as the context's checkpoint folder and remembered in
+    ``spark.storepulse.checkpoints``.
+    """
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = root.get() if root.isDefined() else None
+        root = spark.conf.get(FALLBACK_CONF, None) or (current.get() if current.isDefined() else None)
     if not root:
         root = tempfile.mkdtemp(prefix="storepulse-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set(FALLBACK_CONF, root)
+    if not current.isDefined():
+        sc.setCheckpointDir(root)
     return root
 
 
