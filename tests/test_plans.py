@@ -131,3 +131,19 @@ def test_approx_unique_customers_within_five_percent(spark, mid_dir):
         e = estimates[(r.event_date, r.store_id)]
         assert e.sales_event_count == r.n
         assert (e.unique_customers_estimate == 0) if r.d == 0 else abs(e.unique_customers_estimate - r.d) <= 0.05 * r.d
+
+
+def test_silver_stream_restart_neither_repeats_nor_loses(spark, small_dir):
+    import tempfile
+
+    from storepulse.streaming import silver_stream
+
+    root = tempfile.mkdtemp(prefix="restart-")
+    args = (spark, small_dir, "sales", f"{root}/out", f"{root}/state", f"{root}/checkpoint")
+    silver_stream.run(*args)
+    first = silver_stream.read_output(spark, f"{root}/out").select(*silver_stream.STREAM_SILVER_COLUMNS)
+    first_rows = rows(first.toPandas(), silver_stream.STREAM_SILVER_COLUMNS)
+    silver_stream.run(*args)  # a restart finds no new input and emits nothing
+    again = silver_stream.read_output(spark, f"{root}/out").select(*silver_stream.STREAM_SILVER_COLUMNS)
+    assert rows(again.toPandas(), silver_stream.STREAM_SILVER_COLUMNS) == first_rows
+    assert first.count() == first.select("event_id").distinct().count() > 0
