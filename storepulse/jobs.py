@@ -8,6 +8,8 @@ folder (see :mod:`storepulse.session`) and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from storepulse.plans.context import Lake
 from storepulse.sources.tables import read_table, register_table, write_table
 
 GOLD_DATABASE = "retail_gold"
+LOG = logging.getLogger(__name__)
 
 
 # --- Silver ---------------------------------------------------------------
@@ -31,8 +34,10 @@ def _publish_silver(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     df = lake.silver(kind, lineage=True)
     path = lake.path("silver", kind)
     rows = write_table(df, path, "event_date", lake.fmt)
-    spark.sparkContext.setJobDescription(f"silver {kind}: {rows} rows written")
-    return read_table(spark, path, lake.fmt).select(*S.silver_columns(S.KINDS[kind]))
+    LOG.info("silver %s: %d rows written to %s", kind, rows, path)
+    return read_table(spark, path, lake.fmt, schema=S.stored_schema(S.KINDS[kind])).select(
+        *S.silver_columns(S.KINDS[kind])
+    )
 
 
 def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
