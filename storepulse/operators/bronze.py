@@ -22,8 +22,7 @@ DEFAULT_STARTED_AT = datetime(2026, 4, 22, tzinfo=timezone.utc)
 
 
 def ts_literal(value) -> Column:
-    if isinstance(value, str):
-        return F.lit(value).cast("timestamp")
+    """A timestamp literal from a datetime or an ISO-8601 string."""
     return F.lit(value).cast("timestamp")
 
 
@@ -45,14 +44,25 @@ def landing_folder(stream: Column, landing_date: Column) -> Column:
     )
 
 
+def parsed_then_distinct(hub: DataFrame, columns) -> DataFrame:
+    """Project each delivery to ``columns`` (computed from ``payload`` and
+    the envelope), then keep one row per position.
+
+    Repeats of a delivery are identical, so parsing before the shuffle gives
+    the same rows while the shuffle carries only the small projected columns
+    instead of whole bodies.
+    """
+    recs = R.message_records(hub, distinct=False)
+    return recs.select(*columns).dropDuplicates(R.POSITION)
+
+
 def decode_events(hub: DataFrame) -> DataFrame:
     """One row per distinct delivery with the canonical header fields."""
-    recs = R.message_records(hub)
     p = F.col("payload")
     parsed = p.isNotNull()
     sent_id = P.event_id_of(p)
     event_time = P.event_time_text(p)
-    return recs.select(
+    return parsed_then_distinct(hub, [
         "stream",
         "partition_id",
         "sequence_number",
@@ -64,33 +74,40 @@ def decode_events(hub: DataFrame) -> DataFrame:
         P.parse_event_time(event_time).alias("event_timestamp"),
         P.field(p, "store_id").alias("store_id"),
         P.field(p, "product_id").alias("product_id"),
-    )
+    ])
 
 
 def route_events(hub: DataFrame) -> DataFrame:
     """Target stream of each parseable delivery and whether it was misrouted."""
-    recs = R.message_records(hub).filter(F.col("payload").isNotNull())
     raw_type = P.field(F.col("payload"), "event_type")
     target = P.target_stream(raw_type)
-    return recs.select(
+    rows = parsed_then_distinct(hub, [
         "stream",
         "partition_id",
         "sequence_number",
+        F.col("payload").isNotNull().alias("_parsed"),
         raw_type.alias("event_type"),
         target.alias("target_stream"),
         F.coalesce(target.isNotNull() & (target != F.col("stream")), F.lit(False)).alias("misrouted"),
-    )
+    ])
+    return rows.filter(F.col("_parsed")).drop("_parsed")
 
 
 def ingest_audit(hub: DataFrame, started_at=DEFAULT_STARTED_AT) -> DataFrame:
-    """One audit row per distinct delivery: status, folder and copy count."""
+    """One audit row per distinct delivery: status, folder and copy count.
+
+    The landing day is computed per row from the two time fields, so the
+    aggregation that counts copies shuffles no bodies.
+    """
     start = ts_literal(started_at)
-    per_position = hub.groupBy(*R.POSITION).agg(
+    times = F.from_json(F.col("body"), "event_time string, event_timestamp string")
+    ts = P.parse_event_time(F.coalesce(times["event_time"], times["event_timestamp"]))
+    per_row = hub.select(*R.POSITION, "enqueued_time", F.to_date(F.coalesce(ts, F.col("enqueued_time"))).alias("_landing"))
+    per_position = per_row.groupBy(*R.POSITION).agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.any_value("enqueued_time").alias("enqueued_time"),
-        F.any_value("body").alias("body"),
+        F.any_value("_landing").alias("_landing"),
     )
-    landing = R.message_landing_date(P.parse_payload(F.col("body")), F.col("enqueued_time"))
     return per_position.select(
         "stream",
         "partition_id",
@@ -98,7 +115,7 @@ def ingest_audit(hub: DataFrame, started_at=DEFAULT_STARTED_AT) -> DataFrame:
         "enqueued_time",
         start.alias("started_at"),
         event_status(F.col("enqueued_time"), start).alias("event_status"),
-        landing_folder(F.col("stream"), landing).alias("landing_folder"),
+        landing_folder(F.col("stream"), F.col("_landing")).alias("landing_folder"),
         "deliveries",
     )
 
@@ -217,21 +234,32 @@ def duplicate_report(hub: DataFrame) -> DataFrame:
 
 
 def stream_throughput(hub: DataFrame, started_at=DEFAULT_STARTED_AT) -> DataFrame:
-    """Hourly arrivals per stream: rows, deliveries, bytes, replays, junk."""
+    """Hourly arrivals per stream: rows, deliveries, bytes, replays, junk.
+
+    Size and parse status are computed per row before copies are counted,
+    so the shuffle carries a few numbers per delivery, not its body.
+    """
     start = ts_literal(started_at)
-    per_position = hub.groupBy(*R.POSITION).agg(
+    per_row = hub.select(
+        *R.POSITION,
+        "enqueued_time",
+        F.octet_length("body").alias("_bytes"),
+        P.parse_payload(F.col("body")).isNull().alias("_junk"),
+    )
+    per_position = per_row.groupBy(*R.POSITION).agg(
         F.count(F.lit(1)).alias("_copies"),
         F.any_value("enqueued_time").alias("enqueued_time"),
-        F.any_value("body").alias("body"),
+        F.any_value("_bytes").alias("_bytes"),
+        F.any_value("_junk").alias("_junk"),
     )
     return (
         per_position.select(
             "stream",
             F.date_trunc("hour", "enqueued_time").alias("hour"),
             "_copies",
-            F.octet_length("body").alias("_bytes"),
+            "_bytes",
             (F.col("enqueued_time") < start).alias("_replay"),
-            P.parse_payload(F.col("body")).isNull().alias("_junk"),
+            "_junk",
         )
         .groupBy("stream", "hour")
         .agg(

@@ -48,7 +48,8 @@ def is_blank(text: Column) -> Column:
 
 def standardize_events(hub: DataFrame) -> DataFrame:
     """Both payload shapes mapped onto canonical fields, text trimmed."""
-    recs = R.message_records(hub).filter(F.col("payload").isNotNull())
+    from storepulse.operators.bronze import parsed_then_distinct
+
     p = F.col("payload")
     raw_type = trim_ws(P.field(p, "event_type"))
     documented = F.lower(raw_type).isin("sales_event", "inventory_event")
@@ -57,7 +58,7 @@ def standardize_events(hub: DataFrame) -> DataFrame:
         return trim_ws(P.first_field(p, *names))
 
     status = P.normalize_stock_status(text("stock_status"), text("inventory_status"))
-    return recs.select(
+    rows = parsed_then_distinct(hub, [
         "stream",
         "partition_id",
         "sequence_number",
@@ -72,7 +73,9 @@ def standardize_events(hub: DataFrame) -> DataFrame:
         text("customer_id").alias("customer_id"),
         text("stock_on_hand", "inventory_remaining").alias("stock_on_hand"),
         status.alias("stock_status"),
-    )
+        p.isNotNull().alias("_parsed"),
+    ])
+    return rows.filter(F.col("_parsed")).drop("_parsed")
 
 
 # --- validation -----------------------------------------------------------
