@@ -147,3 +147,40 @@ def test_silver_stream_restart_neither_repeats_nor_loses(spark, small_dir):
     again = silver_stream.read_output(spark, f"{root}/out").select(*silver_stream.STREAM_SILVER_COLUMNS)
     assert rows(again.toPandas(), silver_stream.STREAM_SILVER_COLUMNS) == first_rows
     assert first.count() == first.select("event_id").distinct().count() > 0
+
+
+def test_merge_is_idempotent_and_drops_emptied_dates(spark):
+    import datetime as dt
+    import json
+    import os
+    import tempfile
+
+    from storepulse.operators import records as R
+    from storepulse.operators import silver as S
+    from storepulse.plans.merge import merge_silver
+    from storepulse.sources.inputs import ENVELOPE_SCHEMA, LANDED_FILE_SCHEMA
+    from storepulse.sources.tables import read_table, write_table
+
+    def sale(eid, when, qty):
+        return json.dumps({"event_id": eid, "event_type": "SALE", "event_time": when, "store_id": "store_101",
+                           "product_id": "prod_0001", "quantity": qty, "unit_price": 1.0, "total_amount": float(qty)})
+
+    t0 = dt.datetime(2026, 4, 10, tzinfo=dt.timezone.utc)
+    # Made-up deliveries: the first day holds only s1, which a correction moves to the next day.
+    base = spark.createDataFrame(
+        [("sales", "0", 1, t0, None, sale("s1", "2026-04-09T23:30:00Z", 1)),
+         ("sales", "0", 2, t0, None, sale("s2", "2026-04-10T10:00:00Z", 2))], ENVELOPE_SCHEMA)
+    change = spark.createDataFrame(
+        [("sales", "1", 3, t0 + dt.timedelta(hours=2), None, sale("s1", "2026-04-10T00:30:00Z", 2))], ENVELOPE_SCHEMA)
+    no_files = spark.createDataFrame([], LANDED_FILE_SCHEMA)
+    root = tempfile.mkdtemp(prefix="merge-")
+    table = f"{root}/silver"
+    write_table(S.build_silver(R.bronze_records(base, no_files, distinct=False), S.SALES), table, "event_date")
+    typed = S.typed_events(R.bronze_records(change, no_files, distinct=False), S.SALES)
+    for attempt in range(2):
+        touched = merge_silver(spark, table, typed, S.SALES, f"{root}/staging-{attempt}")
+        # The first merge moves s1 off 2026-04-09; applying it again touches only its new day.
+        assert touched == ([dt.date(2026, 4, 9), dt.date(2026, 4, 10)] if attempt == 0 else [dt.date(2026, 4, 10)])
+        got = {r.event_id: (r.event_date, r.quantity) for r in read_table(spark, table, schema=S.stored_schema(S.SALES)).collect()}
+        assert got == {"s1": (dt.date(2026, 4, 10), 2), "s2": (dt.date(2026, 4, 10), 2)}
+    assert not os.path.exists(f"{table}/event_date=2026-04-09")
