@@ -183,13 +183,20 @@ def quality_report(records: DataFrame) -> DataFrame:
     """Checked and failed records per stream and rule."""
     checks = record_checks(records).filter(F.col("stream").isin(*STREAMS))
     all_rules = sorted({r for rules in STREAM_RULES.values() for r in rules if r != "duplicate_id"})
+    # Records per (stream, id) are combined map-side; every record beyond
+    # the first of an id is a duplicate.  This avoids a distinct count,
+    # which would expand every record once more.
+    per_id = (
+        checks.filter(F.col("silver_id").isNotNull())
+        .groupBy("stream", "silver_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("stream")
+        .agg(F.sum(F.col("_n") - 1).cast("bigint").alias("duplicate_id"))
+    )
     per_stream = checks.groupBy("stream").agg(
         F.count(F.lit(1)).alias("checked"),
         *[F.count_if(F.col(f"rule_{r}")).alias(r) for r in all_rules],
-        F.count("silver_id").alias("_identified"),
-        F.count_distinct("silver_id").alias("_ids"),
-    )
-    per_stream = per_stream.withColumn("duplicate_id", F.col("_identified") - F.col("_ids"))
+    ).join(per_id, "stream", "left").withColumn("duplicate_id", F.coalesce(F.col("duplicate_id"), F.lit(0)).cast("bigint"))
     applies = F.create_map(
         *[x for s, rules in STREAM_RULES.items() for x in (F.lit(s), F.array(*[F.lit(r) for r in rules]))]
     )
