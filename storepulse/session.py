@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -31,10 +31,9 @@ FALLBACK_CONF = "spark.storepulse.checkpoints"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    ``spark.checkpoint.dir`` cannot be changed on a running session, so when
-    it is absent (a local run or a test) a private folder is created once,
-    set as the context's checkpoint folder and remembered in
-    ``spark.storepulse.checkpoints``.
+    A cluster must name one that all its machines share.  Only a session that
+    runs on a single machine may leave it unset: then a private folder is
+    created once and remembered in ``spark.storepulse.checkpoints``.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -42,6 +41,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get(FALLBACK_CONF, None) or (current.get() if current.isDefined() else None)
     if not root:
+        if re.fullmatch(r"local(\[[^\]]*\])?", sc.master) is None:
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="storepulse-checkpoints-")
         spark.conf.set(FALLBACK_CONF, root)
     if not current.isDefined():
@@ -57,18 +58,9 @@ def lake_root(spark: SparkSession) -> str:
     storage.
     """
     root = spark.conf.get(LAKE_CONF, None)
-    if root:
-        return root
-    base = checkpoint_root(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return base.rstrip("/") + "/lake"
+    return root.rstrip("/") if root else f"{checkpoint_root(spark).rstrip('/')}/lake"
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the lake for one run of a job."""
-    base = lake_root(spark)
-    if "://" in base:
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    """A new path under the lake for one run of a job; Spark's writers create it."""
+    return f"{lake_root(spark)}/{name}-{uuid.uuid4().hex}"
