@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, lines, mixing
+from storepulse.llm import bpe, language, lines, mixing, near_duplicates
 from storepulse.llm.shared import read_table
 from storepulse.session import prepare
 
@@ -14,6 +14,20 @@ def documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(prepare(spark), data_dir, "documents").select("doc_id", *columns)
 
 
+def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of each document, learned without the held-out third of them."""
+    docs = documents(spark, data_dir, "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    prototypes = language.learn_prototypes(docs.filter(~held_out))
+    found = language.identify_language(docs.select("doc_id", "text"), prototypes)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their word pairs."""
+    return near_duplicates.near_duplicates(documents(spark, data_dir, "text"), words=2)
+
+
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document after lines that earlier documents hold are dropped."""
     cleaned = lines.drop_repeated_lines(documents(spark, data_dir, "text"))

@@ -15,9 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.shared import ascii_lower, settle
+from storepulse.llm.shared import BLANKS, ascii_lower, settle
 
-BLANKS = " \t\n\x0b\f\r"
 KEY = ["k1", "k2"]
 
 
