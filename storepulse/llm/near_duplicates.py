@@ -9,8 +9,9 @@ once in a million pairs.  Every candidate pair is confirmed on the full sets.
 
 Groups of near copies can hold much of a corpus, so their pairs are not
 written out.  First all members of a posting are compared with a few hubs of
-it.  Postings whose members are then connected are skipped; in the others,
-the members outside the largest component are compared with all.
+it.  Postings whose members are then connected are skipped.  In the others,
+the members outside the largest group are compared with more hubs of it, and
+those that are still outside with all members.
 """
 
 from __future__ import annotations
@@ -112,6 +113,26 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     return settle(both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"), "near-links")
 
 
+def unconnected(posted: DataFrame, groups: DataFrame, hubs_each: int | None) -> DataFrame:
+    """Pairs (a, b) that share a posting but no group, where ``a`` is outside the posting's largest group.
+
+    With ``hubs_each``, ``a`` is paired with so many members of the largest
+    group only.  That connects nearly all that can be connected, so that few
+    are left to be paired with every member.
+    """
+    member = posted.join(settle(groups, "near-groups").withColumnRenamed("node", "rep"), "rep", "left").select(
+        "pair", "rep", F.coalesce("component", "rep").alias("group")
+    )
+    parts = member.groupBy("pair", "group").count()
+    largest = parts.groupBy("pair").agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("parts"))
+    open_ = settle(member.join(largest.filter("parts > 1").drop("parts"), "pair"), "open-postings")
+    outside = open_.filter("group != largest").select("pair", F.col("rep").alias("a"), F.col("group").alias("of"))
+    if hubs_each:
+        place = F.row_number().over(Window.partitionBy("pair").orderBy(F.xxhash64("rep", "pair")))
+        open_ = open_.filter("group = largest").withColumn("place", place).filter(F.col("place") <= hubs_each)
+    return outside.join(open_, "pair").filter("group != of").select("a", F.col("rep").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar shingle sets.
 
@@ -146,16 +167,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     starred = posted.join(hubs, "pair").select(F.col("rep").alias("a"), F.explode(F.array_distinct(F.array("low", "high", "any"))).alias("b"))
     links = confirmed(likely(starred.filter("a != b"), sets, percent / 100), known, words, percent)
 
-    groups = settle(components(links), "near-groups")
-    member = posted.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "pair", "rep", F.coalesce("component", "rep").alias("group")
-    )
-    parts = member.groupBy("pair", "group").count()
-    largest = parts.groupBy("pair").agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("parts"))
-    open_ = settle(member.join(largest.filter("parts > 1").drop("parts"), "pair"), "open-postings")
-    outside = open_.filter("group != largest").select("pair", F.col("rep").alias("a"), F.col("group").alias("of"))
-    rest = outside.join(open_, "pair").filter("group != of").select("a", F.col("rep").alias("b"))
-    links = links.union(confirmed(likely(rest, sets, percent / 100), known, words, percent))
+    for hubs_each in (8, None):
+        rest = unconnected(posted, components(links), hubs_each)
+        links = links.union(confirmed(likely(rest, sets, percent / 100), known, words, percent))
 
     groups = settle(components(links), "near-groups").select(F.col("node").alias("rep"), "component")
     labels = classes.join(groups, "rep", "left").select(*(F.col(c).alias(f"__{c}") for c in identity), F.coalesce("component", "rep").alias("found"))
