@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, language, lines, mixing, near_duplicates
+from storepulse.llm import bpe, language, lines, mixing, near_duplicates, repeats
 from storepulse.llm.shared import read_table
 from storepulse.session import prepare
 
@@ -28,6 +28,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(documents(spark, data_dir, "text"), words=2)
 
 
+def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the strings of 100 bytes that occur earlier in the corpus."""
+    kept = repeats.remove_repeats(documents(spark, data_dir, "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document after lines that earlier documents hold are dropped."""
     cleaned = lines.drop_repeated_lines(documents(spark, data_dir, "text"))

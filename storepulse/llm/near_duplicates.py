@@ -58,15 +58,22 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
 
 
 def postings(sets: DataFrame) -> DataFrame:
-    """``rep``, ``n_shingles`` and ``pair`` for the rarest coordinate-value pairs of each set."""
+    """``rep``, ``central`` and ``pair`` for the rarest coordinate-value pairs of each set.
+
+    ``central`` tells how common the set's pairs are altogether: in a group
+    of near copies it is highest for the text they were all made from.
+    """
     value = F.posexplode("signature").alias("coordinate", "value")
-    pairs = sets.select("rep", "n_shingles", value).select(
-        "rep", "n_shingles", (F.shiftleft(F.col("coordinate").cast("long"), 32) + F.col("value")).alias("pair")
+    pairs = sets.select("rep", value).select(
+        "rep", (F.shiftleft(F.col("coordinate").cast("long"), 32) + F.col("value")).alias("pair")
     )
     frequent = settle(pairs.groupBy("pair").count().filter(F.col("count") > FREQUENT), "frequent-pairs")
     rarest = Window.partitionBy("rep").orderBy(F.coalesce("count", F.lit(0)), "pair")
-    placed = pairs.join(frequent, "pair", "left").withColumn("place", F.row_number().over(rarest))
-    return placed.filter(F.col("place") <= COORDINATES - MATCHES + 1).select("rep", "n_shingles", "pair")
+    placed = pairs.join(frequent, "pair", "left").withColumns({
+        "place": F.row_number().over(rarest),
+        "central": F.coalesce(F.sum("count").over(Window.partitionBy("rep")), F.lit(0)),
+    })
+    return placed.filter(F.col("place") <= COORDINATES - MATCHES + 1).select("rep", "central", "pair")
 
 
 def likely(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -121,14 +128,14 @@ def unconnected(posted: DataFrame, groups: DataFrame, hubs_each: int | None) ->
     are left to be paired with every member.
     """
     member = posted.join(settle(groups, "near-groups").withColumnRenamed("node", "rep"), "rep", "left").select(
-        "pair", "rep", F.coalesce("component", "rep").alias("group")
+        "pair", "rep", "central", F.coalesce("component", "rep").alias("group")
     )
     parts = member.groupBy("pair", "group").count()
     largest = parts.groupBy("pair").agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("parts"))
     open_ = settle(member.join(largest.filter("parts > 1").drop("parts"), "pair"), "open-postings")
     outside = open_.filter("group != largest").select("pair", F.col("rep").alias("a"), F.col("group").alias("of"))
     if hubs_each:
-        place = F.row_number().over(Window.partitionBy("pair").orderBy(F.xxhash64("rep", "pair")))
+        place = F.row_number().over(Window.partitionBy("pair").orderBy(F.desc("central"), "rep"))
         open_ = open_.filter("group = largest").withColumn("place", place).filter(F.col("place") <= hubs_each)
     return outside.join(open_, "pair").filter("group != of").select("a", F.col("rep").alias("b"))
 
@@ -162,9 +169,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     posted = settle(postings(sets), "postings")
 
     hubs = posted.groupBy("pair").agg(
-        F.min("rep").alias("low"), F.max("rep").alias("high"), F.min_by("rep", F.xxhash64("rep")).alias("any")
+        F.max_by("rep", F.struct("central", "rep")).alias("middle"), F.min("rep").alias("low"), F.max("rep").alias("high")
     ).filter("low < high")
-    starred = posted.join(hubs, "pair").select(F.col("rep").alias("a"), F.explode(F.array_distinct(F.array("low", "high", "any"))).alias("b"))
+    starred = posted.select("pair", F.col("rep").alias("a")).join(hubs, "pair").select("a", F.explode(F.array_distinct(F.array("middle", "low"))).alias("b"))
     links = confirmed(likely(starred.filter("a != b"), sets, percent / 100), known, words, percent)
 
     for hubs_each in (8, None):
