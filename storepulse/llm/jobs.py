@@ -5,15 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, language, lines, mixing, near_duplicates, repeats
+from storepulse.llm import bpe, language, lines, mixing, near_duplicates, repeats, search, warc
 from storepulse.llm.shared import read_table
-from storepulse.session import prepare
+from storepulse.session import prepare, run_folder
 
 
 def documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(prepare(spark), data_dir, "documents").select("doc_id", *columns)
 
 
+def page_archive_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and list the records read back from them."""
+    folder = run_folder(prepare(spark), "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    records = warc.read_archives(spark, folder, payloads=False)
+    page = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+    return records.select(
+        page("record_id").alias("page_id"), "payload_bytes", F.coalesce("payload_digest", "digest").alias("payload_digest"),
+        F.col("type").alias("record_type"), page("refers_to").alias("refers_to"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings with the highest inner product for every hundredth embedding."""
+    vectors = search.whole_vectors(read_table(prepare(spark), data_dir, "embeddings"))
+    return search.top_k(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
 def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of each document, learned without the held-out third of them."""
     docs = documents(spark, data_dir, "text", "lang")

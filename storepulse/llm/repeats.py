@@ -169,7 +169,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                     "id": ids[row + text], "start": (starts - offsets[text]).astype(np.int32), "size": (ends - starts).astype(np.int32), "inner": inner,
                 })
 
-    found = known.mapInArrow(cut, "anchor long, content long, id long, start int, size int, inner boolean")
+    found = known.mapInArrow(cut, "anchor long, content long, id long, start int, size int, inner boolean").repartition("anchor")
     copies = Window.partitionBy("anchor", "content", "size").orderBy("id", "start")
     group = Window.partitionBy("anchor")
     placed = found.withColumns({"first_id": F.first("id").over(copies), "first_start": F.first("start").over(copies)})
