@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, language, lines, mixing, near_duplicates, repeats, search, warc
+from storepulse.llm import bpe, language, lines, main_text, mixing, near_duplicates, repeats, search, warc
 from storepulse.llm.shared import read_table
 from storepulse.session import prepare, run_folder
 
@@ -58,6 +58,12 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = main_text.main_texts(read_table(prepare(spark), data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighted 1, 2, 3 in turn, takes from each document."""
     return mixing.mix_sources(documents(spark, data_dir, "source", "text").select("doc_id", "source", "text"))
