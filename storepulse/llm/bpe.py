@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storepulse.llm.shared import in_small_batches
+
 #: Split pattern that belongs to the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -58,7 +60,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None, chunk: int = 1 << 16,
     text is encoded as an empty one: no tokens.  Repeated rows are encoded
     each; an empty table gives an empty result.  Other columns are ignored.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = in_small_batches(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     size = F.char_length("text")
     whole, long = texts.filter(size <= chunk + overlap), texts.filter(size > chunk + overlap)
 
@@ -116,7 +118,7 @@ def decode(tokens: DataFrame, vocabulary: str | None = None) -> DataFrame:
             decoded = [b"".join(map(table, np.frombuffer(x or b"", "<u4").tolist())) for x in packed]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, "decoded"])
 
-    return tokens.select("doc_id", "n_tokens", "tokens").mapInArrow(
+    return in_small_batches(tokens).select("doc_id", "n_tokens", "tokens").mapInArrow(
         run, "doc_id long, n_tokens long, tokens binary, decoded binary"
     )
 

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.llm.shared import in_small_batches
+
 DIMENSIONS = 512
 #: The space between words, a-z, and places that all other letters share by code point.
 SYMBOLS = 48
@@ -102,7 +104,7 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Dat
         matrix = matrix - matrix.mean(axis=0)
         matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    carried = docs.select(*kept)
+    carried = in_small_batches(docs).select(*kept)
 
     def run(batches):
         for batch in batches:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from storepulse.llm.graph import components
 from storepulse.llm.hashing import mixed, shingle_sets
-from storepulse.llm.shared import settle
+from storepulse.llm.shared import in_small_batches, settle
 
 COORDINATES = 24
 MATCHES = 9
@@ -37,6 +37,8 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, a 128-bit digest ``set1``, ``set2`` of the shingle set, and its ``signature``."""
 
     def run(batches):
+        seeds = mixed(np.arange(2 * COORDINATES, dtype=np.uint64))
+        orders = list(zip(seeds[::2] | np.uint64(1), seeds[1::2]))
         for batch in batches:
             sizes, ones, twos, minima = [], [], [], []
             for found in shingle_sets(batch.column("text"), words):
@@ -44,7 +46,7 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
                 ones.append(mixed(found, 1).sum(dtype=np.uint64))
                 twos.append(mixed(found, 2).sum(dtype=np.uint64))
                 if len(found):
-                    minima.append([int((mixed(found, 10 + i) >> np.uint64(33)).min()) for i in range(COORDINATES)])
+                    minima.append([int(((found * a + b) >> np.uint64(33)).min()) for a, b in orders])
                 else:
                     minima.append([])
             digest = lambda x: pa.array(np.array(x, np.uint64).view(np.int64))
@@ -155,7 +157,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ``component_id``, and kept.  Repeated rows are returned each.  An empty
     table gives an empty result.  Other columns are ignored.
     """
-    docs = docs.select("doc_id", "text")
+    docs = in_small_batches(docs).select("doc_id", "text")
     known = docs.filter("doc_id IS NOT NULL")
     signed = settle(signatures(docs, words), "signatures")
     identity = ["set1", "set2", "n_shingles"]

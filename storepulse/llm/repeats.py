@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.llm.hashing import SpanHashes, blocks, mixed
-from storepulse.llm.shared import settle
+from storepulse.llm.shared import in_small_batches, settle
 
 ANCHOR = 32
 #: An anchor with more different segments is common text: its segments are cut again by nearly whole strings.
@@ -156,7 +156,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     whole.  Rows that share a ``doc_id`` are copies of one document.  An
     empty table gives an empty result.  Other columns are ignored.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    texts = in_small_batches(docs).select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     known = texts.filter("doc_id IS NOT NULL")
 
     def cut(batches):

@@ -30,6 +30,12 @@ def settle(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, whose session hands Python few rows at a time: whole texts can be long."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return df
+
+
 def ascii_lower(column):
     """Lower-case A-Z and leave every other letter as it is."""
     return F.translate(column, UPPER, UPPER.lower())
