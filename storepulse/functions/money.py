@@ -15,7 +15,8 @@ EXACT = "decimal(28,6)"
 
 
 def exact(amount: Column) -> Column:
-    return amount.cast(EXACT)
+    """The amount as a decimal; null if it is too large to be one."""
+    return amount.try_cast(EXACT)
 
 
 def exact_sum(amount: Column) -> Column:
@@ -39,4 +40,4 @@ def money_sum_or_zero(amount: Column) -> Column:
 
 def line_total(quantity: Column, unit_price: Column) -> Column:
     """quantity x unit price, computed exactly and rounded to cents."""
-    return cents(quantity.cast("decimal(12,0)") * exact(unit_price))
+    return cents(quantity.try_cast("decimal(12,0)") * exact(unit_price))

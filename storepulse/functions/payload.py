@@ -38,8 +38,15 @@ STATUS_ALIASES = {"LOW": "LOW_STOCK", "OK": "NORMAL"}
 
 
 def parse_payload(text: Column) -> Column:
-    """Parse JSON text to a field map; null unless the text is a JSON object."""
-    return F.from_json(text, PAYLOAD_TYPE)
+    """Parse JSON text to a field map; null unless the text is exactly one JSON object.
+
+    A parser that reads one object ignores what follows it.  As the items of
+    a list, the whole text has to be valid and further objects are seen.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(PAYLOAD_TYPE), strict)
+    # The list is a lambda's argument so that the text is parsed once for both uses.
+    return F.get(F.transform(F.array(items), lambda found: F.when(F.size(found) == 1, F.get(found, 0))), 0)
 
 
 def field(payload: Column, name: str) -> Column:

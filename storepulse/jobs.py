@@ -60,9 +60,10 @@ def silver_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish_gold(lake: Lake, name: str, df: DataFrame, columns: list[str]) -> DataFrame:
     path = lake.path("gold", name)
-    write_table(G.with_gold_stamp(df, lake.run_ts), path, "event_date", lake.fmt)
+    stamped = G.with_gold_stamp(df, lake.run_ts)
+    write_table(stamped, path, "event_date", lake.fmt)
     register_table(lake.spark, GOLD_DATABASE, name, path, lake.fmt)
-    return read_table(lake.spark, path, lake.fmt).select(*columns)
+    return read_table(lake.spark, path, lake.fmt, schema=stamped.schema).select(*columns)
 
 
 def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ def inventory_risk(inventory: DataFrame) -> DataFrame:
     return inventory.withColumns(
         {
             "inventory_status": risk_status(F.col("stock_on_hand"), F.col("reorder_level")),
-            "units_above_reorder_level": (F.col("stock_on_hand") - F.col("reorder_level")).cast("int"),
+            "units_above_reorder_level": (F.col("stock_on_hand").cast("long") - F.col("reorder_level")).try_cast("int"),
         }
     )
 

@@ -408,7 +408,7 @@ def price_deviation(sales: DataFrame, catalog: DataFrame, band: float = 0.15) ->
         "event_date",
         "unit_price",
         "base_price",
-        (F.col("unit_price") / F.col("base_price") - F.lit(1.0)).alias("deviation"),
+        (F.try_divide("unit_price", "base_price") - F.lit(1.0)).alias("deviation"),
         F.coalesce(outside, F.lit(False)).alias("outside_band"),
     )
 

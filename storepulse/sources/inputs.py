@@ -88,18 +88,3 @@ def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "store_directory")
-
-
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    A large input is split by row groups into many tasks and is returned as
-    is.  A small one (a single row group) would parse every payload in one
-    task, so it is hash-partitioned on ``keys``; for deliveries these are
-    the position columns, which is also the distribution the distinct-
-    delivery step needs, so that later shuffle is not repeated.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys)

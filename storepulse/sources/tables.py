@@ -19,23 +19,19 @@ def write_table(
     partition_by: str | list[str] | None = "event_date",
     fmt: str = "parquet",
     mode: str = "overwrite",
-    files_per_date: int = 4,
 ) -> int:
     """Write ``df`` to ``path`` and return the number of rows written (0 if unknown).
 
     The count is observed while writing, so it costs no second pass.
-    Rows are hash-partitioned on the partition column and a bucket of the
-    row's content hash, so a date is written by at most ``files_per_date``
-    tasks: few files per date, and a large date is split over several tasks
-    instead of one.  The bucket depends only on the row, so a retried task
-    writes the same rows.
+    Rows are gathered by the partition columns and the tasks rebalanced by
+    size: a small date gets one file, and a large one as many tasks as it
+    has advisory partition sizes.
     """
     obs = Observation("write")
     parts = [partition_by] if isinstance(partition_by, str) else (partition_by or [])
     out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if parts:
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_date))
-        out = out.repartition(*[F.col(c) for c in parts], bucket)
+        out = out.hint("rebalance", *parts)
     writer = out.write.format(fmt).mode(mode)
     if parts:
         writer = writer.partitionBy(*parts)

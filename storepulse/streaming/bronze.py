@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +36,6 @@ BRONZE_COLUMNS = [
 ]
 BRONZE_PARTITIONS = ["stream", "year", "month", "day"]
 
-# Delay after which a verbatim repeat of a delivery can no longer arrive;
-# repeats share the original's enqueue time, so this bounds dedup state.
-REPEAT_WINDOW = "1 hour"
-
 
 def with_bronze_columns(envelopes: DataFrame, started_at=DEFAULT_STARTED_AT) -> DataFrame:
     """Id, landing day parts and replay status for distinct deliveries."""
@@ -73,11 +70,12 @@ def envelope_stream(spark: SparkSession, data_dir: str, files_per_trigger: int =
     Files are taken in arrival order, at most ``files_per_trigger`` per
     micro-batch, so one batch stays a bounded amount of work.
     """
+    # As a pattern, the path can name one file as well as a folder of part files.
+    table = re.sub("t$", "[t]", table_path(data_dir, "hub_messages"))
     return (
         spark.readStream.schema(ENVELOPE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", os.path.basename(table_path(data_dir, "hub_messages")))
-        .parquet(data_dir)
+        .parquet(table)
     )
 
 
@@ -91,15 +89,10 @@ def stream_landing(
 ) -> None:
     """Land every delivery not landed before, then stop (available-now).
 
-    Repeats share stream, position and enqueue time, so deduplicating on
-    those keys with an enqueue-time watermark keeps state bounded.
+    Every row is appended as it comes, however late, so no state is kept.
+    Repeats of a delivery collapse when Bronze is read.
     """
-    deliveries = (
-        envelope_stream(spark, data_dir)
-        .withWatermark("enqueued_time", REPEAT_WINDOW)
-        .dropDuplicates(["stream", "partition_id", "sequence_number", "enqueued_time"])
-    )
-    rows = with_bronze_columns(deliveries, started_at)
+    rows = with_bronze_columns(envelope_stream(spark, data_dir), started_at)
     query = (
         rows.writeStream.format("parquet")
         .option("path", bronze_path)
@@ -136,11 +129,12 @@ def stream_landing(
 
 
 def read_bronze(spark: SparkSession, bronze_path: str, fmt: str = "parquet") -> DataFrame:
+    """Landed deliveries, each once."""
     schema = (
         "stream string, partition_id string, sequence_number bigint, enqueued_time timestamp, event_id string, "
         "event_status string, body string, year string, month string, day string"
     )
-    return read_table(spark, bronze_path, fmt, schema=schema)
+    return read_table(spark, bronze_path, fmt, schema=schema).dropDuplicates(["stream", "partition_id", "sequence_number"])
 
 
 def landing_date_of(year: Column, month: Column, day: Column) -> Column:

@@ -28,8 +28,6 @@ def stream_to_bronze(spark: SparkSession, data_dir: str, started_at=DEFAULT_STAR
         spark, data_dir, bronze_path, lake.path("checkpoints", "bronze"), started_at,
         audit_path=lake.path("bronze", "ingest_audit"),
     )
-    # A second start finds nothing new: the checkpoint remembers the input.
-    landing.stream_landing(spark, data_dir, bronze_path, lake.path("checkpoints", "bronze"), started_at)
     return landing.read_bronze(spark, bronze_path, lake.fmt).select(*landing.BRONZE_COLUMNS)
 
 

@@ -12,11 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from storepulse.functions import payload as P
+from storepulse.functions.money import money_sum
 from storepulse.operators import gold as G
 from storepulse.operators import quality as Q
 from storepulse.operators import records as R
 from storepulse.operators import silver as S
 from storepulse.sources.inputs import ENVELOPE_SCHEMA, LANDED_FILE_SCHEMA
+from storepulse.streaming.bronze import read_bronze, stream_landing
 
 T0 = dt.datetime(2026, 4, 10, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -173,3 +175,30 @@ def test_empty_input_keeps_schema(spark):
     summary = G.sales_summary(silver)
     assert summary.count() == 0
     assert summary.columns == G.SALES_SUMMARY_COLUMNS
+
+
+def test_only_one_whole_json_object_is_a_payload(spark):
+    # Made-up bodies: each but the first two holds more, or other, than one JSON object.
+    bodies = ['{"a":1}', ' {"a":{"b":[1]}}\n', '{"a":1}xyz', '{"a":1}{"b":2}', '{"a":1},{"b":2}', "{'a':1}", '{"a":NaN}', "[1]", "", "x", '{"a":', None]
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    got = {r.i: r.p for r in rows.select("i", P.parse_payload(F.col("body")).alias("p")).collect()}
+    assert got[0] == {"a": "1"} and got[1] == {"a": '{"b":[1]}'}
+    assert [got[i] for i in range(2, len(bodies))] == [None] * (len(bodies) - 2)
+
+
+def test_amounts_too_large_for_money_are_left_out_of_sums(spark):
+    rows = spark.createDataFrame([(1.005,), (2.0,), (1e25,)], "x double")
+    assert rows.agg(money_sum(F.col("x"))).first()[0] == 3.01
+
+
+def test_late_and_added_files_are_landed(spark, tmp_path):
+    columns = "stream string, partition_id string, sequence_number long, enqueued_time timestamp, partition_key string, body string"
+    table, bronze, progress = str(tmp_path / "hub_messages.parquet"), str(tmp_path / "bronze"), str(tmp_path / "progress")
+    at = lambda day: dt.datetime(2026, 4, day)
+    for day in (20, 2, 11):
+        spark.createDataFrame([("sales", "0", day, at(day), None, "{}")] * 2, columns).coalesce(1).write.mode("append").parquet(table)
+    stream_landing(spark, str(tmp_path), bronze, progress)
+    assert sorted(r.sequence_number for r in read_bronze(spark, bronze).collect()) == [2, 11, 20]
+    spark.createDataFrame([("sales", "0", 1, at(1), None, "{}")], columns).write.mode("append").parquet(table)
+    stream_landing(spark, str(tmp_path), bronze, progress)
+    assert sorted(r.sequence_number for r in read_bronze(spark, bronze).collect()) == [1, 2, 11, 20]
