@@ -8,10 +8,12 @@ Sets at the wanted similarity of 0.8 miss that many equal coordinates about
 once in a million pairs.  Every candidate pair is confirmed on the full sets.
 
 Groups of near copies can hold much of a corpus, so their pairs are not
-written out.  First all members of a posting are compared with a few hubs of
-it.  Postings whose members are then connected are skipped.  In the others,
-the members outside the largest group are compared with more hubs of it, and
-those that are still outside with all members.
+written out.  First all members of a posting are compared with two hubs of it.
+Sets that share enough postings with other groups after that are often alike
+but for a frequent passage, and not similar enough.  They are posted again,
+under their rarest shingles, where only sets meet that can have enough in
+common.  There, members outside the largest group are compared with more hubs
+of it, and those that are still outside with all members.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ COORDINATES = 24
 MATCHES = 9
 #: Coordinate-value pairs in more sets than this count as frequent and are posted last.
 FREQUENT = 16
+#: Shingles that a task gathers before it hands them on.
+SHINGLES_AT_ONCE = 1 << 18
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
@@ -59,16 +63,21 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, n_shingles long, set1 long, set2 long, signature array<int>")
 
 
+def coordinate_pairs(sets: DataFrame) -> DataFrame:
+    """``rep`` and ``pair``, a number for coordinate and value, for each coordinate of each signature."""
+    value = F.posexplode("signature").alias("coordinate", "value")
+    return sets.select("rep", value).select(
+        "rep", (F.shiftleft(F.col("coordinate").cast("long"), 32) + F.col("value")).alias("pair")
+    )
+
+
 def postings(sets: DataFrame) -> DataFrame:
     """``rep``, ``central`` and ``pair`` for the rarest coordinate-value pairs of each set.
 
     ``central`` tells how common the set's pairs are altogether: in a group
     of near copies it is highest for the text they were all made from.
     """
-    value = F.posexplode("signature").alias("coordinate", "value")
-    pairs = sets.select("rep", value).select(
-        "rep", (F.shiftleft(F.col("coordinate").cast("long"), 32) + F.col("value")).alias("pair")
-    )
+    pairs = coordinate_pairs(sets)
     frequent = settle(pairs.groupBy("pair").count().filter(F.col("count") > FREQUENT), "frequent-pairs")
     rarest = Window.partitionBy("rep").orderBy(F.coalesce("count", F.lit(0)), "pair")
     placed = pairs.join(frequent, "pair", "left").withColumns({
@@ -122,24 +131,75 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     return settle(both.select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"), "near-links")
 
 
-def unconnected(posted: DataFrame, groups: DataFrame, hubs_each: int | None) -> DataFrame:
-    """Pairs (a, b) that share a posting but no group, where ``a`` is outside the posting's largest group.
+def grouped(links: DataFrame) -> DataFrame:
+    """``rep`` and ``component`` of all linked sets."""
+    return settle(components(links), "near-groups").select(F.col("node").alias("rep"), "component")
+
+
+def open_sets(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """``rep``, ``n_shingles`` of the sets that could still be linked to another group.
 
-    With ``hubs_each``, ``a`` is paired with so many members of the largest
-    group only.  That connects nearly all that can be connected, so that few
-    are left to be paired with every member.
+    A link needs ``MATCHES`` equal coordinates, so at least as many of the
+    set's coordinate-value pairs must also occur in other groups, in sets of
+    the same or the next band of sizes.
     """
-    member = posted.join(settle(groups, "near-groups").withColumnRenamed("node", "rep"), "rep", "left").select(
-        "pair", "rep", "central", F.coalesce("component", "rep").alias("group")
-    )
+    band = F.floor(F.log("n_shingles") / math.log(101 / percent))
+    placed = sets.select("rep", F.explode(F.array(band, band + 1)).alias("band")).join(groups, "rep", "left")
+    pairs = coordinate_pairs(sets).join(placed, "rep").select("rep", "pair", "band", F.coalesce("component", "rep").alias("group"))
+    spread = pairs.groupBy("pair", "band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+    reached = pairs.join(spread, ["pair", "band"]).groupBy("rep").agg(F.countDistinct("pair").alias("open")).filter(F.col("open") >= MATCHES)
+    return settle(sets.select("rep", "n_shingles").join(reached, "rep", "left_semi"), "open-sets")
+
+
+def rare_shingles(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """Posts the ``sets`` under their rarest shingles: ``rep``, ``n_shingles``, ``pair`` (the shingle) and ``rest``.
+
+    All sets are ordered from rare to frequent shingles.  ``rest`` counts the
+    shingles from this one on that any other set has too.  Two similar sets
+    have their first common shingle early, while ``rest`` is still as large
+    as what they must have in common.
+    """
+
+    def run(batches):
+        for batch in batches:
+            ids, found, held = [], [], 0
+            for doc_id, one in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text"), words)):
+                ids.append(np.full(len(one), doc_id, np.int64))
+                found.append(one.view(np.int64))
+                held += len(one)
+                if held > SHINGLES_AT_ONCE:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(found))], ["rep", "pair"])
+                    ids, found, held = [], [], 0
+            if held:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(found))], ["rep", "pair"])
+
+    texts = docs.join(sets, F.col("doc_id") == F.col("rep"), "left_semi").dropDuplicates(["doc_id"])
+    flat = settle(texts.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(run, "rep long, pair long"), "open-shingles")
+    shared = flat.join(flat.groupBy("pair").count().filter("count > 1"), "pair")
+    whole = Window.partitionBy("rep")
+    rest = F.count("*").over(whole) - F.row_number().over(whole.orderBy("count", "pair")) + 1
+    placed = shared.select("rep", "pair", rest.alias("rest")).join(sets, "rep")
+    return settle(placed.filter(F.col("rest") * 100 >= F.col("n_shingles") * percent), "rare-shingles")
+
+
+def unconnected(posted: DataFrame, groups: DataFrame, percent: int, hubs_each: int | None) -> DataFrame:
+    """Pairs (a, b) that share a posting but no group, and can have enough shingles in common.
+
+    ``a`` is outside the posting's largest group.  With ``hubs_each``, it is
+    paired with so many members of the largest group only.  That connects
+    nearly all that can be connected, so that few are left to be paired with
+    every member.
+    """
+    member = posted.join(groups, "rep", "left").withColumn("group", F.coalesce("component", "rep")).drop("component")
     parts = member.groupBy("pair", "group").count()
     largest = parts.groupBy("pair").agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("parts"))
     open_ = settle(member.join(largest.filter("parts > 1").drop("parts"), "pair"), "open-postings")
-    outside = open_.filter("group != largest").select("pair", F.col("rep").alias("a"), F.col("group").alias("of"))
+    outside = open_.filter("group != largest").select("pair", F.col("rep").alias("a"), F.col("group").alias("of"), F.col("rest").alias("rest_a"), F.col("n_shingles").alias("n_a"))
     if hubs_each:
-        place = F.row_number().over(Window.partitionBy("pair").orderBy(F.desc("central"), "rep"))
+        place = F.row_number().over(Window.partitionBy("pair").orderBy(F.desc(F.col("rest") / F.col("n_shingles")), "rep"))
         open_ = open_.filter("group = largest").withColumn("place", place).filter(F.col("place") <= hubs_each)
-    return outside.join(open_, "pair").filter("group != of").select("a", F.col("rep").alias("b"))
+    enough = F.least("rest_a", "rest") * (100 + percent) >= (F.col("n_a") + F.col("n_shingles")) * percent
+    return outside.join(open_, "pair").filter("group != of").filter(enough).select("a", F.col("rep").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -176,11 +236,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     starred = posted.select("pair", F.col("rep").alias("a")).join(hubs, "pair").select("a", F.explode(F.array_distinct(F.array("middle", "low"))).alias("b"))
     links = confirmed(likely(starred.filter("a != b"), sets, percent / 100), known, words, percent)
 
+    groups = grouped(links)
+    rare = rare_shingles(known, open_sets(sets, groups, percent), words, percent)
     for hubs_each in (8, None):
-        rest = unconnected(posted, components(links), hubs_each)
+        rest = unconnected(rare, groups, percent, hubs_each)
         links = links.union(confirmed(likely(rest, sets, percent / 100), known, words, percent))
-
-    groups = settle(components(links), "near-groups").select(F.col("node").alias("rep"), "component")
+        groups = grouped(links)
     labels = classes.join(groups, "rep", "left").select(*(F.col(c).alias(f"__{c}") for c in identity), F.coalesce("component", "rep").alias("found"))
     same = [F.col(c) == F.col(f"__{c}") for c in identity]
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("found", "doc_id"))
