@@ -686,8 +686,7 @@ _CHECKS = f"""
                             OR stream NOT IN ('sales', 'inventory', 'returns') OR stream IS NULL, true) AS wrong_type,
         ({' OR '.join([f"({_present(f)} AND ({_int_of(f)}) IS NULL)" for f in _INTS] + [f"({_present(f)} AND ({_dbl_of(f)}) IS NULL)" for f in _DBLS])}) AS bad_number,
         stream IN ('sales', 'returns') AND coalesce(({_int_of('quantity')}) <= 0, false) AS bad_quantity,
-        stream IN ('sales', 'returns') AND coalesce(({_dbl_of('unit_price')}) < 0 OR ({_dbl_of('total_amount')}) < 0
-                                                                OR ({_dbl_of('refund_amount')}) < 0, false) AS bad_money,
+        coalesce(({_dbl_of('unit_price')}) < 0 OR ({_dbl_of('total_amount')}) < 0 OR ({_dbl_of('refund_amount')}) < 0, false) AS bad_money,
         stream = 'sales' AND coalesce(abs(CAST(({_dbl_of('total_amount')}) AS DECIMAL(28,6)) -
               round(CAST(({_int_of('quantity')}) AS DECIMAL(12,0)) * CAST(({_dbl_of('unit_price')}) AS DECIMAL(28,6)), 2)) > 0.005, false)
               AS total_mismatch,

@@ -229,7 +229,8 @@ def revenue_summary(sales: DataFrame, returns: DataFrame) -> DataFrame:
     """Gross, refunds and net by day and category, with day and grand totals.
 
     One ``rollup`` over sales and returns together, so every level sums the
-    same rows exactly.
+    same rows exactly.  The grand total is there even without any rows: an
+    empty row takes part, and only its own day is left out.
     """
     rows = (
         sales.select("event_date", "category", exact(F.col("total_amount")).alias("g"), F.lit(None).cast("decimal(28,6)").alias("r"))
@@ -238,9 +239,10 @@ def revenue_summary(sales: DataFrame, returns: DataFrame) -> DataFrame:
         )
         .filter(F.col("event_date").isNotNull())
     )
-    agg = rows.rollup("event_date", "category").agg(
+    empty = sales.sparkSession.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema))
+    agg = rows.unionByName(empty).rollup("event_date", "category").agg(
         F.sum("g").alias("_g"), F.sum("r").alias("_r"), F.grouping_id().alias("_level")
-    )
+    ).filter((F.col("_level") == 3) | F.col("event_date").isNotNull())
     zero = F.lit(0).cast("decimal(38,6)")
     g = F.round(F.coalesce(F.col("_g"), zero), 2)
     r = F.round(F.coalesce(F.col("_r"), zero), 2)

@@ -132,7 +132,7 @@ def record_checks(records: DataFrame) -> DataFrame:
         when_parsed(expected_type.isNull() | etype.isNull() | (etype != expected_type)).alias("rule_wrong_type"),
         when_parsed(bad_number).alias("rule_bad_number"),
         when_parsed(sale_or_return & (qty <= 0)).alias("rule_bad_quantity"),
-        when_parsed(sale_or_return & money_negative).alias("rule_bad_money"),
+        when_parsed(money_negative).alias("rule_bad_money"),
         when_parsed(
             (stream == "sales")
             & qty.isNotNull()

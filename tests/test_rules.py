@@ -17,6 +17,7 @@ from storepulse.operators import gold as G
 from storepulse.operators import quality as Q
 from storepulse.operators import records as R
 from storepulse.operators import silver as S
+from storepulse.operators.insights import revenue_summary
 from storepulse.sources.inputs import ENVELOPE_SCHEMA, LANDED_FILE_SCHEMA
 from storepulse.streaming.bronze import read_bronze, stream_landing
 
@@ -202,3 +203,9 @@ def test_late_and_added_files_are_landed(spark, tmp_path):
     spark.createDataFrame([("sales", "0", 1, at(1), None, "{}")], columns).write.mode("append").parquet(table)
     stream_landing(spark, str(tmp_path), bronze, progress)
     assert sorted(r.sequence_number for r in read_bronze(spark, bronze).collect()) == [1, 2, 11, 20]
+
+
+def test_revenue_summary_of_nothing_has_a_total(spark):
+    sales = spark.createDataFrame([], "event_date date, category string, total_amount double")
+    returns = spark.createDataFrame([], "event_date date, category string, refund_amount double")
+    assert [tuple(r) for r in revenue_summary(sales, returns).collect()] == [("total", None, None, 0.0, 0.0, 0.0)]
