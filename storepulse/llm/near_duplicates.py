@@ -9,11 +9,12 @@ once in a million pairs.  Every candidate pair is confirmed on the full sets.
 
 Groups of near copies can hold much of a corpus, so their pairs are not
 written out.  First all members of a posting are compared with two hubs of it.
-Sets that share enough postings with other groups after that are often alike
-but for a frequent passage, and not similar enough.  They are posted again,
-under their rarest shingles, where only sets meet that can have enough in
-common.  There, members outside the largest group are compared with more hubs
-of it, and those that are still outside with all members.
+Sets that share enough postings with other groups after that are compared with
+each other where they meet in a small posting.  Those that meet in a large one
+often have but a frequent passage in common, and are not similar enough.  They
+are posted again, under their rarest shingles, where only sets meet that can
+have enough in common.  There, members outside the largest group are compared
+with more hubs of it, and those that are still outside with all members.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from storepulse.llm.shared import in_small_batches, settle
 COORDINATES = 24
 MATCHES = 9
 #: Coordinate-value pairs in more sets than this count as frequent and are posted last.
+#: Of larger postings, the members are not compared with each other.
 FREQUENT = 16
 #: Shingles that a task gathers before it hands them on.
 SHINGLES_AT_ONCE = 1 << 18
@@ -136,6 +138,12 @@ def grouped(links: DataFrame) -> DataFrame:
     return settle(components(links), "near-groups").select(F.col("node").alias("rep"), "component")
 
 
+def size_bands(percent: int):
+    """Two neighbouring bands of sizes for each set; sets of similar size have one in common."""
+    band = F.floor(F.log("n_shingles") / math.log(101 / percent))
+    return F.explode(F.array(band, band + 1)).alias("band")
+
+
 def open_sets(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """``rep``, ``n_shingles`` of the sets that could still be linked to another group.
 
@@ -143,14 +151,35 @@ def open_sets(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     set's coordinate-value pairs must also occur in other groups, in sets of
     the same or the next band of sizes.
     """
-    band = F.floor(F.log("n_shingles") / math.log(101 / percent))
-    placed = sets.select("rep", F.explode(F.array(band, band + 1)).alias("band")).join(groups, "rep", "left")
+    placed = sets.select("rep", size_bands(percent)).join(groups, "rep", "left")
     pairs = coordinate_pairs(sets).join(placed, "rep").select("rep", "pair", "band", F.coalesce("component", "rep").alias("group"))
     spread = pairs.groupBy("pair", "band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
     reached = pairs.join(spread, ["pair", "band"]).groupBy("rep").agg(F.countDistinct("pair").alias("open")).filter(F.col("open") >= MATCHES)
     return settle(sets.select("rep", "n_shingles").join(reached, "rep", "left_semi"), "open-sets")
 
 
+def open_postings(posted: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The postings where the open ``sets`` of several groups meet, one for each band of sizes.
+
+    Returns ``pair``, ``band``, ``rep``, ``n_shingles``, ``group``, and the
+    number of ``members`` of the posting.
+    """
+    member = posted.join(sets, "rep").join(groups, "rep", "left").select(
+        "pair", size_bands(percent), "rep", "n_shingles", F.coalesce("component", "rep").alias("group")
+    )
+    crossed = member.groupBy("pair", "band").agg(
+        F.count("*").alias("members"), F.min("group").alias("low"), F.max("group").alias("high")
+    ).filter("low < high").drop("low", "high")
+    return settle(member.join(crossed, ["pair", "band"]), "open-postings")
+
+
+def met_in_small(postings: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different groups in the small ones of the open ``postings``."""
+    small = postings.filter(F.col("members") <= FREQUENT)
+    left = small.select("pair", "band", F.col("rep").alias("a"), F.col("group").alias("of"))
+    return left.join(small.select("pair", "band", F.col("rep").alias("b"), "group"), ["pair", "band"]).filter("a < b AND group != of").select("a", "b")
+
+
 def rare_shingles(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Posts the ``sets`` under their rarest shingles: ``rep``, ``n_shingles``, ``pair`` (the shingle) and ``rest``.
 
@@ -193,7 +222,7 @@ def unconnected(posted: DataFrame, groups: DataFrame, percent: int, hubs_each: i
     member = posted.join(groups, "rep", "left").withColumn("group", F.coalesce("component", "rep")).drop("component")
     parts = member.groupBy("pair", "group").count()
     largest = parts.groupBy("pair").agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("parts"))
-    open_ = settle(member.join(largest.filter("parts > 1").drop("parts"), "pair"), "open-postings")
+    open_ = settle(member.join(largest.filter("parts > 1").drop("parts"), "pair"), "rare-postings")
     outside = open_.filter("group != largest").select("pair", F.col("rep").alias("a"), F.col("group").alias("of"), F.col("rest").alias("rest_a"), F.col("n_shingles").alias("n_a"))
     if hubs_each:
         place = F.row_number().over(Window.partitionBy("pair").orderBy(F.desc(F.col("rest") / F.col("n_shingles")), "rep"))
@@ -237,11 +266,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = confirmed(likely(starred.filter("a != b"), sets, percent / 100), known, words, percent)
 
     groups = grouped(links)
-    rare = rare_shingles(known, open_sets(sets, groups, percent), words, percent)
-    for hubs_each in (8, None):
-        rest = unconnected(rare, groups, percent, hubs_each)
-        links = links.union(confirmed(likely(rest, sets, percent / 100), known, words, percent))
-        groups = grouped(links)
+    meeting = open_postings(posted, open_sets(sets, groups, percent), groups, percent)
+    crowded = settle(meeting.filter(F.col("members") > FREQUENT).select("rep", "n_shingles").distinct(), "crowded-sets")
+    rare = rare_shingles(known, crowded, words, percent)
+    pairs = met_in_small(meeting).union(unconnected(rare, groups, percent, hubs_each=8))
+    links = links.union(confirmed(likely(pairs, sets, percent / 100), known, words, percent))
+    groups = grouped(links)
+    pairs = unconnected(rare, groups, percent, hubs_each=None)
+    links = links.union(confirmed(likely(pairs, sets, percent / 100), known, words, percent))
+    groups = grouped(links)
     labels = classes.join(groups, "rep", "left").select(*(F.col(c).alias(f"__{c}") for c in identity), F.coalesce("component", "rep").alias("found"))
     same = [F.col(c) == F.col(f"__{c}") for c in identity]
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("found", "doc_id"))
