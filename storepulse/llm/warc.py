@@ -20,8 +20,9 @@ from storepulse.llm.shared import settle
 
 LINE, GAP = "\r\n", "\r\n\r\n"
 MAGIC = "WARC/1."
-#: Between records: the gap that ends one and the magic that starts the next.
-BETWEEN = GAP + MAGIC
+#: What archives are cut at.  Its first character occurs in it only once: after a partial match at
+#: the end of its buffer, Spark's reader would miss a separator that begins inside that match.  No header holds it.
+BETWEEN = "\n" + MAGIC
 BASE32, RADIX32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
 
@@ -110,8 +111,8 @@ def _candidate(whole: bytes, payloads: bool) -> dict | None:
 def candidates(spark: SparkSession, folder: str, payloads: bool) -> DataFrame:
     """Every place in the archives that looks like a record, with the offset of its successor.
 
-    Spark splits the archives at the text between records.  Places are
-    counted within a split (``block``) first.  A record whose payload holds
+    Spark cuts the archives at each line that starts with the magic.  Places
+    are counted within a split (``block``) first.  A record whose payload holds
     that text is put together from the pieces behind it.
     """
 
@@ -126,17 +127,18 @@ def candidates(spark: SparkSession, folder: str, payloads: bool) -> DataFrame:
                 first = block == 0 and at == 0
                 whole = value if first else MAGIC.encode() + value
                 for x in open_:  # records that reach into this piece
-                    x[0] += b"\r\n\r\n" + whole
-                    x[1] |= _candidate(bytes(x[0]), payloads)
+                    x[0] += b"\n" + whole
+                    if len(x[0]) >= x[1]["next"] - len(GAP):
+                        x[1] |= _candidate(bytes(x[0]), payloads)
                 out += [x[1] for x in open_ if not x[1]["missing"]]
                 open_ = [x for x in open_ if x[1]["missing"]]
-                place = {"file": file, "block": block, "at": at, "size": len(whole) + 4}
+                place = {"file": file, "block": block, "at": at, "size": len(whole) + 1}
                 found = _candidate(whole, payloads)
                 if found and found["missing"]:
                     open_.append([bytearray(whole), place | found])
                 else:
                     out.append(place | (found or {"next": None}))
-                at += len(whole) + 4
+                at += len(whole) + 1
             yield pa.RecordBatch.from_pylist([{k: x.get(k) for k in schema.names} for x in out], schema)
         if open_:
             yield pa.RecordBatch.from_pylist([{k: x[1].get(k) for k in schema.names} for x in open_], schema)
@@ -164,12 +166,12 @@ def torn_records(spark: SparkSession, folder: str, places: DataFrame, torn: Data
                     split, at = (file, block), 0
                 whole = value if block == 0 and at == 0 else MAGIC.encode() + value
                 rows.append({"file": file, "block": block, "at": at, "whole": whole})
-                at += len(whole) + 4
+                at += len(whole) + 1
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("file", pa.string()), ("block", pa.int64()), ("at", pa.int64()), ("whole", pa.binary())]))
 
     def join(batches):
         for batch in batches:
-            rows = [_candidate(b"\r\n\r\n".join(x["whole"] for x in parts), payloads) for parts in batch.column("parts").to_pylist()]
+            rows = [_candidate(b"\n".join(x["whole"] for x in parts), payloads) for parts in batch.column("parts").to_pylist()]
             yield pa.RecordBatch.from_pylist([{k: x.get(k) for k in schema.names} for x in rows], schema)
 
     schema = SCHEMA

@@ -35,6 +35,22 @@ def test_round_trip(spark):
                 assert (r.type, r.refers_to) == ("revisit", f"<urn:page:{first[x or '']}>")
 
 
+def test_blank_lines_where_the_read_buffer_ends(spark):
+    folder = tempfile.mkdtemp(prefix="warc-")
+
+    def record(i, payload):
+        return f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:{i}>\r\nContent-Length: {len(payload)}\r\n\r\n{payload}\r\n\r\n".encode()
+
+    for shift in range(-2, 18):  # the next record starts so many bytes after the buffer's end
+        first = "x" * (65536 + shift - len(record(1, "x" * 60000)) + 60000 - 4) + "\r\n\r\n"
+        data = record(1, first)
+        assert len(data) == 65536 + shift
+        with open(f"{folder}/{shift + 2:02}", "wb") as file:
+            file.write(data + record(2, "") + record(3, "end"))
+    got = read_archives(spark, folder).groupBy("record_id").count().collect()
+    assert {r.record_id: r["count"] for r in got} == {f"<urn:page:{i}>": 20 for i in (1, 2, 3)}
+
+
 def test_empty_table(spark):
     folder = tempfile.mkdtemp(prefix="warc-") + "/archives"
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)
