@@ -64,14 +64,15 @@ def learn_prototypes(labelled: DataFrame, texts_per_language: int = 4000) -> dic
     """Prototype of each non-null ``lang`` from rows with ``text`` and ``lang``.
 
     At most about ``texts_per_language`` texts of a language are used, chosen
-    by a hash of the text; each counts the same however long it is.
+    by a hash of the text; each counts the same however long it is and however
+    many rows hold it.
     """
-    known = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    share = {r["lang"]: texts_per_language / r["count"] for r in known.groupBy("lang").count().collect()}
+    known = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("key"))
+    share = {r["lang"]: texts_per_language / r["count"] for r in known.select("lang", "key").distinct().groupBy("lang").count().collect()}
     if not share:
         return {}
     part = F.create_map(*(F.lit(x) for pair in share.items() for x in pair))[F.col("lang")]
-    chosen = known.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < part * (1 << 20))
+    chosen = known.filter(F.pmod("key", F.lit(1 << 20)) < part * (1 << 20)).dropDuplicates(["lang", "key"])
 
     def bundle(batches):
         sums: dict[str, np.ndarray] = {}

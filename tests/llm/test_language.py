@@ -1,5 +1,6 @@
 """Language identification: held-out accuracy on the corpus, and odd texts."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from storepulse.llm.language import identify_language, learn_prototypes
@@ -26,3 +27,12 @@ def test_odd_texts(spark):
     assert identify_language(docs.limit(0), prototypes).collect() == []
     nothing = learn_prototypes(spark.createDataFrame([], "text string, lang string"))
     assert {r.lang_pred for r in identify_language(docs, nothing).collect()} == {"und"}
+
+
+def test_copies_count_once(spark):
+    texts = [f"der Hund {i} und die Katze" + " nicht hier" * i for i in range(8)]
+    once = learn_prototypes(spark.createDataFrame([(t, "de") for t in texts], "text string, lang string"), texts_per_language=8)
+    for often in texts:
+        rows = [(t, "de") for t in texts + [often] * 300]
+        copies = learn_prototypes(spark.createDataFrame(rows, "text string, lang string"), texts_per_language=8)
+        assert np.allclose(copies["de"], once["de"])
