@@ -20,8 +20,14 @@ from storepulse.session import prepare
 
 
 def language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are in no language, and label those that had no label."""
-    found = identify_language(docs, learn_prototypes(docs)).filter(F.col("lang_pred") != UNKNOWN)
+    """Drop documents that are in no language, and label those that had no label.
+
+    Where no label teaches a language, every document with a letter stays, unlabelled.
+    """
+    prototypes = learn_prototypes(docs)
+    if not prototypes:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, prototypes).filter(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

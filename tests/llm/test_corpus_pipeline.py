@@ -2,7 +2,7 @@
 
 import hashlib
 
-from corpus_pipeline import STAGES
+from corpus_pipeline import STAGES, language
 
 
 def test_stages(spark):
@@ -23,3 +23,9 @@ def test_stages(spark):
     texts = {r.doc_id: r.text for r in seen["source_mix"]}
     assert all(r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest() for r in seen["tokens"])
     assert len(seen["tokens"]) == len(seen["source_mix"]) > 0
+
+
+def test_documents_without_any_label_stay(spark):
+    rows = [(1, "some words", None), (2, "12 !?", None), (3, None, None), (4, "\n東", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(language(spark, docs, "unused").collect()) == [rows[0], rows[3]]
