@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +25,10 @@ from storepulse.llm.hashing import SpanHashes, blocks, mixed
 from storepulse.llm.shared import in_small_batches, settle
 
 ANCHOR = 32
-#: An anchor with more different segments is common text: its segments are cut again by nearly whole strings.
+#: An anchor with more different segments is common text: its segments are cut into single strings, compared by hash.
 CROWDED = 2000
 INDEX_BYTES = 1 << 19
+STRINGS = pa.schema([("anchor", pa.int64()), ("half", pa.int64()), ("id", pa.int64()), ("start", pa.int32()), ("piece", pa.binary())])
 
 
 def segments(offsets: np.ndarray, data: np.ndarray, length: int, anchor: int):
@@ -143,6 +145,33 @@ def later_strings(parts: list[tuple[int, int, bytes]], length: int) -> tuple[np.
     return docs[starts], places[starts], places[ends] + length
 
 
+def single_strings(parts: list[tuple[int, int, bytes]], length: int) -> pa.RecordBatch:
+    """All strings of segments: the hashes of each and of its first half, its document and its place."""
+    sizes = np.array([len(x[2]) for x in parts])
+    counts = sizes - length + 1
+    inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = inside + np.repeat(np.cumsum(sizes) - sizes, counts)
+    spans = SpanHashes(np.frombuffer(b"".join(x[2] for x in parts), np.uint8))
+    ids, starts = (np.repeat(np.array([x[i] for x in parts], np.int64), counts) for i in (0, 1))
+    hashes = (mixed(spans(at, at + size)).view(np.int64) for size in (length, length // 2))
+    return pa.RecordBatch.from_arrays([*map(pa.array, hashes), pa.array(ids), pa.array((starts + inside).astype(np.int32)), pa.nulls(len(at), pa.binary())], schema=STRINGS)
+
+
+def later_single(rows: pa.RecordBatch, first: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Documents and places of the sorted single strings in ``rows`` that are not the first of their kind.
+
+    ``first`` is the first string of the last kind in the rows before, which
+    is all that has to be kept of them; that of these rows is returned too.
+    """
+    values = np.stack([rows.column(i).to_numpy().astype(np.int64) for i in range(4)])
+    if first is not None:
+        values = np.hstack([first, values])
+    new = np.append(True, (values[:2, 1:] != values[:2, :-1]).any(axis=0))
+    top = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    late = (values[2:] != values[2:, top]).any(axis=0)
+    return values[2, late], values[3, late], values[:, top[-1:]]
+
+
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts earlier.
 
@@ -181,28 +210,34 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     def fetch(batches):
         for batch in batches:
-            rows = []
+            rows, crowded, held = [], [], 0
             for doc_id, text, parts in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "parts"))):
                 for part in parts:
                     piece, start = text[part["start"] : part["start"] + part["size"]], part["start"]
                     if part["different"] <= CROWDED:
-                        rows.append((part["anchor"], doc_id, start, piece))
+                        rows.append((part["anchor"], None, doc_id, start, piece))
                         continue
-                    data = np.frombuffer(piece, np.uint8)
-                    _, begins, ends, anchors, _, _ = segments(np.array([0, len(data)]), data, length, length - 7)
-                    rows += [(a, doc_id, start + b, piece[b:e]) for a, b, e in zip(anchors.view(np.int64).tolist(), begins.tolist(), ends.tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else [[]] * 4, (pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
-                ["anchor", "id", "start", "piece"],
-            )
+                    crowded.append((doc_id, start, piece))
+                    held += len(piece)
+                    if held >= INDEX_BYTES:
+                        yield single_strings(crowded, length)
+                        crowded, held = [], 0
+            if crowded:
+                yield single_strings(crowded, length)
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else [[]] * 5, STRINGS.types)], schema=STRINGS)
 
     pieces = known.join(wanted.hint("shuffle_hash"), F.col("doc_id") == F.col("id")).select("doc_id", "text", "parts")
-    pieces = pieces.mapInArrow(fetch, "anchor long, id long, start int, piece binary").repartition("anchor").sortWithinPartitions("anchor")
+    pieces = pieces.mapInArrow(fetch, "anchor long, half long, id long, start int, piece binary").repartition("anchor")
+    pieces = pieces.sortWithinPartitions("anchor", "half", "id", "start")
 
     def index(batches):
-        waiting, held, last = [], 0, None
+        waiting, held, last, first = [], 0, None, None
         for batch in batches:
-            for anchor, *part in zip(*(x.to_pylist() for x in batch.columns)):
+            single = batch.column("half").is_valid()
+            if (strings := batch.filter(single)).num_rows:
+                ids, starts, first = later_single(strings, first)
+                yield pa.RecordBatch.from_pydict({"id": ids, "start": starts.astype(np.int32), "end": (starts + length).astype(np.int32)})
+            for anchor, _, *part in zip(*(x.to_pylist() for x in batch.filter(pc.invert(single)).columns)):
                 if anchor != last and held >= INDEX_BYTES:
                     yield _spans(waiting, length)
                     waiting, held = [], 0

@@ -2,7 +2,7 @@
 
 import random
 
-from storepulse.llm.repeats import remove_repeats
+from storepulse.llm.repeats import later_single, remove_repeats, single_strings
 
 
 def plain(rows, length):
@@ -35,3 +35,22 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text)], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.n_removed) for r in remove_repeats(docs).collect()) == [(0, 0), (1, 0), (1, 0), (2, 104)]
     assert remove_repeats(docs.limit(0)).collect() == []
+
+
+def test_passage_of_many_documents(spark):
+    pick = random.Random(5)
+    word = lambda size: "".join(pick.choice("abcdefgh ") for _ in range(size))
+    passage = word(230)
+    rows = [(i, word(60) + passage[i % 3 :] + word(40)) for i in range(2600)]
+    rows.append(rows[8])
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == plain(rows[:-1], 100)
+
+
+def test_only_the_first_of_equal_strings_is_held():
+    first, late = None, []
+    for doc_id in (1, 1, 2, 3):  # a repeated row is no later string
+        ids, starts, first = later_single(single_strings([(doc_id, 5, b"x" * 100)], 100), first)
+        late += zip(ids.tolist(), starts.tolist())
+        assert first.shape == (4, 1)
+    assert late == [(2, 5), (3, 5)]
