@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import bpe, language, lines, main_text, mixing, near_duplicates, repeats, search, warc
+from storepulse.llm import bpe, language, lattice, lines, main_text, mixing, near_duplicates, phrases, ranking, repeats, search, warc
 from storepulse.llm.shared import read_table
 from storepulse.session import prepare, run_folder
 
@@ -75,3 +75,18 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.select(
         "doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with the same label and a cosine of at least 0.93."""
+    return lattice.near_vectors(read_table(prepare(spark), data_dir, "embeddings"))
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of two or three words that hold together best in each language."""
+    return phrases.collocations(documents(spark, data_dir, "lang", "text"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their terms."""
+    return ranking.rank_documents(documents(spark, data_dir, "text"), read_table(spark, data_dir, "benchmark"))
