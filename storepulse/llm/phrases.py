@@ -53,18 +53,22 @@ def starting_edges(docs: DataFrame) -> DataFrame:
                 places = np.concatenate([[0], np.cumsum(stops - starts)]).astype(np.int32)
                 text = pa.py_buffer(LOWER[data][inside])
                 words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(places), text).dictionary_encode()
+                # Codes in the order of the words bring out similar rows side by side, which compress well.
+                order = pc.array_sort_indices(words.dictionary)
+                known, code = words.dictionary.take(order), np.empty(len(order), np.int64)
+                code[order.to_numpy()] = np.arange(1, len(order) + 1)
                 doc = np.searchsorted(offsets, starts, "right") - 1
                 piece = np.cumsum(ENDS[data])[starts]
                 new = np.append((doc[1:] != doc[:-1]) | (piece[1:] != piece[:-1]), True)
                 # Codes of the word and the next two, 0 where the piece has ended.
-                first = words.indices.to_numpy().astype(np.int64) + 1
+                first = code[words.indices.to_numpy()]
                 second = np.where(new, 0, np.append(first[1:], 0))
                 third = np.where(new, 0, np.append(second[1:], 0))
-                many = len(words.dictionary) + 1
+                many = len(known) + 1
                 heads, head = np.unique((lang_codes[row + doc] * many + first) * many + second, return_inverse=True)
                 edges, counts = np.unique(head * many + third, return_counts=True)
                 head, third = heads[edges // many], edges % many
-                word = lambda code: words.dictionary.take(pa.array(code - 1, mask=code == 0))
+                word = lambda codes: known.take(pa.array(codes - 1, mask=codes == 0))
                 yield pa.RecordBatch.from_arrays(
                     [
                         langs.dictionary.take(pa.array(head // many // many)),
@@ -85,19 +89,23 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     ``words`` is the length, 1 to 3.  Counts of shorter phrases come from the
     edges that start with them.
     """
-    # All counts that start with the same two words are made where these rows are.
-    found = starting_edges(docs).repartition("lang", "head")
-    total = F.sum("n").alias("n")
-    nodes = found.groupBy("lang", "head").agg(total)
-    edges = found.groupBy("lang", "head", "last").agg(total).filter("last IS NOT NULL")
-    words = nodes.groupBy("lang", F.substring_index("head", " ", 1).alias("head")).agg(total)
-    row = lambda df, words, last: df.select("lang", F.lit(words).alias("words"), "head", last.alias("last"), "n")
+    edges = starting_edges(docs).repartition("lang", "head").groupBy("lang", "head", "last").agg(F.sum("n").alias("n"))
+    # All edges of a node lie in one partition, so that adding them up moves no rows.
+    node = Window.partitionBy("lang", "head").orderBy("last")
+    flow = F.sum("n").over(node.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    edges = edges.withColumns({"flow": flow, "once": F.row_number().over(node) == 1})
     none = F.lit(None).cast("string")
-    return (
-        row(edges.filter(F.col("n") >= least), 3, F.col("last"))
-        .union(row(nodes.filter((F.col("n") >= least) & F.col("head").contains(" ")), 2, none))
-        .union(row(words, 1, none))
+    row = lambda when, words, head, last, n: F.when(
+        when, F.struct(F.lit(words).alias("words"), head.alias("head"), last.alias("last"), n.alias("n"))
     )
+    head, last, n, flow, once = (F.col(name) for name in ("head", "last", "n", "flow", "once"))
+    found = F.array(
+        row(last.isNotNull() & (n >= least), 3, head, last, n),
+        row(once & (flow >= least) & head.contains(" "), 2, head, none, flow),
+        row(once, 1, F.substring_index(head, " ", 1), none, flow),
+    )
+    rows = edges.select("lang", F.inline(F.array_compact(found)))
+    return rows.groupBy("lang", "words", "head", "last").agg(F.sum("n").alias("n"))
 
 
 def paths(counts: DataFrame) -> DataFrame:
