@@ -32,8 +32,9 @@ def starting_edges(docs: DataFrame) -> DataFrame:
     """``lang``, ``head``, ``last`` and ``n``: up to three words from each place of a piece, counted.
 
     ``head`` has the first two words, ``last`` is the third; at the end of a
-    piece the words that are missing are left out.  Each block of texts is
-    counted by itself, so a phrase can have a row for each block.
+    piece the words that are missing are left out.  An empty ``head`` counts all
+    words.  Each block of texts is counted by itself, so a phrase can have a row
+    for each block.
     """
 
     def run(batches):
@@ -69,25 +70,23 @@ def starting_edges(docs: DataFrame) -> DataFrame:
                 edges, counts = np.unique(head * many + third, return_counts=True)
                 head, third = heads[edges // many], edges % many
                 word = lambda codes: known.take(pa.array(codes - 1, mask=codes == 0))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        langs.dictionary.take(pa.array(head // many // many)),
-                        pc.binary_join_element_wise(word(head // many % many), word(head % many), " ", null_handling="skip"),
-                        word(third),
-                        pa.array(counts),
-                    ],
-                    ["lang", "head", "last", "n"],
-                )
+                names = ["lang", "head", "last", "n"]
+                heads = pc.binary_join_element_wise(word(head // many % many), word(head % many), " ", null_handling="skip")
+                lang = langs.dictionary.take(pa.array(head // many // many))
+                yield pa.RecordBatch.from_arrays([lang, heads, word(third), pa.array(counts)], names)
+                lang, counts = np.unique(lang_codes[row + doc], return_counts=True)
+                empty = pa.array([""] * len(lang)), pa.nulls(len(lang), pa.string())
+                yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang)), *empty, pa.array(counts)], names)
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
     return texts.mapInArrow(run, "lang string, head string, last string, n long")
 
 
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
-    """``lang``, ``words``, ``head``, ``last`` and ``n`` of all single words and of phrases found ``least`` times.
+    """``lang``, ``words``, ``head``, ``last`` and ``n`` of words and phrases found ``least`` times.
 
-    ``words`` is the length, 1 to 3.  Counts of shorter phrases come from the
-    edges that start with them.
+    ``words`` is the length, 1 to 3, or 0 for the count of all words of a
+    language.  Counts of shorter phrases come from the edges that start with them.
     """
     edges = starting_edges(docs).repartition("lang", "head").groupBy("lang", "head", "last").agg(F.sum("n").alias("n"))
     # All edges of a node lie in one partition, so that adding them up moves no rows.
@@ -96,16 +95,16 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     edges = edges.withColumns({"flow": flow, "once": F.row_number().over(node) == 1})
     none = F.lit(None).cast("string")
     row = lambda when, words, head, last, n: F.when(
-        when, F.struct(F.lit(words).alias("words"), head.alias("head"), last.alias("last"), n.alias("n"))
+        when, F.struct(words.alias("words"), head.alias("head"), last.alias("last"), n.alias("n"))
     )
     head, last, n, flow, once = (F.col(name) for name in ("head", "last", "n", "flow", "once"))
     found = F.array(
-        row(last.isNotNull() & (n >= least), 3, head, last, n),
-        row(once & (flow >= least) & head.contains(" "), 2, head, none, flow),
-        row(once, 1, F.substring_index(head, " ", 1), none, flow),
+        row(last.isNotNull() & (n >= least), F.lit(3), head, last, n),
+        row(once & (flow >= least) & head.contains(" "), F.lit(2), head, none, flow),
+        row(once, F.when(head == "", 0).otherwise(1), F.substring_index(head, " ", 1), none, flow),
     )
     rows = edges.select("lang", F.inline(F.array_compact(found)))
-    return rows.groupBy("lang", "words", "head", "last").agg(F.sum("n").alias("n"))
+    return rows.groupBy("lang", "words", "head", "last").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("words") == 0))
 
 
 def paths(counts: DataFrame) -> DataFrame:
@@ -181,5 +180,5 @@ def collocations(docs: DataFrame, least: int = 10, covered: int = 50, most: int
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = scored.select("lang", "phrase", "a", F.array_min(cuts).alias("cut")).select("lang", "phrase", "a", "cut.*")
     ranked = ranked.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= most)
-    sizes = single.groupBy("lang").agg(F.sum("n").alias("n"))
+    sizes = counts.filter("words = 0").select("lang", "n")
     return ranked.join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
