@@ -24,13 +24,25 @@ SYMBOLS = 48
 UNKNOWN = "und"
 
 
+#: Trigram vectors that are bound at once.
+TRIGRAMS_AT_ONCE = 4096
+
+
 @lru_cache(maxsize=1)
-def trigram_vectors(seed: int = 7) -> np.ndarray:
-    """One row of +1 and -1 for each trigram of symbols; the same in every process."""
-    letters = np.random.default_rng(seed).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
+def letter_vectors(seed: int = 7) -> np.ndarray:
+    """One row of +1 and -1 for each symbol; the same in every process."""
+    return np.random.default_rng(seed).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
+
+
+def bundled(codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Weighted sum of the vectors of trigrams: each binds its letters' vectors, permuted by their place."""
+    letters, total = letter_vectors(), np.zeros(DIMENSIONS, np.float32)
     first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
-    bound = first[:, None, None, :] * second[None, :, None, :] * letters[None, None, :, :]
-    return bound.reshape(-1, DIMENSIONS)
+    for at in range(0, len(codes), TRIGRAMS_AT_ONCE):
+        now = codes[at : at + TRIGRAMS_AT_ONCE]
+        bound = first[now // SYMBOLS**2] * second[now // SYMBOLS % SYMBOLS] * letters[now % SYMBOLS]
+        total += weights[at : at + TRIGRAMS_AT_ONCE] @ bound.astype(np.float32)
+    return total
 
 
 @lru_cache(maxsize=1)
@@ -57,7 +69,7 @@ def profile(text: str) -> np.ndarray | None:
         return None
     codes = (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:]
     found, counts = np.unique(codes, return_counts=True)
-    return np.sqrt(counts, dtype=np.float32) @ trigram_vectors()[found].astype(np.float32)
+    return bundled(found, np.sqrt(counts, dtype=np.float32))
 
 
 def learn_prototypes(labelled: DataFrame, texts_per_language: int = 4000) -> dict[str, np.ndarray]:
