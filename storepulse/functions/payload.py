@@ -40,13 +40,16 @@ STATUS_ALIASES = {"LOW": "LOW_STOCK", "OK": "NORMAL"}
 def parse_payload(text: Column) -> Column:
     """Parse JSON text to a field map; null unless the text is exactly one JSON object.
 
-    A parser that reads one object ignores what follows it.  As the items of
-    a list, the whole text has to be valid and further objects are seen.
+    A parser that reads one object ignores what follows it.  The text is read
+    as the first of two items of a list instead, with a mark as the second: the
+    mark is only found there if the text is one whole item.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(PAYLOAD_TYPE), strict)
+    marked = F.concat(F.lit("["), text, F.lit(', {"\\u0000end": ""}]'))
+    items = F.from_json(marked, T.ArrayType(PAYLOAD_TYPE), strict)
+    whole = lambda found: (F.size(found) == 2) & F.map_contains_key(F.get(found, 1), F.lit("\0end"))
     # The list is a lambda's argument so that the text is parsed once for both uses.
-    return F.get(F.transform(F.array(items), lambda found: F.when(F.size(found) == 1, F.get(found, 0))), 0)
+    return F.get(F.transform(F.array(items), lambda found: F.when(whole(found), F.get(found, 0))), 0)
 
 
 def field(payload: Column, name: str) -> Column:

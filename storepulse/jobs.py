@@ -62,7 +62,7 @@ def _publish_gold(lake: Lake, name: str, df: DataFrame, columns: list[str]) -> D
     path = lake.path("gold", name)
     stamped = G.with_gold_stamp(df, lake.run_ts)
     write_table(stamped, path, "event_date", lake.fmt)
-    register_table(lake.spark, GOLD_DATABASE, name, path, lake.fmt)
+    register_table(lake.spark, GOLD_DATABASE, name, path, lake.fmt, stamped.schema)
     return read_table(lake.spark, path, lake.fmt, schema=stamped.schema).select(*columns)
 
 

@@ -42,6 +42,17 @@ GOLD_COLUMNS = {
 # --- shared steps -----------------------------------------------------------------
 
 
+def gold_schema(lake: Lake, name: str):
+    """Schema of a stored Gold table, from its plan; nothing is run."""
+    kind = next(k for k, table in GOLD_OF.items() if table == name)
+    empty = lake.spark.createDataFrame([], S.stored_schema(S.KINDS[kind]))
+    return G.with_gold_stamp(GOLD_BUILD[name](empty), lake.run_ts).schema
+
+
+def read_gold(lake: Lake, name: str) -> DataFrame:
+    return read_table(lake.spark, lake.path("gold", name), lake.fmt, schema=gold_schema(lake, name))
+
+
 def write_gold(lake: Lake, silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write the three Gold tables from Silver frames; return them read back."""
     out = {}
@@ -56,7 +67,7 @@ def write_gold(lake: Lake, silver: dict[str, DataFrame]) -> dict[str, DataFrame]
 def register_gold(lake: Lake, database: str = GOLD_DATABASE) -> DataFrame:
     """Register the Gold tables and count each through the SQL catalog."""
     for name in GOLD_OF.values():
-        register_table(lake.spark, database, name, lake.path("gold", name), lake.fmt)
+        register_table(lake.spark, database, name, lake.path("gold", name), lake.fmt, gold_schema(lake, name))
     counts = [
         lake.spark.sql(f"SELECT '{database}' AS database, '{name}' AS table_name, count(*) AS row_count "
                        f"FROM `{database}`.`{name}`")
@@ -280,7 +291,7 @@ def refresh_gold(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFr
         refresh_partitions(spark, silver_path, gold_path, touched, G.sales_summary,
                            lake.path("staging", f"gold-{i}"), lake.run_ts, lake.fmt,
                            silver_schema=S.stored_schema(S.SALES))
-    return read_table(spark, gold_path, lake.fmt).select(*G.SALES_SUMMARY_COLUMNS)
+    return read_gold(lake, "sales_summary").select(*G.SALES_SUMMARY_COLUMNS)
 
 
 def apply_records(lake: Lake, records: DataFrame, tag: str) -> dict[str, list]:
@@ -396,7 +407,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     landing.stream_landing(spark, lake.data_dir, bronze_path, lake.path("checkpoints", "bronze"))
     records = landing.bronze_records_from_landing(spark, bronze_path, lake.files(), lake.fmt)
     silver = build_all(lake, records)
-    gold = {name: read_table(spark, lake.path("gold", name), lake.fmt) for name in GOLD_OF.values()}
+    gold = {name: read_gold(lake, name) for name in GOLD_OF.values()}
     register_gold(lake).collect()
     write_reports(lake, gold)
     counts = layer_count_rows(records, silver, gold)
@@ -437,7 +448,7 @@ def scheduled_run(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFram
         mark = batch.filter(F.col("source") == "messages").agg(F.max(F.unix_micros("arrival"))).first()[0]
         write_table(spark.createDataFrame([(i, mark if mark is not None else done)], "run int, mark bigint"),
                     progress_path, None, lake.fmt, mode="append")
-        gold = {name: read_table(spark, lake.path("gold", name), lake.fmt) for name in GOLD_OF.values()}
+        gold = {name: read_gold(lake, name) for name in GOLD_OF.values()}
         register_gold(lake).collect()
         write_reports(lake, gold)
         silver = {k: _silver(lake, k) for k in KINDS}

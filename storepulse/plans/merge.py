@@ -88,6 +88,11 @@ def merge_silver(
     ``changes`` are records typed by :func:`silver.typed_events`.  Known ids
     keep whichever version the Silver survivor order prefers; new ids are
     inserted.  Returns the touched dates (old and new).
+
+    The touched dates are written below ``staging_root`` before the table is
+    changed.  A merge that was stopped is repeated with the same folder: the
+    dates that rows had before the first attempt are then still known, so
+    that tables built from Silver can be refreshed for them.
     """
     stored_schema = S.stored_schema(kind)
     target = read_table(spark, table_path, fmt, schema=stored_schema)
@@ -106,7 +111,11 @@ def merge_silver(
     winners = read_table(spark, winners_path, fmt, schema=winners.schema)
     old_dates = {r[0] for r in old.select("event_date").distinct().collect()}
     new_dates = {r[0] for r in winners.select("event_date").distinct().collect()}
-    touched = sorted(old_dates | new_dates, key=lambda d: (d is None, d))
+    journal = f"{staging_root}/touched"
+    dates = [(d,) for d in old_dates | new_dates]
+    write_table(spark.createDataFrame(dates, "event_date date"), journal, None, fmt, mode="append")
+    journaled = {r[0] for r in read_table(spark, journal, fmt, schema="event_date date").distinct().collect()}
+    touched = sorted(journaled, key=lambda d: (d is None, d))
     if not touched:
         return []
     keep = target.filter(date_filter("event_date", touched)).join(ids, "event_id", "left_anti")

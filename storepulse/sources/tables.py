@@ -51,9 +51,14 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None
     return reader.load(path)
 
 
-def register_table(spark: SparkSession, database: str, name: str, path: str, fmt: str = "parquet") -> None:
+def register_table(
+    spark: SparkSession, database: str, name: str, path: str, fmt: str = "parquet", schema=None
+) -> None:
     """Expose a written table to SQL by name; safe to repeat.
 
+    A table without rows has no file to read a schema from, so callers that
+    know the ``schema`` pass it.
+
     A Parquet table registered over a partitioned folder reads as empty until
     its partitions are recovered, so partitions are recovered on every call,
     which also makes dates written since the last call visible.
@@ -71,7 +76,7 @@ def register_table(spark: SparkSession, database: str, name: str, path: str, fmt
             spark.sql(f"DROP TABLE {qualified}")
             existing = []
     if not existing:
-        schema = spark.read.format(fmt).load(path).schema
+        schema = schema or spark.read.format(fmt).load(path).schema
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != "event_date")
         partitioned = any(f.name == "event_date" for f in schema.fields)
         if partitioned:
@@ -80,7 +85,7 @@ def register_table(spark: SparkSession, database: str, name: str, path: str, fmt
                 f"PARTITIONED BY (`event_date`) LOCATION '{path}'"
             )
         else:
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING {fmt} LOCATION '{path}'")
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({cols}) USING {fmt} LOCATION '{path}'")
     if fmt == "parquet":
         try:
             spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")

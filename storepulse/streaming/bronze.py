@@ -64,19 +64,19 @@ def land_batch(hub: DataFrame, path: str, fmt: str = "parquet", started_at=DEFAU
     write_table(bronze_rows(hub, started_at), path, BRONZE_PARTITIONS, fmt)
 
 
-def envelope_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 100) -> DataFrame:
+def envelope_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = 100) -> DataFrame:
     """The delivery table read as a stream with the declared envelope schema.
 
     Files are taken in arrival order, at most ``files_per_trigger`` per
-    micro-batch, so one batch stays a bounded amount of work.
+    micro-batch, so one batch stays a bounded amount of work.  None takes all
+    that wait, for queries whose result depends on the order of deliveries.
     """
     # As a pattern, the path can name one file as well as a folder of part files.
     table = re.sub("t$", "[t]", table_path(data_dir, "hub_messages"))
-    return (
-        spark.readStream.schema(ENVELOPE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(table)
-    )
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(table)
 
 
 def stream_landing(

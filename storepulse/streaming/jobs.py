@@ -16,7 +16,7 @@ from storepulse.operators.bronze import DEFAULT_STARTED_AT
 from storepulse.plans.context import Lake
 from storepulse.sources.tables import read_table, write_table
 from storepulse.streaming import bronze as landing
-from storepulse.streaming import silver_stream
+from storepulse.streaming import returns_stream, silver_stream
 from storepulse.streaming.alerts import stockout_alerts as alerts_of
 
 
@@ -54,7 +54,13 @@ def stream_gold(spark: SparkSession, data_dir: str, delay_seconds: int = 3600) -
     silver_stream.run_daily_gold(spark, silver_out, gold_path, lake.path("checkpoints", "gold_sales"), delay_seconds)
     silver_stream.run_risk_stream(spark, data_dir, lake.path("gold", "inventory_risk_stream"),
                                   lake.path("checkpoints", "gold_inventory_risk"))
-    return read_table(spark, gold_path, lake.fmt).select(*G.SALES_SUMMARY_COLUMNS)
+    return read_table(spark, gold_path, lake.fmt, schema=silver_stream.GOLD_STREAM_SCHEMA).select(*G.SALES_SUMMARY_COLUMNS)
+
+
+def stream_return_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold return analysis of the returns stream, right after every batch, today included."""
+    lake = Lake(spark, data_dir)
+    return returns_stream.run(spark, data_dir, lake.path("returns", "stream"))
 
 
 def stockout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,7 +103,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, kind: S.
         first = first.join(ledger, "event_id", "left_anti")
     emitted_path = f"{out_root}/batch={batch_id}"
     first.select(*output_columns(kind)).write.mode("overwrite").partitionBy("event_date").parquet(emitted_path)
-    emitted = spark.read.parquet(emitted_path).select("event_id", micros(F.col("event_timestamp")).alias("ts_us"))
+    # A batch can emit nothing, which leaves no file to read a schema from.
+    emitted = spark.read.schema(output_schema(kind)).parquet(emitted_path).select("event_id", micros(F.col("event_timestamp")).alias("ts_us"))
     batch_max = typed.agg(F.max("_ts_us")).first()[0]
     new_max = max([v for v in (seen_max, batch_max) if v is not None], default=None)
     state = emitted if ledger is None else ledger.unionByName(emitted)
@@ -120,7 +121,8 @@ def run(spark: SparkSession, data_dir: str, kind_name: str, out_root: str, state
     """Run the Silver stream of one kind until the available input is done."""
     kind = S.KINDS[kind_name]
     delay_us = int(delay_seconds * 1_000_000)
-    source = envelope_stream(spark, data_dir).filter(F.col("stream") == kind.stream)
+    # Files that wait together are one batch, put in enqueue order whatever order they are listed in.
+    source = envelope_stream(spark, data_dir, files_per_trigger=None).filter(F.col("stream") == kind.stream)
     query = (
         source.writeStream.foreachBatch(
             lambda df, batch_id: process_batch(spark, df, batch_id, kind, out_root, state_root, delay_us)
@@ -136,6 +138,12 @@ def read_output(spark: SparkSession, out_root: str, kind_name: str = "sales") ->
     return spark.read.schema(output_schema(S.KINDS[kind_name])).parquet(out_root)
 
 
+GOLD_STREAM_SCHEMA = (
+    "store_id string, product_id string, product_name string, category string, sales_event_count bigint, "
+    "total_units_sold bigint, total_sales_amount double, unique_customers bigint, _gold_processed_ts timestamp, event_date date"
+)
+
+
 def run_daily_gold(spark: SparkSession, silver_root: str, gold_path: str, checkpoint: str,
                    delay_seconds: int = 3600) -> None:
     """Daily sales summary over the emitted Silver rows, one emission per day.

@@ -209,3 +209,13 @@ def test_revenue_summary_of_nothing_has_a_total(spark):
     sales = spark.createDataFrame([], "event_date date, category string, total_amount double")
     returns = spark.createDataFrame([], "event_date date, category string, refund_amount double")
     assert [tuple(r) for r in revenue_summary(sales, returns).collect()] == [("total", None, None, 0.0, 0.0, 0.0)]
+
+
+@pytest.mark.parametrize("text", ['{"a":1}]xyz', '{"a":1}],[{"b":2}', '{"a":1},{"b":2}', '{"a":1} x', "[1]", '[{"a":1}]', "", "null", "1", '{"a":'])
+def test_only_a_whole_object_is_a_payload(spark, text):
+    """The texts are deliberately broken."""
+    assert spark.range(1).select(P.parse_payload(F.lit(text)).alias("p")).first().p is None
+
+
+def test_an_object_with_space_around_it_is_a_payload(spark):
+    assert spark.range(1).select(P.parse_payload(F.lit(' {"a": 1, "b": {"c": [2]}}\n ')).alias("p")).first().p == {"a": "1", "b": '{"c":[2]}'}
