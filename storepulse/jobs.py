@@ -19,6 +19,8 @@ from storepulse.operators import insights as I
 from storepulse.operators import quality as Q
 from storepulse.operators import reports
 from storepulse.operators import silver as S
+from storepulse.operators.forecast import demand_forecast as forecast_demand
+from storepulse.operators.purchases import match_returns_to_sales as match_purchases
 from storepulse.plans.context import Lake
 from storepulse.sources.tables import read_table, register_table, write_table
 
@@ -237,6 +239,12 @@ def enrich_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.enrich_products(lake.silver("sales"), lake.silver("returns"), lake.catalog())
 
 
+def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each return with the purchase that it most likely reverses."""
+    lake = Lake(spark, data_dir)
+    return match_purchases(lake.silver("returns"), lake.silver("sales"))
+
+
 def price_deviation(spark: SparkSession, data_dir: str, band: float = 0.15) -> DataFrame:
     lake = Lake(spark, data_dir)
     return Q.price_deviation(lake.silver("sales"), lake.catalog(), band)
@@ -330,6 +338,11 @@ def demand_spikes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return I.demand_spikes(daily, first, as_of or last)
 
 
+def demand_forecast(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
+    """Units that each product will sell in the week after ``cutoff``."""
+    return forecast_demand(Lake(spark, data_dir).silver_table("sales"), cutoff)
+
+
 def trending_products(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     lake = Lake(spark, data_dir)
     return I.trending_products(lake.silver("sales"), lake.as_of(as_of))

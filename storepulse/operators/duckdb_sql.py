@@ -8,7 +8,8 @@ tables (``hub_messages``, ``landed_files``, ...) must exist.
 from __future__ import annotations
 
 from storepulse.operators.gold import INVENTORY_RISK_SQL, RETURN_ANALYSIS_SQL, SALES_SUMMARY_SQL
-from storepulse.operators.silver import SILVER_INVENTORY_SQL, SILVER_RETURNS_SQL, SILVER_SALES_SQL
+from storepulse.operators.purchases import MATCH_RETURNS_TO_SALES_SQL
+from storepulse.operators.silver import RETURNS, SILVER_INVENTORY_SQL, SILVER_RETURNS_SQL, SILVER_SALES_SQL, silver_duckdb_sql
 
 # Files and bytes per stream and folder date of the legacy landing.
 BRONZE_MANIFEST_SQL = r"""
@@ -1013,3 +1014,8 @@ def _stream_alerts_sql() -> str:
 STOCKOUT_ALERTS_STREAM_SQL = _stream_alerts_sql()
 
 DUCKDB_SQL["stockout_alerts_stream"] = STOCKOUT_ALERTS_STREAM_SQL
+
+# The return analysis over the delivery stream alone (no landed files).
+STREAM_RETURN_ANALYSIS_SQL = RETURN_ANALYSIS_SQL.replace(SILVER_RETURNS_SQL, silver_duckdb_sql(RETURNS, with_files=False))
+
+DUCKDB_SQL.update({"match_returns_to_sales": MATCH_RETURNS_TO_SALES_SQL, "stream_return_analysis": STREAM_RETURN_ANALYSIS_SQL})
