@@ -22,7 +22,9 @@ from storepulse.operators import silver as S
 from storepulse.plans.context import Lake
 from storepulse.plans.merge import merge_silver, refresh_gold as refresh_partitions
 from storepulse.sources.tables import read_table, register_table, write_table
+from storepulse.session import lasting_folder, prepare
 from storepulse.streaming import bronze as landing
+from storepulse.streaming import ingest
 
 GOLD_DATABASE = "retail_gold"
 KINDS = ("sales", "inventory", "returns")
@@ -277,20 +279,12 @@ def upsert_events(spark: SparkSession, data_dir: str, batches: int = 2) -> DataF
 
 
 def refresh_gold(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Gold sales refreshed only on the dates each merge touched."""
+    """Gold refreshed only on the dates each merge touched, for all three tables; returns the sales."""
     lake = Lake(spark, data_dir)
-    files_only = R.bronze_records(lake.hub().limit(0), lake.files(), streams=["sales"], distinct=False)
-    silver_path = _build_silver_table(lake, "sales", files_only)
-    gold_path = lake.path("gold", "sales_summary")
-    silver = _silver(lake, "sales")
-    write_table(G.with_gold_stamp(G.sales_summary(silver), lake.run_ts), gold_path, "event_date", lake.fmt)
-    changes = R.bronze_records(lake.hub(), lake.files().limit(0), streams=["sales"], distinct=False)
+    build_all(lake, R.bronze_records(lake.hub().limit(0), lake.files(), streams=KINDS, distinct=False))
+    changes = R.bronze_records(lake.hub(), lake.files().limit(0), streams=KINDS, distinct=False)
     for i, cond in enumerate(_batch_filters(_enqueue_batches(lake.hub(), batches))):
-        touched = merge_silver(spark, silver_path, _typed(changes.filter(cond), "sales"), S.SALES,
-                               lake.path("staging", f"merge-{i}"), lake.run_ts, lake.fmt)
-        refresh_partitions(spark, silver_path, gold_path, touched, G.sales_summary,
-                           lake.path("staging", f"gold-{i}"), lake.run_ts, lake.fmt,
-                           silver_schema=S.stored_schema(S.SALES))
+        apply_records(lake, changes.filter(cond), f"merge-{i}")
     return read_gold(lake, "sales_summary").select(*G.SALES_SUMMARY_COLUMNS)
 
 
@@ -344,60 +338,11 @@ def replay_range(
 # --- incremental and scheduled runs ---------------------------------------------------
 
 
-def incremental_ingest(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
-    """Several runs, each processing only records that arrived since the last.
-
-    Progress is a high-water mark of arrival time per source, stored with
-    each run's counts in a progress table; a run that stops before
-    recording progress is simply repeated, and merges are idempotent.
-    """
-    lake = Lake(spark, data_dir)
-    records = lake.records().filter(F.col("stream").isin(*KINDS))
-    cuts = _enqueue_batches(records.select(F.col("arrival").alias("enqueued_time")), runs)
-    progress_path = lake.path("state", "incremental_progress")
-    for kind in KINDS:
-        empty = records.limit(0).filter(F.col("stream") == kind)
-        _build_silver_table(lake, kind, empty)
-        name = GOLD_OF[kind]
-        write_table(G.with_gold_stamp(GOLD_BUILD[name](_silver(lake, kind)), lake.run_ts),
-                    lake.path("gold", name), "event_date", lake.fmt)
-    marks = cuts + [None]
-    for i, hi in enumerate(marks):
-        done = _high_water_mark(spark, progress_path, lake.fmt)
-        t = F.unix_micros(F.col("arrival"))
-        cond = F.lit(True) if done is None else t > F.lit(done)
-        if hi is not None:
-            cond = cond & (t <= F.lit(hi))
-        new = records.filter(cond)
-        staged = lake.path("staging", f"run-{i}-records")
-        write_table(new.drop("payload"), staged, None, lake.fmt)
-        batch = read_table(spark, staged, lake.fmt).withColumn("payload", P.parse_payload(F.col("raw")))
-        apply_records(lake, batch, f"run-{i}")
-        mark = hi if hi is not None else batch.agg(F.max(F.unix_micros("arrival"))).first()[0] or done
-        counts = batch.groupBy("stream").agg(F.count(F.lit(1)).alias("records")).withColumn(
-            "mark", F.lit(mark).cast("bigint")
-        ).withColumn("run", F.lit(i))
-        write_table(counts, progress_path, None, lake.fmt, mode="append")
-    progress = read_table(spark, progress_path, lake.fmt)
-    processed = progress.groupBy("stream").agg(F.sum("records").cast("bigint").alias("records_processed"))
-    silver = None
-    for kind in KINDS:
-        part = _silver(lake, kind).agg(F.count(F.lit(1)).alias("silver_rows")).select(
-            F.lit(kind).alias("stream"), "silver_rows"
-        )
-        silver = part if silver is None else silver.unionByName(part)
-    return silver.join(processed, "stream", "left").select(
-        "stream", F.coalesce("records_processed", F.lit(0)).cast("bigint").alias("records_processed"), "silver_rows"
-    )
-
-
-def _high_water_mark(spark: SparkSession, path: str, fmt: str):
-    try:
-        return read_table(spark, path, fmt).agg(F.max("mark")).first()[0]
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+def incremental_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Take what no earlier run over the lake has taken; return all that is done so far."""
+    root = root or lasting_folder(prepare(spark), "incremental")
+    ingest.run(spark, data_dir, root)
+    return ingest.progress(spark, root)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,45 +360,17 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, lake.path("reports", "layer_counts"), lake.fmt)
 
 
-def scheduled_run(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
-    """Scheduled runs: land new deliveries, merge, refresh, register, report.
+def scheduled_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One scheduled run: take new records, register the Gold tables, rewrite the reports.
 
-    The first run also imports the landed files.  Later runs find only what
-    the landing stream has not seen, so a run with nothing new is a no-op.
+    Returns the row counts of all layers, which are also kept for each run.
     """
-    lake = Lake(spark, data_dir)
-    bronze_path = lake.path("bronze", "landed")
-    checkpoint = lake.path("checkpoints", "bronze")
-    for kind in KINDS:
-        empty = lake.records().limit(0)
-        _build_silver_table(lake, kind, empty)
-        name = GOLD_OF[kind]
-        write_table(G.with_gold_stamp(GOLD_BUILD[name](_silver(lake, kind)), lake.run_ts),
-                    lake.path("gold", name), "event_date", lake.fmt)
-    progress_path = lake.path("state", "scheduled_progress")
-    counts = None
-    for i in range(runs):
-        landing.stream_landing(spark, lake.data_dir, bronze_path, checkpoint)
-        done = _high_water_mark(spark, progress_path, lake.fmt)
-        records = landing.bronze_records_from_landing(
-            spark, bronze_path, lake.files() if i == 0 else lake.files().limit(0), lake.fmt
-        )
-        if done is not None:
-            # Landed deliveries not merged yet: later than the last run's mark.
-            records = records.filter(F.unix_micros("arrival") > F.lit(done))
-        staged = lake.path("staging", f"scheduled-{i}")
-        write_table(records.drop("payload"), staged, None, lake.fmt)
-        batch = read_table(spark, staged, lake.fmt).withColumn("payload", P.parse_payload(F.col("raw")))
-        apply_records(lake, batch, f"scheduled-{i}")
-        mark = batch.filter(F.col("source") == "messages").agg(F.max(F.unix_micros("arrival"))).first()[0]
-        write_table(spark.createDataFrame([(i, mark if mark is not None else done)], "run int, mark bigint"),
-                    progress_path, None, lake.fmt, mode="append")
-        gold = {name: read_gold(lake, name) for name in GOLD_OF.values()}
-        register_gold(lake).collect()
-        write_reports(lake, gold)
-        silver = {k: _silver(lake, k) for k in KINDS}
-        all_records = landing.bronze_records_from_landing(spark, bronze_path, lake.files(), lake.fmt)
-        counts = layer_count_rows(all_records, silver, gold)
-        write_table(counts.withColumn("run", F.lit(i)), lake.path("reports", "layer_counts_by_run"), None, lake.fmt,
-                    mode="append")
-    return counts
+    lake = Lake(spark, data_dir, root or lasting_folder(prepare(spark), "scheduled"))
+    ingest.run(spark, data_dir, lake.root)
+    register_gold(lake).collect()
+    gold = {name: read_gold(lake, name) for name in GOLD_OF.values()}
+    write_reports(lake, gold)
+    counts = layer_count_rows(ingest.bronze(spark, lake.root), {k: _silver(lake, k) for k in KINDS}, gold)
+    path = lake.path("reports", "layer_counts_by_run")
+    write_table(counts.withColumn("run_time", lake.run_ts), path, None, lake.fmt, mode="append")
+    return read_table(spark, path, lake.fmt).filter(F.col("run_time") == lake.run_ts).drop("run_time")

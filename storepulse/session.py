@@ -64,3 +64,12 @@ def lake_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new path under the lake for one run of a job; Spark's writers create it."""
     return f"{lake_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """Where tables of jobs lie that go on where their last run ended.
+
+    That is one place in the lake that ``spark.storepulse.lake`` names.  Without
+    this setting, nothing is kept for later runs: each has a folder of its own.
+    """
+    return f"{lake_root(spark)}/{name}" if spark.conf.get(LAKE_CONF, None) else run_folder(spark, name)

@@ -30,7 +30,7 @@ def test_refresh_gold_equals_full_summary(spark, small_dir):
 
 
 def test_incremental_runs_cover_all_input(spark, small_dir):
-    got = {r.stream: (r.records_processed, r.silver_rows) for r in batch.incremental_ingest(spark, small_dir, runs=3).collect()}
+    got = {r.stream: (r.records_processed, r.silver_rows) for r in batch.incremental_ingest(spark, small_dir).collect()}
     recon = {r.stream: (r.bronze_records, r.silver_rows) for r in batch.layer_reconciliation(spark, small_dir).collect()}
     assert got == recon
 

@@ -15,7 +15,7 @@ from storepulse.operators import silver as S
 from storepulse.plans import batch
 from storepulse.sources.inputs import ENVELOPE_SCHEMA, LANDED_FILE_SCHEMA
 from storepulse.streaming import jobs as streams
-from storepulse.streaming import returns_stream, silver_stream
+from storepulse.streaming import ingest, returns_stream, silver_stream
 from tests.compare import rows
 
 T0 = dt.datetime(2026, 4, 10, 12, 0, tzinfo=dt.timezone.utc)
@@ -101,3 +101,39 @@ def test_jobs_without_returns_or_closed_days(spark):
     counts = {r.table_name: r.row_count for r in batch.register_tables(spark, folder).collect()}
     assert counts == {"sales_summary": 1, "inventory_risk": 0, "return_analysis": 0}
     assert {r.table_name: r.row_count for r in batch.full_refresh(spark, folder).collect()}["silver_sales"] == 1
+
+
+def test_runs_go_on_where_the_last_one_was_stopped(spark, small_dir, monkeypatch):
+    """Real deliveries in random part files, with a stop at a different step of each of several runs."""
+    folder, root = tempfile.mkdtemp(prefix="arriving-"), tempfile.mkdtemp(prefix="lake-")
+    hub = spark.read.parquet(f"{small_dir}/hub_messages.parquet")
+    files = spark.read.parquet(f"{small_dir}/landed_files.parquet")
+    parts = hub.randomSplit([0.4, 0.3, 0.3], 5)  # not in the order of arrival
+    landed = files.randomSplit([0.5, 0.5], 5)
+
+    def add(name, rows):
+        rows.coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+    def stop(*args, **options):
+        raise RuntimeError("stopped here")
+
+    add("landed_files", landed[0])
+    for part, step in zip(parts, ("merge_silver", "refresh_gold", None)):
+        add("hub_messages", part)
+        if step:
+            calls = []
+            real = getattr(ingest, step)
+            late = lambda *args, **options: calls.append(1) or (stop() if len(calls) == 2 else real(*args, **options))
+            with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped here"):
+                patch.setattr(ingest, step, late)
+                ingest.run(spark, folder, root)
+    add("landed_files", landed[1])
+    add("hub_messages", parts[0].limit(20))  # delivered again
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    done = {r.stream: (r.records_processed, r.silver_rows) for r in batch.incremental_ingest(spark, folder, root).collect()}
+    assert done == {r.stream: (r.bronze_records, r.silver_rows) for r in batch.layer_reconciliation(spark, small_dir).collect()}
+    for kind, full in (("sales", jobs.sales_summary), ("inventory", jobs.inventory_risk), ("returns", jobs.return_analysis)):
+        expected = full(spark, small_dir)
+        assert rows(ingest.gold(spark, root, kind).toPandas(), expected.columns) == rows(expected.toPandas(), expected.columns)
+    assert {r.stream: (r.records_processed, r.silver_rows) for r in batch.incremental_ingest(spark, folder, root).collect()} == done
