@@ -26,6 +26,8 @@ from storepulse.llm.shared import settle
 #: Bytes that end a piece, and bytes between the words of a piece.
 ENDS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 BLANKS = np.isin(np.arange(256), [0x20, 0x09])
+#: Bytes of text whose edges are counted before they are shuffled: the more, the fewer rows there are.
+COUNTED_AT_ONCE = 1 << 23
 
 
 def starting_edges(docs: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ def starting_edges(docs: DataFrame) -> DataFrame:
         for batch in batches:
             langs = batch.column("lang").dictionary_encode()
             lang_codes = langs.indices.to_numpy()
-            for row, offsets, data in blocks(batch.column("text")):
+            for row, offsets, data in blocks(batch.column("text"), COUNTED_AT_ONCE):
                 if not len(data):
                     continue
                 inside = ~(ENDS[data] | BLANKS[data])
@@ -59,7 +61,7 @@ def starting_edges(docs: DataFrame) -> DataFrame:
                 known, code = words.dictionary.take(order), np.empty(len(order), np.int64)
                 code[order.to_numpy()] = np.arange(1, len(order) + 1)
                 doc = np.searchsorted(offsets, starts, "right") - 1
-                piece = np.cumsum(ENDS[data])[starts]
+                piece = np.cumsum(ENDS[data], dtype=np.int32)[starts]
                 new = np.append((doc[1:] != doc[:-1]) | (piece[1:] != piece[:-1]), True)
                 # Codes of the word and the next two, 0 where the piece has ended.
                 first = code[words.indices.to_numpy()]
