@@ -19,8 +19,11 @@ from storepulse.operators import insights as I
 from storepulse.operators import quality as Q
 from storepulse.operators import reports
 from storepulse.operators import silver as S
+from storepulse.operators import dashboard
+from storepulse.operators.drop_causes import revenue_drop_causes as causes_of_drops
 from storepulse.operators.forecast import demand_forecast as forecast_demand
 from storepulse.operators.purchases import match_returns_to_sales as match_purchases
+from storepulse.operators.recovery import recover, recovered_silver
 from storepulse.plans.context import Lake
 from storepulse.sources.tables import read_table, register_table, write_table
 
@@ -184,11 +187,31 @@ def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     path = lake.path("quality", "validated")
     write_table(checked, path, "stream", lake.fmt)
     table = read_table(spark, path, lake.fmt, schema=checked.schema)
-    quarantine = table.filter(~F.col("valid")).select("source", "record_ref", "stream", "reasons", "raw")
+    quarantine = table.filter(~F.col("valid")).select("source", "record_ref", "stream", "reasons", "raw", "arrival")
     write_table(quarantine, lake.path("quality", "quarantine"), "stream", lake.fmt)
     return table.select("source", "record_ref", "stream", "valid", "reasons")
 
 
+def recover_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair quarantined records; write those that are valid then as Silver rows, and quarantine the rest again."""
+    lake = Lake(spark, data_dir)
+    failed = Q.validate_events(lake.records()).filter(~F.col("valid"))
+    quarantine = lake.path("quality", "quarantine")
+    write_table(failed, quarantine, "stream", lake.fmt)
+    recovered = recover(read_table(spark, quarantine, lake.fmt, schema=failed.schema))
+    path = lake.path("quality", "recovery")
+    write_table(recovered, path, "stream", lake.fmt)
+    table = read_table(spark, path, lake.fmt, schema=recovered.schema)
+    for kind in S.KINDS.values():
+        write_table(recovered_silver(table, kind), lake.path("recovered", kind.name), "event_date", lake.fmt)
+    remaining = table.filter(~F.col("valid")).select("source", "record_ref", "stream", "reasons", "raw", "arrival")
+    write_table(remaining, lake.path("quality", "quarantine_remaining"), "stream", lake.fmt)
+    return table.select(
+        "record_ref", F.col("sent_stream").alias("stream"), F.col("stream").alias("target_stream"), "event_timestamp",
+        F.col("valid").alias("recovered"), F.col("reasons").alias("remaining_reasons"),
+    )
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.quality_report(Lake(spark, data_dir).records())
 
@@ -331,6 +354,16 @@ def revenue_drops(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return I.revenue_drops(daily, first, as_of or last)
 
 
+def revenue_drop_causes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Every store's revenue drops by product, with products that were out of stock."""
+    lake = Lake(spark, data_dir)
+    pairs = I.daily_pair_revenue(lake.silver("sales")).checkpoint()
+    daily = pairs.groupBy("store_id", "event_date").agg(F.sum("_rev").cast("decimal(38,6)").alias("_rev"))
+    first, last = I.date_range(pairs)
+    drops = I.revenue_drops(daily, first, as_of or last).filter("is_drop")
+    return causes_of_drops(drops, pairs, _risk(lake))
+
+
 def demand_spikes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     lake = Lake(spark, data_dir)
     daily = I.daily_product_units(lake.silver("sales")).checkpoint()
@@ -389,6 +422,31 @@ def region_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, path, lake.fmt, schema=df.schema).select(*df.columns)
 
 
+def dashboard_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily facts per store and product, written with store, product and calendar dimensions.
+
+    Stops if a key of the facts does not have exactly one row in its dimension.
+    """
+    lake = Lake(spark, data_dir)
+    stores, catalog = lake.stores(), lake.catalog()
+    facts = dashboard.daily_facts(lake.silver("sales"), lake.silver("returns"), _risk(lake), stores, catalog)
+    path = lake.path("dashboard", "daily_facts")
+    write_table(facts, path, "event_date", lake.fmt)
+    table = read_table(spark, path, lake.fmt, schema=facts.schema).select(*facts.columns)
+    dimensions = {
+        "store_id": dashboard.with_unknown(stores, "store_id", "store_name"),
+        "product_id": dashboard.with_unknown(catalog, "product_id", "product_name"),
+        "event_date": dashboard.calendar(table),
+    }
+    for key, name in (("store_id", "stores"), ("product_id", "products"), ("event_date", "calendar")):
+        write_table(dimensions[key], lake.path("dashboard", name), None, lake.fmt)
+        written = read_table(spark, lake.path("dashboard", name), lake.fmt, schema=dimensions[key].schema)
+        wrong = dashboard.unmatched_keys(table, written, key).take(5)
+        if wrong:
+            raise ValueError(f"facts without exactly one row in dimension {name}: {[row[0] for row in wrong]}")
+    return table
+
+
 def payment_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales of older senders by payment status and day."""
     lake = Lake(spark, data_dir)

@@ -87,12 +87,8 @@ def _converted(p: Column) -> dict[str, Column]:
     return out
 
 
-def record_checks(records: DataFrame) -> DataFrame:
-    """Bronze records with every rule evaluated as a boolean column.
-
-    Adds ``rule_<name>`` flags, the Silver id, and the converted numbers
-    that the sales and inventory rules need.
-    """
+def record_rules() -> dict[str, Column]:
+    """Every rule as a boolean column over a Bronze record's ``stream`` and ``payload``: true if it fails."""
     p = F.col("payload")
     parsed = p.isNotNull()
     conv = _converted(p)
@@ -117,37 +113,40 @@ def record_checks(records: DataFrame) -> DataFrame:
     def when_parsed(cond: Column) -> Column:
         return parsed & F.coalesce(cond, F.lit(False))
 
-    return records.select(
-        "source",
-        "record_ref",
-        "stream",
-        "raw",
-        "arrival",
-        "landing_date",
-        F.when(parsed, F.coalesce(P.event_id_of(p), stand_in_id(F.col("record_ref")))).alias("silver_id"),
-        (~parsed).alias("rule_bad_json"),
-        when_parsed(ts.isNull()).alias("rule_bad_time"),
-        when_parsed(is_blank(P.field(p, "store_id"))).alias("rule_missing_store"),
-        when_parsed(is_blank(P.field(p, "product_id"))).alias("rule_missing_product"),
-        when_parsed(expected_type.isNull() | etype.isNull() | (etype != expected_type)).alias("rule_wrong_type"),
-        when_parsed(bad_number).alias("rule_bad_number"),
-        when_parsed(sale_or_return & (qty <= 0)).alias("rule_bad_quantity"),
-        when_parsed(money_negative).alias("rule_bad_money"),
-        when_parsed(
+    return {
+        "bad_json": ~parsed,
+        "bad_time": when_parsed(ts.isNull()),
+        "missing_store": when_parsed(is_blank(P.field(p, "store_id"))),
+        "missing_product": when_parsed(is_blank(P.field(p, "product_id"))),
+        "wrong_type": when_parsed(expected_type.isNull() | etype.isNull() | (etype != expected_type)),
+        "bad_number": when_parsed(bad_number),
+        "bad_quantity": when_parsed(sale_or_return & (qty <= 0)),
+        "bad_money": when_parsed(money_negative),
+        "total_mismatch": when_parsed(
             (stream == "sales")
             & qty.isNotNull()
             & conv["unit_price"].isNotNull()
             & conv["total_amount"].isNotNull()
             & (F.abs(exact(conv["total_amount"]) - exact(expected_total)) > F.lit(0.005))
-        ).alias("rule_total_mismatch"),
-        when_parsed((stream == "inventory") & stock.isNull()).alias("rule_null_stock"),
-        when_parsed((stream == "inventory") & reorder.isNull()).alias("rule_null_reorder_level"),
-        when_parsed(
+        ),
+        "null_stock": when_parsed((stream == "inventory") & stock.isNull()),
+        "null_reorder_level": when_parsed((stream == "inventory") & reorder.isNull()),
+        "flag_mismatch": when_parsed(
             (stream == "inventory")
             & stock.isNotNull()
             & reorder.isNotNull()
             & (flag.isNull() | (F.upper(trim_ws(flag)) != expected_flag))
-        ).alias("rule_flag_mismatch"),
+        ),
+    }
+
+
+def record_checks(records: DataFrame) -> DataFrame:
+    """Bronze records with their Silver id and a flag ``rule_<name>`` for every rule."""
+    payload = F.col("payload")
+    silver_id = F.when(payload.isNotNull(), F.coalesce(P.event_id_of(payload), stand_in_id(F.col("record_ref"))))
+    return records.select(
+        "source", "record_ref", "stream", "raw", "arrival", "landing_date", silver_id.alias("silver_id"),
+        *[failed.alias(f"rule_{name}") for name, failed in record_rules().items()],
     )
 
 
@@ -163,19 +162,17 @@ VALIDATION_REASONS = (
 )
 
 
+def failure_reasons() -> Column:
+    """Sorted names of the validation rules that a Bronze record fails."""
+    rules = record_rules()
+    return F.array_compact(F.array(*[F.when(rules[r], F.lit(r)) for r in sorted(VALIDATION_REASONS)]))
+
+
 def validate_events(records: DataFrame) -> DataFrame:
     """Each Bronze record with its sorted failure reasons and a valid flag."""
-    checks = record_checks(records)
-    reasons = F.array_compact(
-        F.array(*[F.when(F.col(f"rule_{r}"), F.lit(r)) for r in sorted(VALIDATION_REASONS)])
-    )
-    return checks.select(
-        "source",
-        "record_ref",
-        "stream",
-        (F.size(reasons) == 0).alias("valid"),
-        reasons.alias("reasons"),
-        "raw",
+    checked = records.withColumn("reasons", failure_reasons())
+    return checked.select(
+        "source", "record_ref", "stream", (F.size("reasons") == 0).alias("valid"), "reasons", "raw", "arrival"
     )
 
 
