@@ -22,7 +22,7 @@ DEFAULT_STARTED_AT = datetime(2026, 4, 22, tzinfo=timezone.utc)
 
 
 def ts_literal(value) -> Column:
-    """A timestamp literal from a datetime or an ISO-8601 string."""
+    """A timestamp literal from a datetime, an ISO-8601 string or a constant column."""
     return F.lit(value).cast("timestamp")
 
 

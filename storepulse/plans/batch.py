@@ -19,6 +19,7 @@ from storepulse.operators import gold as G
 from storepulse.operators import records as R
 from storepulse.operators import reports
 from storepulse.operators import silver as S
+from storepulse.plans import versions
 from storepulse.plans.context import Lake
 from storepulse.plans.merge import merge_silver, refresh_gold as refresh_partitions
 from storepulse.sources.tables import read_table, register_table, write_table
@@ -40,6 +41,14 @@ GOLD_COLUMNS = {
     "return_analysis": G.RETURN_ANALYSIS_COLUMNS,
 }
 
+# What the table versions hold records up to (None: all there are).
+VERSION_CUTOFFS = (
+    dt.datetime(2026, 4, 20, tzinfo=dt.timezone.utc),
+    dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc),
+    dt.datetime(2026, 5, 18, tzinfo=dt.timezone.utc),
+    None,
+)
+
 
 # --- shared steps -----------------------------------------------------------------
 
@@ -374,3 +383,12 @@ def scheduled_run(spark: SparkSession, data_dir: str, root: str | None = None) -
     path = lake.path("reports", "layer_counts_by_run")
     write_table(counts.withColumn("run_time", lake.run_ts), path, None, lake.fmt, mode="append")
     return read_table(spark, path, lake.fmt).filter(F.col("run_time") == lake.run_ts).drop("run_time")
+
+
+def table_versions(spark: SparkSession, data_dir: str, cutoffs=VERSION_CUTOFFS) -> DataFrame:
+    """Publish a version of all tables for each cutoff that has none; return how they changed each day's revenue."""
+    lake = Lake(spark, data_dir)
+    root = lasting_folder(spark, "versions")
+    for cutoff in cutoffs[versions.latest_version(spark, root):]:
+        versions.publish(spark, lake.hub(), lake.files(), root, cutoff)
+    return versions.revenue_history(spark, root)

@@ -8,17 +8,27 @@ keeps its progress in a checkpoint under the run's lake folder.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.operators import gold as G
 from storepulse.operators.bronze import DEFAULT_STARTED_AT
 from storepulse.plans.context import Lake
+from storepulse.session import lasting_folder, prepare
 from storepulse.sources.tables import read_table, write_table
 from storepulse.streaming import bronze as landing
-from storepulse.streaming import returns_stream, silver_stream
+from storepulse.streaming import consumer, returns_stream, silver_stream, top_products
 from storepulse.streaming.alerts import stockout_alerts as alerts_of
 
+# When the consumer was started and stopped (None: with the end of the input).
+CONSUMER_RUNS = (
+    (datetime(2026, 4, 22, tzinfo=timezone.utc), datetime(2026, 5, 6, tzinfo=timezone.utc)),
+    (datetime(2026, 5, 8, tzinfo=timezone.utc), datetime(2026, 5, 20, tzinfo=timezone.utc)),
+    (datetime(2026, 5, 21, tzinfo=timezone.utc), None),
+)
+
 
 def stream_to_bronze(spark: SparkSession, data_dir: str, started_at=DEFAULT_STARTED_AT) -> DataFrame:
     """Land every delivery in Bronze by stream and day; write the audit table."""
@@ -31,6 +41,24 @@ def stream_to_bronze(spark: SparkSession, data_dir: str, started_at=DEFAULT_STAR
     return landing.read_bronze(spark, bronze_path, lake.fmt).select(*landing.BRONZE_COLUMNS)
 
 
+def consumer_runs(spark: SparkSession, data_dir: str, start: str = "latest", runs=CONSUMER_RUNS) -> DataFrame:
+    """Run the consumer for each start and stop that it has not run for; report what every run landed."""
+    root = lasting_folder(prepare(spark), "consumer")
+    for started_at, stopped_at in runs:
+        consumer.consume(spark, data_dir, root, started_at, stopped_at, start)
+    return consumer.run_report(consumer.audit(spark, root))
+
+
+def live_top_products_stream(spark: SparkSession, data_dir: str, k: int = 10, delay_seconds: int = 3600) -> DataFrame:
+    """Best-selling products by units, counted from the Silver sales stream in state of a fixed size."""
+    lake = Lake(spark, data_dir)
+    silver = lake.path("silver", "sales_stream")
+    silver_stream.run(spark, data_dir, "sales", silver, lake.path("state", "sales_dedup"),
+                      lake.path("checkpoints", "silver_sales"), delay_seconds)
+    top_products.run(spark, silver, lake.path("gold", "top_products_stream"))
+    return top_products.ranking(spark, lake.path("gold", "top_products_stream"), k)
+
+
 def stream_silver(spark: SparkSession, data_dir: str, delay_seconds: int = 3600) -> DataFrame:
     """Continuous Silver from the delivery stream, one query per event kind.
 
