@@ -24,6 +24,7 @@ from storepulse.operators.drop_causes import revenue_drop_causes as causes_of_dr
 from storepulse.operators.forecast import demand_forecast as forecast_demand
 from storepulse.operators.purchases import match_returns_to_sales as match_purchases
 from storepulse.operators.recovery import recover, recovered_silver
+from storepulse.operators.transfers import stock_transfers as plan_transfers
 from storepulse.plans.context import Lake
 from storepulse.sources.tables import read_table, register_table, write_table
 
@@ -297,6 +298,13 @@ def replenishment_needs(spark: SparkSession, data_dir: str, as_of=None) -> DataF
     return I.replenishment_needs(I.current_stock(_risk(lake), lake.as_of(as_of)))
 
 
+def stock_transfers(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Spare stock that stores should send to others in their region."""
+    lake = Lake(spark, data_dir)
+    day = lake.as_of(as_of)
+    return plan_transfers(I.current_stock(_risk(lake), day), lake.stores(), day)
+
+
 def daily_stock_position(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """End-of-day stock per pair and day, written as a Gold table by day."""
     lake = Lake(spark, data_dir)
