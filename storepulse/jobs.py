@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.functions import payload as P
 from storepulse.operators import bronze as B
 from storepulse.operators import gold as G
 from storepulse.operators import insights as I
@@ -23,9 +24,10 @@ from storepulse.operators import dashboard
 from storepulse.operators.drop_causes import revenue_drop_causes as causes_of_drops
 from storepulse.operators.forecast import demand_forecast as forecast_demand
 from storepulse.operators.purchases import match_returns_to_sales as match_purchases
-from storepulse.operators.recovery import recover, recovered_silver
+from storepulse.operators.recovery import recover
 from storepulse.operators.transfers import stock_transfers as plan_transfers
 from storepulse.plans.context import Lake
+from storepulse.session import lasting_folder
 from storepulse.sources.tables import read_table, register_table, write_table
 
 GOLD_DATABASE = "retail_gold"
@@ -126,11 +128,16 @@ def route_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_audit(spark: SparkSession, data_dir: str, started_at=B.DEFAULT_STARTED_AT) -> DataFrame:
-    """Audit rows per delivery, appended to the lake's audit table."""
+    """Audit rows per delivery, added to the lake's audit table.
+
+    Each start has a part of its own there, which another run with the same start
+    replaces: no delivery is in it twice, and late repeats are counted.
+    """
     lake = Lake(spark, data_dir)
     audit = B.ingest_audit(lake.hub(), started_at)
-    path = lake.path("bronze", "ingest_audit")
-    write_table(audit, path, None, lake.fmt, mode="append")
+    start = spark.range(1).select(F.unix_micros(B.ts_literal(started_at))).first()[0]
+    path = f"{lasting_folder(spark, 'ingest_audit')}/start={start}"
+    write_table(audit, path, None, lake.fmt)
     return read_table(spark, path, lake.fmt, schema=audit.schema)
 
 
@@ -182,7 +189,7 @@ def standardize_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid and quarantined Bronze records; quarantine is written with raw text."""
+    """Check all Bronze records; write the valid ones as Silver and quarantine the others with raw text and reasons."""
     lake = Lake(spark, data_dir)
     checked = Q.validate_events(lake.records())
     path = lake.path("quality", "validated")
@@ -190,6 +197,9 @@ def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     table = read_table(spark, path, lake.fmt, schema=checked.schema)
     quarantine = table.filter(~F.col("valid")).select("source", "record_ref", "stream", "reasons", "raw", "arrival")
     write_table(quarantine, lake.path("quality", "quarantine"), "stream", lake.fmt)
+    parsed = table.withColumn("payload", P.parse_payload(F.col("raw")))
+    for kind in S.KINDS.values():
+        write_table(Q.valid_silver(parsed, kind), lake.path("silver", kind.name), "event_date", lake.fmt)
     return table.select("source", "record_ref", "stream", "valid", "reasons")
 
 
@@ -204,7 +214,7 @@ def recover_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(recovered, path, "stream", lake.fmt)
     table = read_table(spark, path, lake.fmt, schema=recovered.schema)
     for kind in S.KINDS.values():
-        write_table(recovered_silver(table, kind), lake.path("recovered", kind.name), "event_date", lake.fmt)
+        write_table(Q.valid_silver(table, kind), lake.path("recovered", kind.name), "event_date", lake.fmt)
     remaining = table.filter(~F.col("valid")).select("source", "record_ref", "stream", "reasons", "raw", "arrival")
     write_table(remaining, lake.path("quality", "quarantine_remaining"), "stream", lake.fmt)
     return table.select(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from storepulse.functions import payload as P
 from storepulse.functions.money import exact, line_total
 from storepulse.operators import records as R
+from storepulse.operators import silver as S
 from storepulse.operators.silver import stand_in_id
 
 # Numeric payload fields and the Silver reader that converts each.
@@ -176,6 +177,12 @@ def validate_events(records: DataFrame) -> DataFrame:
     )
 
 
+def valid_silver(checked: DataFrame, kind: S.Kind) -> DataFrame:
+    """Silver rows of one kind from the valid ones among checked records that have their ``payload``."""
+    valid = checked.filter(F.col("valid") & (F.col("stream") == kind.stream))
+    return S.build_silver(valid, kind)
+
+
 def quality_report(records: DataFrame) -> DataFrame:
     """Checked and failed records per stream and rule."""
     checks = record_checks(records).filter(F.col("stream").isin(*STREAMS))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from storepulse.functions import payload as P
 from storepulse.operators import quality as Q
-from storepulse.operators import silver as S
 
 # Time layouts of some senders that are read as UTC: the form of the text, and its pattern.
 OTHER_LAYOUTS = (
@@ -56,9 +55,3 @@ def repaired_records(quarantine: DataFrame) -> DataFrame:
 def recover(quarantine: DataFrame) -> DataFrame:
     """Repaired records, each with what is still wrong with it (``reasons``) and whether it is ``valid`` now."""
     return repaired_records(quarantine).withColumn("reasons", Q.failure_reasons()).withColumn("valid", F.size("reasons") == 0)
-
-
-def recovered_silver(recovered: DataFrame, kind: S.Kind) -> DataFrame:
-    """Valid records of one kind typed as in Silver, one row for each event id."""
-    rows = recovered.filter(F.col("valid") & (F.col("stream") == kind.stream)).drop("event_timestamp")
-    return S.to_stored(S.with_lineage(S.latest_parsed(S.typed_events(rows, kind))), kind)

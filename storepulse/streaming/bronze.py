@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions import payload as P
 from storepulse.operators import records as R
-from storepulse.operators.bronze import DEFAULT_STARTED_AT, event_status, ts_literal
+from storepulse.operators.bronze import DEFAULT_STARTED_AT, event_status, landing_folder, ts_literal
 from storepulse.sources.inputs import ENVELOPE_SCHEMA, table_path
 from storepulse.sources.tables import read_table, write_table
 
@@ -35,6 +35,10 @@ BRONZE_COLUMNS = [
     "body",
 ]
 BRONZE_PARTITIONS = ["stream", "year", "month", "day"]
+BRONZE_SCHEMA = (
+    "stream string, partition_id string, sequence_number bigint, enqueued_time timestamp, event_id string, "
+    "event_status string, body string, year string, month string, day string"
+)
 
 
 def with_bronze_columns(envelopes: DataFrame, started_at=DEFAULT_STARTED_AT) -> DataFrame:
@@ -90,7 +94,8 @@ def stream_landing(
     """Land every delivery not landed before, then stop (available-now).
 
     Every row is appended as it comes, however late, so no state is kept.
-    Repeats of a delivery collapse when Bronze is read.
+    Repeats of a delivery collapse when Bronze is read.  The audit table is made
+    from what has landed, without reading the bodies again.
     """
     rows = with_bronze_columns(envelope_stream(spark, data_dir), started_at)
     query = (
@@ -102,39 +107,26 @@ def stream_landing(
         .trigger(availableNow=True)
         .start()
     )
-    queries = [query]
+    query.awaitTermination()
     if audit_path is not None:
-        audit = rows.select(
-            "stream",
-            "partition_id",
-            "sequence_number",
-            "enqueued_time",
-            ts_literal(started_at).alias("started_at"),
-            "event_status",
-            F.concat(
-                F.lit("bronze/"), F.col("stream"), F.lit("/year="), F.col("year"), F.lit("/month="), F.col("month"),
-                F.lit("/day="), F.col("day"),
-            ).alias("landing_folder"),
-        )
-        queries.append(
-            audit.writeStream.format("parquet")
-            .option("path", audit_path)
-            .option("checkpointLocation", checkpoint.rstrip("/") + "-audit")
-            .outputMode("append")
-            .trigger(availableNow=True)
-            .start()
-        )
-    for q in queries:
-        q.awaitTermination()
+        write_table(landing_audit(read_table(spark, bronze_path, schema=BRONZE_SCHEMA), started_at), audit_path, None)
+
+
+def landing_audit(landed: DataFrame, started_at=DEFAULT_STARTED_AT) -> DataFrame:
+    """One audit row per delivery in Bronze, with the number of times that it came."""
+    day = F.make_date(*[F.any_value(part).cast("int") for part in ("year", "month", "day")])
+    return landed.groupBy(*R.POSITION).agg(
+        F.any_value("enqueued_time").alias("enqueued_time"), F.any_value("event_status").alias("event_status"),
+        day.alias("_day"), F.count("*").alias("deliveries"),
+    ).select(
+        *R.POSITION, "enqueued_time", ts_literal(started_at).alias("started_at"), "event_status",
+        landing_folder(F.col("stream"), F.col("_day")).alias("landing_folder"), "deliveries",
+    )
 
 
 def read_bronze(spark: SparkSession, bronze_path: str, fmt: str = "parquet") -> DataFrame:
     """Landed deliveries, each once."""
-    schema = (
-        "stream string, partition_id string, sequence_number bigint, enqueued_time timestamp, event_id string, "
-        "event_status string, body string, year string, month string, day string"
-    )
-    return read_table(spark, bronze_path, fmt, schema=schema).dropDuplicates(["stream", "partition_id", "sequence_number"])
+    return read_table(spark, bronze_path, fmt, schema=BRONZE_SCHEMA).dropDuplicates(R.POSITION)
 
 
 def landing_date_of(year: Column, month: Column, day: Column) -> Column:
@@ -176,35 +168,52 @@ def bronze_records_from_landing(
 LINE_FIELDS = ("event_type", "event_time", "store_id", "product_id")
 
 
+# First character of lines that hold a body in URL encoding; no JSON text starts with it.
+ENCODED = "%"
+
+
+def body_line(body: Column) -> Column:
+    """A body as exactly one line.
+
+    JSON objects lose only the line breaks between their fields.  Other bodies
+    stay as they are, unless they have line breaks, or start like an encoded line:
+    these are URL-encoded.
+    """
+    encoded = F.concat(F.lit(ENCODED), F.url_encode(body))
+    return F.when(P.parse_payload(body).isNotNull(), F.regexp_replace(body, r"[\r\n]\s*", "")).otherwise(
+        F.when(body.rlike(r"[\r\n]") | body.startswith(ENCODED), encoded).otherwise(body)
+    )
+
+
+def line_body(line: Column) -> Column:
+    """The body that :func:`body_line` wrote; lines of other writers stay as they are."""
+    decoded = F.try_url_decode(F.substring(line, 2, 2**31 - 1))
+    return F.when(line.startswith(ENCODED), F.coalesce(decoded, line)).otherwise(line)
+
+
 def write_json_lines(bronze: DataFrame, root: str, streams) -> None:
     """One body per line under ``root/<stream>/year=/month=/day=``."""
     for stream in streams:
-        part = bronze.filter(F.col("stream") == stream).select(F.col("body").alias("value"), "year", "month", "day")
+        part = bronze.filter(F.col("stream") == stream).select(body_line(F.col("body")).alias("value"), "year", "month", "day")
         write_table(part, os.path.join(root, stream), ["year", "month", "day"], "text")
 
 
 def read_json_lines(spark: SparkSession, root: str, streams) -> DataFrame:
     """Read line-delimited Bronze back with a declared schema, one row per line.
 
-    Lines that are not JSON objects are kept whole in ``corrupt_record``.
+    Lines that are not JSON objects are kept whole in ``corrupt_record``.  Stream
+    and day come from the path of each file, so that a stream without files is no
+    special case.
     """
-    out = None
-    for stream in streams:
-        lines = spark.read.schema("value string, year string, month string, day string").text(
-            os.path.join(root, stream)
-        )
-        p = P.parse_payload(F.col("value"))
-        part = lines.select(
-            F.lit(stream).alias("stream"),
-            "year",
-            "month",
-            "day",
-            P.event_id_of(p).alias("event_id"),
-            *[P.field(p, f).alias(f) for f in LINE_FIELDS],
-            F.when(p.isNull(), F.col("value")).alias("corrupt_record"),
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    lines = spark.read.schema("value string").option("recursiveFileLookup", True).text([os.path.join(root, stream) for stream in streams])
+    folder = lambda group: F.regexp_extract("_metadata.file_path", r"([^/]+)/year=(\d+)/month=(\d+)/day=(\d+)/[^/]+$", group)
+    p = P.parse_payload(F.col("value"))
+    return lines.select(
+        *[folder(i).alias(name) for i, name in enumerate(("stream", "year", "month", "day"), 1)],
+        P.event_id_of(p).alias("event_id"),
+        *[P.field(p, f).alias(f) for f in LINE_FIELDS],
+        F.when(p.isNull(), line_body(F.col("value"))).alias("corrupt_record"),
+    )
 
 
 # --- compaction of the legacy landing --------------------------------------------

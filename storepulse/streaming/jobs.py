@@ -31,8 +31,8 @@ CONSUMER_RUNS = (
 
 
 def stream_to_bronze(spark: SparkSession, data_dir: str, started_at=DEFAULT_STARTED_AT) -> DataFrame:
-    """Land every delivery in Bronze by stream and day; write the audit table."""
-    lake = Lake(spark, data_dir)
+    """Land every delivery that has not landed yet in Bronze by stream and day; write the audit table."""
+    lake = Lake(spark, data_dir, lasting_folder(prepare(spark), "landing"))
     bronze_path = lake.path("bronze", "landed")
     landing.stream_landing(
         spark, data_dir, bronze_path, lake.path("checkpoints", "bronze"), started_at,

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 from storepulse import jobs
+from storepulse.operators import quality as Q
 from storepulse.operators import recovery
 from storepulse.operators import silver as S
 
@@ -40,7 +41,7 @@ def test_repairs_and_remaining_reasons(spark):
     micros = lambda when: when and round(when.timestamp() * 1_000_000)
     got = {r[0]: tuple(r)[1:] for r in recovered.selectExpr("record_ref", "sent_stream", "stream", "unix_micros(event_timestamp)", "reasons", "valid").collect()}
     assert got == {name: (c[1], c[2], micros(c[3]), c[4], not c[4]) for name, c in cases.items()}
-    silver = recovery.recovered_silver(recovered, S.SALES).collect()
+    silver = Q.valid_silver(recovered, S.SALES).collect()
     assert [(r.event_id, r.quantity, r.event_date) for r in silver] == [("e", 1, SENT.date())]
 
 
