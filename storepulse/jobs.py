@@ -224,7 +224,7 @@ def recover_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.quality_report(Lake(spark, data_dir).records())
+    return Q.quality_report(Lake(spark, data_dir).records(distinct=False))
 
 
 def handle_nulls(spark: SparkSession, data_dir: str) -> DataFrame:

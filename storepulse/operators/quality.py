@@ -184,8 +184,12 @@ def valid_silver(checked: DataFrame, kind: S.Kind) -> DataFrame:
 
 
 def quality_report(records: DataFrame) -> DataFrame:
-    """Checked and failed records per stream and rule."""
-    checks = record_checks(records).filter(F.col("stream").isin(*STREAMS))
+    """Checked and failed records per stream and rule; a repeated delivery counts once.
+
+    Repeats are dropped after the checks, so that no bodies are shuffled.
+    """
+    checks = record_checks(records).filter(F.col("stream").isin(*STREAMS)).drop("source", "raw", "arrival", "landing_date")
+    checks = checks.dropDuplicates(["stream", "record_ref"])
     all_rules = sorted({r for rules in STREAM_RULES.values() for r in rules if r != "duplicate_id"})
     # Records per (stream, id) are combined map-side; every record beyond
     # the first of an id is a duplicate.  This avoids a distinct count,

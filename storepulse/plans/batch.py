@@ -326,22 +326,14 @@ def build_all(lake: Lake, records: DataFrame) -> dict[str, DataFrame]:
 def replay_range(
     spark: SparkSession, data_dir: str, start_date=dt.date(2026, 4, 15), end_date=dt.date(2026, 4, 21)
 ) -> DataFrame:
-    """Reprocess Bronze landing dates in [start, end] through merge and refresh."""
-    lake = Lake(spark, data_dir)
-    bronze_path = lake.path("bronze", "landed")
-    landing.land_batch(lake.hub(), bronze_path, lake.fmt)
-    records = landing.bronze_records_from_landing(spark, bronze_path, lake.files(), lake.fmt)
-    build_all(lake, records)
-    in_range = landing.bronze_records_from_landing(
-        spark, bronze_path, lake.files(), lake.fmt, start_date=start_date, end_date=end_date
-    )
-    staged = lake.path("staging", "replay-records")
-    write_table(in_range.drop("payload"), staged, None, lake.fmt)
-    replay = read_table(spark, staged, lake.fmt).withColumn("payload", P.parse_payload(F.col("raw")))
-    apply_records(lake, replay, "replay")
-    return replay.filter(F.col("stream").isin(*KINDS)).groupBy("stream", "landing_date").agg(
-        F.count(F.lit(1)).alias("records_replayed")
-    )
+    """Reprocess Bronze landing dates in [start, end] through merge and refresh.
+
+    The lake is that of ``incremental_ingest``: what no run has taken yet is taken
+    first, and nothing is rebuilt.
+    """
+    root = lasting_folder(prepare(spark), "incremental")
+    ingest.run(spark, data_dir, root)
+    return ingest.replay(spark, root, start_date, end_date)
 
 
 # --- incremental and scheduled runs ---------------------------------------------------

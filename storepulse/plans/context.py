@@ -66,9 +66,9 @@ class Lake:
         """Distinct deliveries of the stream, parsed, as Bronze records."""
         return R.message_records(self.hub(), distinct=True)
 
-    def records(self, streams=None) -> DataFrame:
-        """Bronze records of both sources (distinct deliveries and json files)."""
-        return R.bronze_records(self.hub(), self.files(), streams=streams, distinct=True)
+    def records(self, streams=None, distinct: bool = True) -> DataFrame:
+        """Bronze records of both sources (deliveries, each once if ``distinct``, and json files)."""
+        return R.bronze_records(self.hub(), self.files(), streams=streams, distinct=distinct)
 
     def silver(self, kind: str, lineage: bool = False) -> DataFrame:
         """Silver rows of one kind computed from the raw inputs."""

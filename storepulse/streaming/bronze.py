@@ -9,7 +9,6 @@ loses nor repeats deliveries.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import re
 
@@ -63,11 +62,6 @@ def bronze_rows(hub: DataFrame, started_at=DEFAULT_STARTED_AT) -> DataFrame:
     return with_bronze_columns(R.distinct_deliveries(hub), started_at)
 
 
-def land_batch(hub: DataFrame, path: str, fmt: str = "parquet", started_at=DEFAULT_STARTED_AT) -> None:
-    """Batch landing of all deliveries (the same rows the stream lands)."""
-    write_table(bronze_rows(hub, started_at), path, BRONZE_PARTITIONS, fmt)
-
-
 def envelope_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = 100) -> DataFrame:
     """The delivery table read as a stream with the declared envelope schema.
 
@@ -129,36 +123,9 @@ def read_bronze(spark: SparkSession, bronze_path: str, fmt: str = "parquet") ->
     return read_table(spark, bronze_path, fmt, schema=BRONZE_SCHEMA).dropDuplicates(R.POSITION)
 
 
-def landing_date_of(year: Column, month: Column, day: Column) -> Column:
-    return F.make_date(year.cast("int"), month.cast("int"), day.cast("int"))
-
-
-def bronze_records_from_landing(
-    spark: SparkSession,
-    bronze_path: str,
-    files: DataFrame,
-    fmt: str = "parquet",
-    start_date: dt.date | None = None,
-    end_date: dt.date | None = None,
-) -> DataFrame:
-    """Bronze records from the landed deliveries plus the legacy files.
-
-    With a date range, only Bronze folders in range are read (the filter is
-    on partition columns) and only files whose folder date is in range.
-    """
-    bronze = read_bronze(spark, bronze_path, fmt)
-    if start_date is not None or end_date is not None:
-        day = landing_date_of(F.col("year"), F.col("month"), F.col("day"))
-        if start_date is not None:
-            bronze = bronze.filter(day >= F.lit(start_date))
-        if end_date is not None:
-            bronze = bronze.filter(day <= F.lit(end_date))
-        fdate = R.folder_date(F.col("path"))
-        if start_date is not None:
-            files = files.filter(fdate >= F.lit(start_date))
-        if end_date is not None:
-            files = files.filter(fdate <= F.lit(end_date))
-    envelopes = bronze.select("stream", "partition_id", "sequence_number", "enqueued_time", "body")
+def bronze_records_from_landing(spark: SparkSession, bronze_path: str, files: DataFrame, fmt: str = "parquet") -> DataFrame:
+    """Bronze records from the landed deliveries plus the legacy files."""
+    envelopes = read_bronze(spark, bronze_path, fmt).select("stream", "partition_id", "sequence_number", "enqueued_time", "body")
     messages = R.message_records(envelopes, distinct=False).select(*R.RECORD_COLUMNS)
     return messages.unionByName(R.file_records(files).select(*R.RECORD_COLUMNS))
 

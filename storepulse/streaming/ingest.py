@@ -15,8 +15,9 @@ remembered (see :func:`storepulse.plans.merge.merge_silver`).
 from __future__ import annotations
 
 import re
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions import payload as P
@@ -33,12 +34,14 @@ GOLD = {
     "inventory": ("inventory_risk", G.inventory_risk),
     "returns": ("return_analysis", G.return_analysis),
 }
-BRONZE_SCHEMA = "record_ref string, raw string, arrival timestamp, batch bigint, stream string"
+BRONZE_SCHEMA = "record_ref string, raw string, arrival timestamp, batch bigint, stream string, landing_date date"
+BRONZE_PARTITIONS = ["batch", "stream", "landing_date"]
 
 
-def bronze(spark: SparkSession, root: str) -> DataFrame:
-    """All records that runs have taken, each once."""
-    return read_table(spark, f"{root}/bronze", schema=BRONZE_SCHEMA).dropDuplicates(["stream", "record_ref"])
+def bronze(spark: SparkSession, root: str, wanted: Column | None = None) -> DataFrame:
+    """The records that runs have taken, each once; all, or those in the ``wanted`` folders."""
+    records = read_table(spark, f"{root}/bronze", schema=BRONZE_SCHEMA)
+    return (records if wanted is None else records.filter(wanted)).dropDuplicates(["stream", "record_ref"])
 
 
 def silver(spark: SparkSession, root: str, kind: str) -> DataFrame:
@@ -58,12 +61,12 @@ def make_tables(spark: SparkSession, root: str) -> None:
         empty = spark.createDataFrame([], S.stored_schema(S.KINDS[kind]))
         write_table(empty, f"{root}/silver/{kind}", "event_date", mode="append")
         write_table(G.with_gold_stamp(build(empty)), f"{root}/gold/{name}", "event_date", mode="append")
-    write_table(spark.createDataFrame([], BRONZE_SCHEMA), f"{root}/bronze", ["batch", "stream"], mode="append")
+    write_table(spark.createDataFrame([], BRONZE_SCHEMA), f"{root}/bronze", BRONZE_PARTITIONS, mode="append")
 
 
 def waiting_records(spark: SparkSession, data_dir: str, files_per_trigger: int | None) -> DataFrame:
     """Records of both inputs as a stream of their part files."""
-    columns = ["record_ref", "raw", "arrival", "stream"]
+    columns = ["record_ref", "raw", "arrival", "stream", "landing_date"]
     messages = R.message_records(envelope_stream(spark, data_dir, files_per_trigger), distinct=False).select(*columns)
     reader = spark.readStream.schema(LANDED_FILE_SCHEMA)
     if files_per_trigger is not None:
@@ -74,11 +77,20 @@ def waiting_records(spark: SparkSession, data_dir: str, files_per_trigger: int |
 
 def apply_batch(spark: SparkSession, records: DataFrame, batch_id: int, root: str) -> None:
     """Keep one batch of records in Bronze and bring Silver and Gold up to date with it."""
-    write_table(records, f"{root}/bronze/batch={batch_id}", "stream")
+    write_table(records, f"{root}/bronze/batch={batch_id}", BRONZE_PARTITIONS[1:])
     kept = read_table(spark, f"{root}/bronze", schema=BRONZE_SCHEMA).filter(F.col("batch") == batch_id)
+    merge_records(spark, kept, root, f"batch={batch_id}")
+
+
+def merge_records(spark: SparkSession, records: DataFrame, root: str, name_of_step: str) -> None:
+    """Merge Bronze records into the Silver tables and refresh the Gold dates that this touches.
+
+    A step that was stopped is repeated under the same name: its notes on what it
+    had touched are kept there.
+    """
     for kind, (name, build) in GOLD.items():
-        staged = f"{root}/staging/batch={batch_id}/{kind}"
-        new = kept.filter(F.col("stream") == kind).withColumn("payload", P.parse_payload(F.col("raw")))
+        staged = f"{root}/staging/{name_of_step}/{kind}"
+        new = records.filter(F.col("stream") == kind).withColumn("payload", P.parse_payload(F.col("raw")))
         touched = merge_silver(spark, f"{root}/silver/{kind}", S.typed_events(new, S.KINDS[kind]), S.KINDS[kind], f"{staged}/silver")
         refresh_gold(spark, f"{root}/silver/{kind}", f"{root}/gold/{name}", touched, build, f"{staged}/gold",
                      silver_schema=S.stored_schema(S.KINDS[kind]))
@@ -101,6 +113,16 @@ def run(spark: SparkSession, data_dir: str, root: str, files_per_trigger: int |
     query.awaitTermination()
 
 
+def replay(spark: SparkSession, root: str, start: date, end: date) -> DataFrame:
+    """Merge the records landed from ``start`` to ``end`` again; return how many there are per stream and day.
+
+    Only the Bronze folders of these days are read.
+    """
+    in_range = bronze(spark, root, F.col("landing_date").between(F.lit(start), F.lit(end)))
+    merge_records(spark, in_range, root, f"replay={start}_{end}")
+    return in_range.groupBy("stream", "landing_date").agg(F.count("*").alias("records_replayed"))
+
+
 def progress(spark: SparkSession, root: str) -> DataFrame:
     """``stream``, ``records_processed`` over all runs, and ``silver_rows``."""
     taken = bronze(spark, root).groupBy("stream").agg(F.count("*").alias("taken"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -12,6 +13,7 @@ from storepulse.plans import batch
 from storepulse.session import LAKE_CONF
 from storepulse.sources.inputs import LANDED_FILE_SCHEMA
 from storepulse.sources.tables import read_table
+from storepulse.streaming import ingest
 from storepulse.streaming import jobs as streams
 from tests.compare import rows
 from tests.test_streams import T0, add_file, delivery
@@ -51,6 +53,25 @@ def test_landing_goes_on_and_counts_repeats(lake):
     assert rows(side.toPandas(), side.columns) == rows(audit.toPandas(), side.columns)
 
 
+def test_replay_repairs_the_days_in_range(lake):
+    folder, day = tempfile.mkdtemp(prefix="replayed-"), 1440
+    add_file(lake, folder, [delivery("sales", n, n * day, f"e{n}", n * day, total_amount=1.0) for n in range(4)] * 2)
+    lake.createDataFrame([], LANDED_FILE_SCHEMA).write.parquet(f"{folder}/landed_files.parquet")
+    batch.incremental_ingest(lake, folder)
+    root = f"{lake.conf.get(LAKE_CONF)}/incremental"
+    tables = lambda: [rows(t.toPandas(), t.columns[:9]) for t in (ingest.silver(lake, root, "sales"), ingest.gold(lake, root, "sales").drop("_gold_processed_ts"))]
+    whole = tables()
+    # Two days are lost from Silver; the replay covers one of them and the day after it.
+    silver = ingest.silver(lake, root, "sales").filter("event_id IN ('e0', 'e3')").checkpoint()
+    days = [(T0 + dt.timedelta(days=n)).date() for n in range(4)]
+    silver.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("event_date").parquet(f"{root}/silver/sales")
+    replayed = batch.replay_range(lake, folder, days[2], days[3])
+    assert sorted(tuple(r) for r in replayed.collect()) == [("sales", days[2], 1), ("sales", days[3], 1)]
+    assert {r.event_id for r in ingest.silver(lake, root, "sales").collect()} == {"e0", "e2", "e3"}
+    batch.replay_range(lake, folder, days[0], days[3])
+    assert tables() == whole
+
+
 def test_valid_records_reach_silver(lake, monkeypatch):
     folder = tempfile.mkdtemp(prefix="checked-")
     good = delivery("sales", 1, 0, "a", 0, event_type="SALE")
