@@ -162,7 +162,7 @@ def legacy_file_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.schema_profile(Lake(spark, data_dir).records())
+    return B.schema_profile(Lake(spark, data_dir).records(distinct=False))
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

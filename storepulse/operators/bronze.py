@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions import payload as P
@@ -183,53 +183,43 @@ def legacy_file_import(files: DataFrame) -> DataFrame:
 
 
 def schema_profile(records: DataFrame) -> DataFrame:
-    """How often each top-level field appears per source and stream."""
-    objs = records.filter(F.col("payload").isNotNull())
-    totals = objs.groupBy("source", "stream").agg(F.count(F.lit(1)).alias("_objects"))
-    entries = objs.select("source", "stream", F.explode(F.map_entries("payload")).alias("e"))
-    counts = entries.groupBy("source", "stream", F.col("e.key").alias("field")).agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("e.value").isNull()).alias("present_null"),
-    )
-    joined = counts.join(totals, ["source", "stream"], "left")
-    return joined.select(
-        "source",
-        "stream",
-        "field",
-        "records",
-        "present_null",
-        (F.col("records") / F.col("_objects")).alias("share"),
-    )
+    """How often each top-level field appears per source and stream; a repeated delivery counts once.
+
+    Repeats are dropped after parsing, so that the shuffle carries field names and
+    no bodies.  An entry without a name stands for the object itself.
+    """
+    sent = F.transform(F.map_entries("payload"), lambda e: F.struct(e["key"].alias("field"), e["value"].isNull().alias("empty")))
+    itself = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(False).alias("empty")))
+    objects = records.select("source", "stream", "record_ref", F.concat(itself, sent).alias("fields"))
+    entries = objects.dropDuplicates(["source", "stream", "record_ref"]).select("source", "stream", F.inline("fields"))
+    counts = entries.groupBy("source", "stream", "field").agg(F.count("*").alias("records"), F.count_if("empty").alias("present_null"))
+    total = F.max(F.when(F.col("field").isNull(), F.col("records"))).over(Window.partitionBy("source", "stream"))
+    return counts.withColumn("share", F.col("records") / total).filter(F.col("field").isNotNull())
 
 
 def duplicate_report(hub: DataFrame) -> DataFrame:
-    """Repeated deliveries, resends and corrections per stream."""
-    rows = hub.groupBy("stream").agg(F.count(F.lit(1)).alias("rows"))
-    recs = R.message_records(hub).withColumn("event_id", P.event_id_of(F.col("payload")))
-    positions = recs.groupBy("stream").agg(
-        F.count(F.lit(1)).alias("positions"),
-        F.count_if(F.col("event_id").isNotNull()).alias("identified_positions"),
+    """Repeated deliveries, resends and corrections per stream.
+
+    One scan; bodies are compared by their SHA-256, so none is shuffled.
+    """
+    recs = R.message_records(hub, distinct=False).select(
+        *R.POSITION, P.event_id_of(F.col("payload")).alias("event_id"), F.sha2("raw", 256).alias("body")
     )
-    per_id = (
-        recs.filter(F.col("event_id").isNotNull())
-        .groupBy("stream", "event_id")
-        .agg(F.count(F.lit(1)).alias("_positions"), F.count_distinct("raw").alias("_bodies"))
+    per_position = recs.groupBy(*R.POSITION).agg(
+        F.count("*").alias("copies"), F.any_value("event_id").alias("event_id"), F.any_value("body").alias("body")
     )
-    ids = per_id.groupBy("stream").agg(
-        F.count(F.lit(1)).alias("distinct_ids"),
-        F.count_if(F.col("_positions") >= 2).alias("resent_ids"),
-        F.count_if(F.col("_bodies") >= 2).alias("changed_ids"),
+    per_id = per_position.groupBy("stream", "event_id").agg(
+        F.sum("copies").alias("copies"), F.count("*").alias("positions"), (F.min("body") != F.max("body")).alias("changed")
     )
-    out = rows.join(positions, "stream", "left").join(ids, "stream", "left")
-    return out.select(
-        "stream",
-        "rows",
-        "positions",
-        (F.col("rows") - F.col("positions")).alias("repeated_rows"),
-        "identified_positions",
-        F.coalesce("distinct_ids", F.lit(0)).cast("bigint").alias("distinct_ids"),
-        F.coalesce("resent_ids", F.lit(0)).cast("bigint").alias("resent_ids"),
-        F.coalesce("changed_ids", F.lit(0)).cast("bigint").alias("changed_ids"),
+    known = F.col("event_id").isNotNull()
+    return per_id.groupBy("stream").agg(
+        F.sum("copies").alias("rows"),
+        F.sum("positions").alias("positions"),
+        F.sum(F.col("copies") - F.col("positions")).alias("repeated_rows"),
+        F.sum(F.when(known, F.col("positions")).otherwise(0)).alias("identified_positions"),
+        F.count("event_id").alias("distinct_ids"),
+        F.count_if(known & (F.col("positions") >= 2)).alias("resent_ids"),
+        F.count_if(known & F.col("changed")).alias("changed_ids"),
     )
 
 
@@ -274,10 +264,9 @@ def stream_throughput(hub: DataFrame, started_at=DEFAULT_STARTED_AT) -> DataFram
 
 def timed_deliveries(hub: DataFrame) -> DataFrame:
     """Distinct parseable deliveries whose event time parses."""
-    recs = R.message_records(hub).filter(F.col("payload").isNotNull())
-    ts = P.parse_event_time(P.event_time_text(F.col("payload")))
-    return recs.select("stream", "partition_id", "sequence_number", F.col("arrival").alias("enqueued_time"),
-                       ts.alias("event_timestamp")).filter(F.col("event_timestamp").isNotNull())
+    time = P.parse_event_time(P.event_time_text(F.col("payload")))
+    rows = parsed_then_distinct(hub, [*R.POSITION, F.col("arrival").alias("enqueued_time"), time.alias("event_timestamp")])
+    return rows.filter(F.col("event_timestamp").isNotNull())
 
 
 def delay_percentiles(hub: DataFrame, accuracy: int = 10000) -> DataFrame:
