@@ -307,8 +307,7 @@ def apply_records(lake: Lake, records: DataFrame, tag: str) -> dict[str, list]:
                                lake.path("staging", f"{tag}-{kind}"), lake.run_ts, lake.fmt)
         name = GOLD_OF[kind]
         refresh_partitions(lake.spark, silver_path, lake.path("gold", name), touched, GOLD_BUILD[name],
-                           lake.path("staging", f"{tag}-{name}"), lake.run_ts, lake.fmt,
-                           silver_schema=S.stored_schema(S.KINDS[kind]))
+                           lake.run_ts, lake.fmt, silver_schema=S.stored_schema(S.KINDS[kind]))
         touched_by_kind[kind] = touched
     return touched_by_kind
 

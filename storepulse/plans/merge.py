@@ -2,25 +2,34 @@
 
 Parquet has no MERGE, so a merge rewrites only the ``event_date``
 partitions it touches: the old dates of replaced rows and the dates of the
-winners.  New partition contents are staged first and then swapped in with
-dynamic partition overwrite, so the target is never read and overwritten in
-the same step, and replaying a batch gives the same files.  A date left
-without rows is removed, so no stale partition survives a correction that
-moved an event to another day.
+winners.  Ids and event times alone decide which dates these are, and on which
+date each event stays.  Then the records move once: to the tasks of their date,
+where the survivor of each id is typed and written.  Dynamic partition overwrite
+swaps the new contents in when all of them are written, and replaying a batch
+gives the same rows.  A date left without rows is removed, so no stale partition
+survives a correction that moved an event to another day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storepulse.functions import payload as P
 from storepulse.operators import silver as S
 from storepulse.operators.gold import with_gold_stamp
 from storepulse.sources.tables import read_table, write_table
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Day number of rows without a date.
+NO_DAY = -(2**31)
+DATES_SCHEMA = "day int, leaves string, touched boolean, stays boolean, versions bigint"
+# What decides between the versions of an event, in this order, after its id.
+VERSION = ["event_id", "event_timestamp", "arrival", "raw", "record_ref", *S.LINEAGE[1:]]
+# A date with more records than this is written by several tasks.
+ROWS_PER_TASK = 500_000
 
 
 def date_filter(column: str, dates: list) -> F.Column:
@@ -45,32 +54,77 @@ def remove_dir(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def overwrite_partitions(
-    spark: SparkSession,
-    rows: DataFrame,
-    table_path: str,
-    touched: list,
-    staging_path: str,
-    column: str = "event_date",
-    fmt: str = "parquet",
-    may_remove: bool = True,
-) -> None:
-    """Replace the ``touched`` partitions of a table with ``rows``.
+def remove_emptied(spark: SparkSession, table_path: str, touched: list, present: set) -> None:
+    """Remove the partitions of ``touched`` dates that have no rows any more."""
+    for value in touched:
+        if value not in present:
+            remove_dir(spark, partition_dir(table_path, "event_date", value))
 
-    ``rows`` must hold the complete new contents of those partitions.
-    Partitions in ``touched`` that ``rows`` leaves empty are removed when
-    ``may_remove`` says the table belongs to this run.
+
+def day_number(event_date: F.Column) -> F.Column:
+    """Dates as numbers, so that rows without a date can be grouped and compared like others."""
+    return F.coalesce(F.unix_date(event_date), F.lit(NO_DAY))
+
+
+def dates_of_versions(target: DataFrame, changes: DataFrame) -> DataFrame:
+    """What a merge does to each date: one row per ``day``, and one per id that leaves it (``leaves``).
+
+    ``touched`` tells whether rows of the date are inserted or replaced, ``stays``
+    whether any remain, and ``versions`` how many records compete there.
     """
-    write_table(rows, staging_path, column, fmt)
-    staged = read_table(spark, staging_path, fmt, schema=rows.schema)
-    present = {r[0] for r in staged.select(column).distinct().collect()}
-    staged.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).save(
-        table_path
+    old = target.select("event_id", "event_timestamp", "event_date", F.lit(True).alias("_parsed"), F.lit(True).alias("stored"))
+    new = changes.select("event_id", "event_timestamp", "event_date", "_parsed", F.lit(False).alias("stored"))
+    same_id = Window.partitionBy("event_id")
+    # The survivor has the latest event time, so its date is known without the records.
+    ranked = old.unionByName(new).select(
+        "event_id", "_parsed", "stored", day_number(F.col("event_date")).alias("day"),
+        day_number(F.to_date(F.max("event_timestamp").over(same_id))).alias("last_day"),
+        F.max(~F.col("stored")).over(same_id).alias("changed"),
+    ).filter("_parsed")
+    stays = F.col("day") == F.col("last_day")
+    return ranked.groupBy("day", F.when(~stays, F.col("event_id")).alias("leaves")).agg(
+        F.max(F.col("changed") & (F.col("stored") | stays)).alias("touched"), F.max(stays).alias("stays"), F.count("*").alias("versions"),
     )
-    if may_remove:
-        for value in touched:
-            if value not in present:
-                remove_dir(spark, partition_dir(table_path, column, value))
+
+
+def survivors_by_date(versions: DataFrame, leaving: DataFrame, kind: S.Kind, tasks_per_date: int) -> DataFrame:
+    """Stored Silver rows of the latest version of each id, gathered by date.
+
+    ``leaving`` has the ids that have a later version on another ``day``.
+    """
+    rows = versions.select(*VERSION, "_parsed", day_number(F.col("event_date")).alias("day"), F.lit(False).alias("left"))
+    gone = leaving.select(F.col("leaves").alias("event_id"), "day", F.lit(True).alias("left"))
+    share = F.pmod(F.hash("event_id"), F.lit(tasks_per_date)).alias("share")
+    latest = (
+        rows.unionByName(gone, allowMissingColumns=True)
+        .select("*", share)
+        .repartition("day", "share")
+        .groupBy("day", "share", "event_id")
+        .agg(F.max(F.struct(*VERSION[1:])).alias("last"), F.max("left").alias("left"), F.max("_parsed").alias("_parsed"))
+        .filter(F.col("_parsed") & ~F.col("left"))
+        .select("last.*")
+    )
+    typed = S.typed_events(latest.withColumn("payload", P.parse_payload(F.col("raw"))), kind, keep=S.LINEAGE[1:])
+    return S.to_stored(typed.withColumn("_source_file", F.col("record_ref")), kind)
+
+
+def merge_dates(target: DataFrame, changes: DataFrame, path: str, fmt: str = "parquet") -> tuple[DataFrame, list]:
+    """:func:`dates_of_versions`, kept at ``path``, and its totals by ``date``."""
+    write_table(dates_of_versions(target, changes), path, None, fmt)
+    dates = read_table(target.sparkSession, path, fmt, schema=DATES_SCHEMA)
+    found = dates.groupBy(F.when(F.col("day") != NO_DAY, F.date_from_unix_date("day")).alias("date")).agg(
+        F.max("touched").alias("touched"), F.max("stays").alias("stays"), F.sum("versions").alias("versions")
+    ).collect()
+    return dates.filter("leaves IS NOT NULL"), found
+
+
+def merged(target: DataFrame, changes: DataFrame, leaving: DataFrame, found: list, kind: S.Kind, run_ts=None) -> DataFrame:
+    """Stored Silver rows of ``target`` after typed ``changes``, gathered by date."""
+    columns = [*VERSION, "event_date", "_parsed"]
+    stored = S.from_stored(target).withColumn("_parsed", F.lit(True)).select(*columns)
+    versions = stored.unionByName(S.with_lineage(changes, run_ts).select(*columns))
+    most = max((r.versions for r in found), default=0)
+    return survivors_by_date(versions, leaving, kind, 1 + most // ROWS_PER_TASK)
 
 
 def merge_silver(
@@ -94,36 +148,18 @@ def merge_silver(
     dates that rows had before the first attempt are then still known, so
     that tables built from Silver can be refreshed for them.
     """
-    stored_schema = S.stored_schema(kind)
-    target = read_table(spark, table_path, fmt, schema=stored_schema)
-    incoming = S.to_stored(S.with_lineage(S.latest_parsed(changes), run_ts), kind)
-    ids = incoming.select("event_id").distinct()
-    old = target.join(ids, "event_id", "left_semi")
-    order_cols = S.silver_columns(kind) + S.LINEAGE + S.MERGE_KEYS
-    both = S.from_stored(old.select(*order_cols)).unionByName(S.from_stored(incoming.select(*order_cols)))
-    winners = S.to_stored(
-        S.keep_latest(both).withColumn("_source_file", F.col("record_ref")), kind
-    )
-    # Materialise the winners once: they decide both the touched dates and
-    # the rewritten contents.
-    winners_path = f"{staging_root}/winners"
-    write_table(winners, winners_path, "event_date", fmt)
-    winners = read_table(spark, winners_path, fmt, schema=winners.schema)
-    old_dates = {r[0] for r in old.select("event_date").distinct().collect()}
-    new_dates = {r[0] for r in winners.select("event_date").distinct().collect()}
+    target = read_table(spark, table_path, fmt, schema=S.stored_schema(kind))
+    leaving, found = merge_dates(target, changes, f"{staging_root}/dates", fmt)
     journal = f"{staging_root}/touched"
-    dates = [(d,) for d in old_dates | new_dates]
-    write_table(spark.createDataFrame(dates, "event_date date"), journal, None, fmt, mode="append")
+    write_table(spark.createDataFrame([(r.date,) for r in found if r.touched], "event_date date"), journal, None, fmt, mode="append")
     journaled = {r[0] for r in read_table(spark, journal, fmt, schema="event_date date").distinct().collect()}
     touched = sorted(journaled, key=lambda d: (d is None, d))
     if not touched:
         return []
-    keep = target.filter(date_filter("event_date", touched)).join(ids, "event_id", "left_anti")
-    contents = keep.select(*order_cols).unionByName(winners.select(*order_cols))
-    overwrite_partitions(
-        spark, contents.select(*stored_schema.fieldNames()), table_path, touched, f"{staging_root}/contents",
-        fmt=fmt, may_remove=may_remove,
-    )
+    rows = merged(target.filter(date_filter("event_date", touched)), changes, leaving, found, kind, run_ts)
+    write_table(rows, table_path, "event_date", fmt, gather=False, partitionOverwriteMode="dynamic")
+    if may_remove:
+        remove_emptied(spark, table_path, touched, {r.date for r in found if r.stays})
     return touched
 
 
@@ -133,7 +169,6 @@ def refresh_gold(
     gold_path: str,
     touched: list,
     build,
-    staging_path: str,
     run_ts=None,
     fmt: str = "parquet",
     may_remove: bool = True,
@@ -146,5 +181,7 @@ def refresh_gold(
     if not touched:
         return
     silver = read_table(spark, silver_path, fmt, schema=silver_schema).filter(date_filter("event_date", touched))
-    rows = with_gold_stamp(build(silver), run_ts)
-    overwrite_partitions(spark, rows, gold_path, touched, staging_path, fmt=fmt, may_remove=may_remove)
+    write_table(with_gold_stamp(build(silver), run_ts), gold_path, "event_date", fmt, partitionOverwriteMode="dynamic")
+    if may_remove:
+        # Every Silver row counts in Gold, so both have the same dates.
+        remove_emptied(spark, gold_path, touched, {r[0] for r in silver.select("event_date").distinct().collect()})

@@ -21,6 +21,7 @@ from storepulse.functions.money import EXACT, exact
 from storepulse.operators import gold as G
 from storepulse.operators import records as R
 from storepulse.operators import silver as S
+from storepulse.plans.merge import merge_dates, merged
 from storepulse.sources.tables import read_table, write_table
 
 GOLD = {
@@ -87,17 +88,15 @@ def publish(spark: SparkSession, hub: DataFrame, files: DataFrame, root: str, cu
         else:
             files = files.filter(arrived)
 
-    def write(name: str, rows: DataFrame) -> None:
+    def write(name: str, rows: DataFrame, gather: bool = True) -> None:
         # Static: dates left by an attempt that was stopped must not stay.
-        write_table(rows, f"{root}/{name}/version={version}", "event_date", partitionOverwriteMode="static")
+        write_table(rows, f"{root}/{name}/version={version}", "event_date", gather=gather, partitionOverwriteMode="static")
 
     for kind in S.KINDS.values():
-        records = R.bronze_records(hub, files, streams=[kind.stream], distinct=False)
-        rows = S.to_stored(S.with_lineage(S.latest_parsed(S.typed_events(records, kind))), kind)
-        if last:
-            both = S.from_stored(_read(spark, root, kind.name, last)).unionByName(S.from_stored(rows))
-            rows = S.to_stored(S.keep_latest(both).withColumn("_source_file", F.col("record_ref")), kind)
-        write(kind.name, rows)
+        changes = S.typed_events(R.bronze_records(hub, files, streams=[kind.stream], distinct=False), kind)
+        before = _read(spark, root, kind.name, last) if last else spark.createDataFrame([], S.stored_schema(kind))
+        leaving, found = merge_dates(before, changes, f"{root}/staging/version={version}/{kind.name}")
+        write(kind.name, merged(before, changes, leaving, found, kind), gather=False)
     for name, (kind, build) in GOLD.items():
         silver = _read(spark, root, kind, version).select(*S.silver_columns(S.KINDS[kind]))
         write(name, G.with_gold_stamp(build(silver)))

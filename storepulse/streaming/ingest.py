@@ -89,10 +89,9 @@ def merge_records(spark: SparkSession, records: DataFrame, root: str, name_of_st
     had touched are kept there.
     """
     for kind, (name, build) in GOLD.items():
-        staged = f"{root}/staging/{name_of_step}/{kind}"
         new = records.filter(F.col("stream") == kind).withColumn("payload", P.parse_payload(F.col("raw")))
-        touched = merge_silver(spark, f"{root}/silver/{kind}", S.typed_events(new, S.KINDS[kind]), S.KINDS[kind], f"{staged}/silver")
-        refresh_gold(spark, f"{root}/silver/{kind}", f"{root}/gold/{name}", touched, build, f"{staged}/gold",
+        touched = merge_silver(spark, f"{root}/silver/{kind}", S.typed_events(new, S.KINDS[kind]), S.KINDS[kind], f"{root}/staging/{name_of_step}/{kind}")
+        refresh_gold(spark, f"{root}/silver/{kind}", f"{root}/gold/{name}", touched, build,
                      silver_schema=S.stored_schema(S.KINDS[kind]))
 
 

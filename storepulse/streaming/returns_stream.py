@@ -27,9 +27,8 @@ from storepulse.streaming.bronze import envelope_stream
 def update(spark: SparkSession, deliveries: DataFrame, batch_id: int, root: str) -> None:
     """Merge one batch of deliveries and refresh the Gold dates that it touched."""
     typed = S.typed_events(R.message_records(deliveries, distinct=False), S.RETURNS)
-    staged = f"{root}/staging/batch={batch_id}"
-    touched = merge_silver(spark, f"{root}/silver", typed, S.RETURNS, f"{staged}/silver")
-    refresh_gold(spark, f"{root}/silver", f"{root}/gold", touched, G.return_analysis, f"{staged}/gold",
+    touched = merge_silver(spark, f"{root}/silver", typed, S.RETURNS, f"{root}/staging/batch={batch_id}")
+    refresh_gold(spark, f"{root}/silver", f"{root}/gold", touched, G.return_analysis,
                  silver_schema=S.stored_schema(S.RETURNS))
 
 

@@ -184,3 +184,35 @@ def test_merge_is_idempotent_and_drops_emptied_dates(spark):
         got = {r.event_id: (r.event_date, r.quantity) for r in read_table(spark, table, schema=S.stored_schema(S.SALES)).collect()}
         assert got == {"s1": (dt.date(2026, 4, 10), 2), "s2": (dt.date(2026, 4, 10), 2)}
     assert not os.path.exists(f"{table}/event_date=2026-04-09")
+
+
+def test_merge_moves_records_once(spark, monkeypatch):
+    """Made-up sales: versions of one event on three dates in a batch, and dates that several tasks write."""
+    import datetime as dt
+    import json
+    import pathlib
+    import tempfile
+
+    from storepulse.operators import records as R
+    from storepulse.operators import silver as S
+    from storepulse.plans import merge
+    from storepulse.sources.inputs import ENVELOPE_SCHEMA, LANDED_FILE_SCHEMA
+    from storepulse.sources.tables import read_table, write_table
+
+    monkeypatch.setattr(merge, "ROWS_PER_TASK", 50, raising=False)
+    start = dt.datetime(2026, 4, 10, tzinfo=dt.timezone.utc)
+    root = tempfile.mkdtemp(prefix="merge-")
+    write_table(spark.createDataFrame([], S.stored_schema(S.SALES)), f"{root}/silver")
+    made = []
+    for n in range(900):
+        when = None if n % 50 == 0 else (start + dt.timedelta(days=n // 300, minutes=n % 7)).isoformat()
+        body = {"event_id": f"e{n % 400}", "event_type": "SALE", "event_time": when, "quantity": n, "note": f"{hash((n, 'text'))}" * 20}
+        made.append(("sales", "0", n, start + dt.timedelta(seconds=n), None, json.dumps(body)))
+    files = spark.createDataFrame([], LANDED_FILE_SCHEMA)
+    for number, batch_ in enumerate((made[:500], made[400:])):
+        records = R.bronze_records(spark.createDataFrame(batch_, ENVELOPE_SCHEMA), files, distinct=False)
+        merge.merge_silver(spark, f"{root}/silver", S.typed_events(records, S.SALES), S.SALES, f"{root}/staging/{number}")
+    columns = S.silver_columns(S.SALES)
+    same(read_table(spark, f"{root}/silver", schema=S.stored_schema(S.SALES)), S.silver_from_sources(spark.createDataFrame(made, ENVELOPE_SCHEMA), files, S.SALES), columns)
+    staged = [path for path in pathlib.Path(root, "staging").rglob("*.parquet")]
+    assert staged and not any("_raw" in spark.read.parquet(str(path)).columns for path in staged)
