@@ -15,10 +15,11 @@ from __future__ import annotations
 import hashlib
 import html
 import re
-from bisect import bisect
-from collections import Counter
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import combinations, islice
+from math import isqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,8 +53,8 @@ NOT_CONTENT_NAMES = {
 NEVER_CONTENT = {"ad", "ads", "advert", "adverts", "advertisement", "comment", "comments", "disqus", "sponsored"}
 #: Text is the template's if so many different pages of a layout, and this share of them, have it at the same place.
 LEAST_PAGES, LEAST_SHARE = 3, 0.9
-#: Lists of children with more pairs than this are aligned at the texts that each holds once.
-MOST_PAIRS = 250_000
+#: What an aligned node counts; an equal text counts 1, so it only decides between matches of as many nodes.
+NODE = 1 << 31
 
 #: Elements nested deeper than this lie side by side, as browsers lay them.
 DEEPEST = 150
@@ -175,22 +176,113 @@ def text_blocks(top: Node, all_: bool = False, template: frozenset[str] | set[st
     return done
 
 
-def common_texts(mine: list[Node], others: list[Node]) -> list[tuple[Node, Node]]:
-    """The longest run of pairs, in the order of both lists, with a text that each list holds once."""
-    texts = [["\n".join(text_blocks(x, True)) for x in side] for side in (mine, others)]
-    counts = [Counter(x) for x in texts]
-    place = {x: j for j, x in enumerate(texts[1]) if counts[0][x] == counts[1][x] == 1}
-    ends, last, before = [], [], {}
-    for i, text in enumerate(texts[0]):
-        if text in place:
-            k = bisect(ends, place[text])
-            ends[k : k + 1], last[k : k + 1] = [place[text]], [(i, place[text])]
-            before[last[k]] = last[k - 1] if k else None
-    pairs, at = [], last[-1] if last else None
-    while at:
-        pairs.append((mine[at[0]], others[at[1]]))
-        at = before[at]
-    return pairs[::-1]
+class Kinds:
+    """Subtrees of two trees, numbered so that equal ones have one number.
+
+    A text that only one of the trees has equals no other, so it is left out.
+    ``plain`` is the number of a subtree without its ``rare`` texts too, those
+    that few nodes of the two trees share: for the size of a match, subtrees
+    without a rare text in common are like their plain ones.
+    """
+
+    def __init__(self, *trees: Node):
+        self.numbers: dict[tuple, int] = {}
+        self.signs, self.texts, self.below, self.plain, self.rare = [], [], [], [], []
+        self.sizes: dict[tuple[int, int], int] = {}
+        self.of: dict[int, int] = {}
+        self.counts = [Counter(), Counter()]
+        for tree, count in zip(trees, self.counts):
+            waiting = [tree]
+            while waiting:
+                node = waiting.pop()
+                count[own_texts(node)] += 1
+                waiting += node.nodes()
+        for tree in trees:
+            self.add(tree)
+
+    def number(self, sign: str, text: tuple | None, below: tuple[int, ...], plain: int | None = None, rare: frozenset = frozenset()) -> int:
+        new = len(self.signs)
+        found = self.numbers.setdefault((sign, text, below), new)
+        if found == new:
+            self.signs.append(sign)
+            self.texts.append(text)
+            self.below.append(below)
+            self.plain.append(new if plain is None else plain)
+            self.rare.append(rare)
+        return found
+
+    def add(self, node: Node) -> int:
+        below = tuple([self.add(x) for x in node.nodes()])
+        text = own_texts(node)
+        mine, others = (count[text] for count in self.counts)
+        few = 0 < mine * others <= 8 * (mine + others)
+        rare = [self.rare[x] for x in below if self.rare[x]] + [frozenset([text])] * few
+        label = text if mine and others else None
+        plain = self.number(node.sign, None if few else label, tuple([self.plain[x] for x in below]))
+        self.of[id(node)] = self.number(node.sign, label, below, plain, rare[0] if len(rare) == 1 else frozenset().union(*rare))
+        return self.of[id(node)]
+
+    def size(self, left: int, right: int) -> int:
+        """Size of the largest match of two subtrees, in units of ``NODE``; equal texts add 1 each."""
+        if self.signs[left] != self.signs[right]:
+            return 0
+        if (left, right) not in self.sizes:
+            size = NODE + (self.texts[left] is not None and self.texts[left] == self.texts[right])
+            if self.below[left] and self.below[right]:
+                *_, last = self.rows(left, right)
+                size += int(last[-1])
+            self.sizes[left, right] = size
+        return self.sizes[left, right]
+
+    def rows(self, left: int, right: int, first: int = 0, row: np.ndarray | None = None):
+        """For the first 0, 1, 2 ... children of ``left``: sizes of their largest matches with the first 0, 1, 2 ... of ``right``.
+
+        Starts after the child ``first``, for which ``row`` is known.
+        """
+        others = self.below[right]
+        plain, place = np.unique([self.plain[x] for x in others], return_inverse=True)
+        holders = defaultdict(list)
+        for j, x in enumerate(others):
+            for text in self.rare[x]:
+                holders[text].append(j)
+        alike: dict[int, np.ndarray] = {}
+        row = np.zeros(len(others) + 1, np.int64) if row is None else row
+        yield row
+        for x in self.below[left][first:]:
+            if self.plain[x] not in alike:
+                alike[self.plain[x]] = np.array([self.size(self.plain[x], int(y)) for y in plain], np.int64)
+            more = alike[self.plain[x]][place]
+            for j in {j for text in self.rare[x] for j in holders.get(text, ())}:
+                more[j] = self.size(x, others[j])
+            row = np.append(0, np.maximum.accumulate(np.maximum(row[1:], row[:-1] + more)))
+            yield row
+
+    def children(self, left: int, right: int) -> list[tuple[int, int]]:
+        """Positions of the children that the largest match of two subtrees pairs."""
+        i, j = len(self.below[left]), len(self.below[right])
+        if not i or not j:
+            return []
+        # Only some rows are kept; those between them are made again on the way back.
+        step = isqrt(i) + 1
+        kept = [row for k, row in enumerate(self.rows(left, right)) if k % step == 0]
+        found = []
+        while i and j:
+            first = (i - 1) // step * step
+            rows = list(islice(self.rows(left, right, first, kept[first // step]), i - first + 1))
+            while i > first and j:
+                row, before = rows[i - first], rows[i - first - 1]
+                if before[j] == row[j]:
+                    i -= 1
+                elif row[j - 1] == row[j]:
+                    j -= 1
+                else:
+                    i, j = i - 1, j - 1
+                    found.append((i, j))
+        return found
+
+
+def own_texts(node: Node) -> tuple[str, ...]:
+    return tuple([x for x in node.parts if isinstance(x, str)])
 
 
 def align(left: Node, right: Node) -> tuple[int, list[tuple[Node, Node]]]:
@@ -198,31 +290,16 @@ def align(left: Node, right: Node) -> tuple[int, list[tuple[Node, Node]]]:
 
     Of matches with the same size, one with the most equal texts is taken.
     """
-
-    def match(left: Node, right: Node) -> tuple[float, list[tuple[Node, Node]]]:
-        if left.sign != right.sign:
-            return 0, []
-        mine, others = left.nodes(), right.nodes()
-        equal = [x for x in left.parts if isinstance(x, str)] == [x for x in right.parts if isinstance(x, str)]
-        size, found = 1 + equal * 1e-7, [(left, right)]
-        if len(mine) * len(others) > MOST_PAIRS:
-            for pair in common_texts(mine, others):
-                more, pairs = match(*pair)
-                size, found = size + more, found + pairs
-            return size, found
-        best = [[(0, None)] * (len(others) + 1) for _ in range(len(mine) + 1)]
-        for i, a in enumerate(mine, 1):
-            for j, b in enumerate(others, 1):
-                more, pairs = match(a, b)
-                best[i][j] = max(best[i - 1][j], best[i][j - 1], (best[i - 1][j - 1][0] + more, (best[i - 1][j - 1][1], pairs)), key=lambda x: x[0])
-        more, chain = best[-1][-1]
-        while chain:
-            chain, pairs = chain
-            found += pairs
-        return size + more, found
-
-    size, found = match(left, right)
-    return int(size), found
+    if left.sign != right.sign:
+        return 0, []
+    kinds = Kinds(left, right)
+    found, done = [(left, right)], 0
+    while done < len(found):
+        a, b = found[done]
+        mine, others = a.nodes(), b.nodes()
+        found += [(mine[i], others[j]) for i, j in kinds.children(kinds.of[id(a)], kinds.of[id(b)])]
+        done += 1
+    return len(found), found
 
 
 def induce(trees: list[Node]) -> str | None:

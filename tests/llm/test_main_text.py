@@ -32,6 +32,16 @@ def test_alignment_is_the_largest():
     assert align(left, right)[0] == 5  # root, div, ul, li and the last p
 
 
+def test_long_lists_are_aligned_like_short_ones():
+    for n in (5, 700):
+        # Every fourth text is shared, one place later on the right.
+        left = parse("<div>" + "".join(f"<p>{'same' if i % 4 == 0 else 'left'} {i}</p>" for i in range(n)) + "</div>")
+        right = parse("<div><p>new</p>" + "".join(f"<p>{'same' if i % 4 == 0 else 'right'} {i}</p>" for i in range(n)) + "</div>")
+        size, pairs = align(left, right)
+        assert size == len(pairs) == n + 2
+        assert sum(a.parts == b.parts for a, b in pairs) == (n + 3) // 4
+
+
 def test_names_made_from_titles_stay(spark):
     parts = ['<h2 id="related-work">Related</h2>', '<section id="social-history"><p>History</p></section>', '<h2 id="share-prices">Prices</h2>',
              '<p class="notice">Notice</p>', '<div class="ad">buy</div>', '<div id="comments">reader</div>']
