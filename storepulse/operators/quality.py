@@ -177,6 +177,17 @@ def validate_events(records: DataFrame) -> DataFrame:
     )
 
 
+def quarantined(checked: DataFrame) -> DataFrame:
+    """The invalid ones among checked records, each once.
+
+    Texts of valid records are not shuffled.  The invalid ones are picked after
+    the repeats are dropped: Spark would move an earlier filter below the checks,
+    where every rule parses the text again.
+    """
+    texts = checked.withColumn("raw", F.when(~F.col("valid"), F.col("raw")))
+    return texts.dropDuplicates(["stream", "record_ref"]).filter(~F.col("valid"))
+
+
 def valid_silver(checked: DataFrame, kind: S.Kind) -> DataFrame:
     """Silver rows of one kind from the valid ones among checked records that have their ``payload``."""
     valid = checked.filter(F.col("valid") & (F.col("stream") == kind.stream))

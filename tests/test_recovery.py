@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import tempfile
 
 from storepulse import jobs
 from storepulse.operators import quality as Q
+from storepulse.operators import records as R
 from storepulse.operators import recovery
 from storepulse.operators import silver as S
+from storepulse.sources.inputs import ENVELOPE_SCHEMA, LANDED_FILE_SCHEMA
 
 ARRIVAL = dt.datetime(2026, 4, 12, 8, 30, 0, 250, tzinfo=dt.timezone.utc)
 SENT = dt.datetime(2026, 4, 19, 18, 51, 32, tzinfo=dt.timezone.utc)
@@ -49,3 +52,21 @@ def test_every_quarantined_record_is_tried(spark, odd_dir):
     failed = jobs.validate_events(spark, odd_dir).filter("not valid")
     tried = jobs.recover_quarantined(spark, odd_dir)
     assert tried.count() == failed.count() == failed.join(tried, "record_ref").count()
+
+
+def test_quarantine_parses_each_text_once(spark, monkeypatch):
+    bad = ("sales", "1", 1, ARRIVAL, None, json.dumps(sale(quantity=0, event_time="2026-04-19T18:51:32Z")))
+    good = ("sales", "1", 2, ARRIVAL, None, json.dumps(sale(event_time="2026-04-19T18:51:32Z")))
+    hub = spark.createDataFrame([bad, bad, good], ENVELOPE_SCHEMA)
+    failed = Q.quarantined(Q.validate_events(R.message_records(hub, distinct=False)))
+    assert [(r.record_ref, r.reasons, r.raw) for r in failed.collect()] == [("sales:1:1", ["bad_quantity"], bad[-1])]
+
+    plans = []
+    real = jobs.write_table
+    monkeypatch.setattr(jobs, "write_table", lambda df, *args: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or real(df, *args))
+    folder = tempfile.mkdtemp(prefix="quarantine-")
+    hub.write.parquet(f"{folder}/hub_messages.parquet")
+    spark.createDataFrame([], LANDED_FILE_SCHEMA).write.parquet(f"{folder}/landed_files.parquet")
+    assert jobs.recover_quarantined(spark, folder).count() == 1
+    checks = [line for line in plans[0].splitlines() if "from_json" in line]
+    assert checks and all(line.count("from_json") == 1 for line in checks)
