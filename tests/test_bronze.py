@@ -90,3 +90,22 @@ def test_valid_records_reach_silver(lake, monkeypatch):
     assert {k: [r.event_id for r in found] for k, found in silver.items()} == {"sales": ["a"], "inventory": [], "returns": []}
     left = read_table(lake, written["quality/quarantine"]).collect()
     assert {tuple(r.reasons) for r in left} == {("bad_quantity",), ("wrong_type",)} and all(r.raw for r in left)
+
+
+def test_checks_shuffle_no_texts(lake, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="repeated-")
+    bad = delivery("sales", 1, 0, "a", 0, quantity=0, event_type="SALE")
+    add_file(lake, folder, [bad, bad, delivery("sales", 2, 0, "b", 0, event_type="SALE")])
+    lake.createDataFrame([], LANDED_FILE_SCHEMA).write.parquet(f"{folder}/landed_files.parquet")
+    written = {}
+    real = jobs.write_table
+
+    def noted(df, path, partition_by="event_date", *args, **options):
+        written["/".join(path.split("/")[-2:])] = path, partition_by, df._jdf.queryExecution().executedPlan().toString()
+        return real(df, path, partition_by, *args, **options)
+
+    monkeypatch.setattr(jobs, "write_table", noted)
+    assert sorted(r.valid for r in jobs.validate_events(lake, folder).collect()) == [False, True]
+    # Writing by a column would gather the rows, and with them their texts.
+    assert written["quality/validated"][1] is None and "Exchange" not in written["quality/validated"][2]
+    assert read_table(lake, written["quality/quarantine"][0]).count() == 1
