@@ -21,7 +21,7 @@ from storepulse.operators import reports
 from storepulse.operators import silver as S
 from storepulse.plans import versions
 from storepulse.plans.context import Lake
-from storepulse.plans.merge import merge_silver, refresh_gold as refresh_partitions
+from storepulse.plans.merge import merge_dates, merge_silver, merged, refresh_gold as refresh_partitions
 from storepulse.sources.tables import read_table, register_table, write_table
 from storepulse.session import lasting_folder, prepare
 from storepulse.streaming import bronze as landing
@@ -245,8 +245,12 @@ def _typed(records: DataFrame, kind: str) -> DataFrame:
 
 
 def _build_silver_table(lake: Lake, kind: str, records: DataFrame, name: str | None = None) -> str:
+    """Write Silver as a merge into an empty table does, which moves each record once."""
     path = lake.path("silver", name or kind)
-    write_table(S.build_silver(records, S.KINDS[kind], lake.run_ts), path, "event_date", lake.fmt)
+    empty = lake.spark.createDataFrame([], S.stored_schema(S.KINDS[kind]))
+    changes = _typed(records, kind)
+    leaving, found = merge_dates(empty, changes, lake.path("staging", f"build-{name or kind}"), lake.fmt)
+    write_table(merged(empty, changes, leaving, found, S.KINDS[kind], lake.run_ts), path, "event_date", lake.fmt, gather=False)
     return path
 
 
@@ -350,8 +354,9 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
     bronze_path = lake.path("bronze", "landed")
     landing.stream_landing(spark, lake.data_dir, bronze_path, lake.path("checkpoints", "bronze"))
+    # Silver keeps one row per event, so only the counts need each delivery once.
+    silver = build_all(lake, landing.bronze_records_from_landing(spark, bronze_path, lake.files(), lake.fmt, distinct=False))
     records = landing.bronze_records_from_landing(spark, bronze_path, lake.files(), lake.fmt)
-    silver = build_all(lake, records)
     gold = {name: read_gold(lake, name) for name in GOLD_OF.values()}
     register_gold(lake).collect()
     write_reports(lake, gold)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions import payload as P
 from storepulse.operators import silver as S
-from storepulse.operators.gold import with_gold_stamp
+from storepulse.operators.gold import ROW_BY_ROW, with_gold_stamp
 from storepulse.sources.tables import read_table, write_table
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -28,8 +28,8 @@ NO_DAY = -(2**31)
 DATES_SCHEMA = "day int, leaves string, touched boolean, stays boolean, versions bigint"
 # What decides between the versions of an event, in this order, after its id.
 VERSION = ["event_id", "event_timestamp", "arrival", "raw", "record_ref", *S.LINEAGE[1:]]
-# A date with more records than this is written by several tasks.
-ROWS_PER_TASK = 500_000
+# A date with more records than this is written by several tasks, so that each sorts its records in memory.
+ROWS_PER_TASK = 100_000
 
 
 def date_filter(column: str, dates: list) -> F.Column:
@@ -87,32 +87,39 @@ def dates_of_versions(target: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def survivors_by_date(versions: DataFrame, leaving: DataFrame, kind: S.Kind, tasks_per_date: int) -> DataFrame:
+def date_of(day: F.Column) -> F.Column:
+    """The date that :func:`day_number` gave a number."""
+    return F.when(day != NO_DAY, F.date_from_unix_date(day))
+
+
+def survivors_by_date(versions: DataFrame, leaving: DataFrame, kind: S.Kind, tasks_per_date: int, tasks: int) -> DataFrame:
     """Stored Silver rows of the latest version of each id, gathered by date.
 
-    ``leaving`` has the ids that have a later version on another ``day``.
+    ``leaving`` has the ids that have a later version on another ``day``.  The rows
+    of a task come in the order of their dates, as a partitioned write needs them,
+    so they are sorted once.
     """
-    rows = versions.select(*VERSION, "_parsed", day_number(F.col("event_date")).alias("day"), F.lit(False).alias("left"))
-    gone = leaving.select(F.col("leaves").alias("event_id"), "day", F.lit(True).alias("left"))
+    rows = versions.select(*VERSION, "_parsed", F.col("event_date").alias("date"), F.lit(False).alias("left"))
+    gone = leaving.select(F.col("leaves").alias("event_id"), date_of(F.col("day")).alias("date"), F.lit(True).alias("left"))
     share = F.pmod(F.hash("event_id"), F.lit(tasks_per_date)).alias("share")
     latest = (
         rows.unionByName(gone, allowMissingColumns=True)
         .select("*", share)
-        .repartition("day", "share")
-        .groupBy("day", "share", "event_id")
+        .repartition(tasks, "date", "share")
+        .groupBy("date", "share", "event_id")
         .agg(F.max(F.struct(*VERSION[1:])).alias("last"), F.max("left").alias("left"), F.max("_parsed").alias("_parsed"))
         .filter(F.col("_parsed") & ~F.col("left"))
-        .select("last.*")
+        .select("date", "last.*")
     )
-    typed = S.typed_events(latest.withColumn("payload", P.parse_payload(F.col("raw"))), kind, keep=S.LINEAGE[1:])
-    return S.to_stored(typed.withColumn("_source_file", F.col("record_ref")), kind)
+    typed = S.typed_events(latest.withColumn("payload", P.parse_payload(F.col("raw"))), kind, keep=[*S.LINEAGE[1:], "date"])
+    return S.to_stored(typed.withColumns({"_source_file": F.col("record_ref"), "event_date": F.col("date")}), kind)
 
 
 def merge_dates(target: DataFrame, changes: DataFrame, path: str, fmt: str = "parquet") -> tuple[DataFrame, list]:
     """:func:`dates_of_versions`, kept at ``path``, and its totals by ``date``."""
     write_table(dates_of_versions(target, changes), path, None, fmt)
     dates = read_table(target.sparkSession, path, fmt, schema=DATES_SCHEMA)
-    found = dates.groupBy(F.when(F.col("day") != NO_DAY, F.date_from_unix_date("day")).alias("date")).agg(
+    found = dates.groupBy(date_of(F.col("day")).alias("date")).agg(
         F.max("touched").alias("touched"), F.max("stays").alias("stays"), F.sum("versions").alias("versions")
     ).collect()
     return dates.filter("leaves IS NOT NULL"), found
@@ -123,8 +130,9 @@ def merged(target: DataFrame, changes: DataFrame, leaving: DataFrame, found: lis
     columns = [*VERSION, "event_date", "_parsed"]
     stored = S.from_stored(target).withColumn("_parsed", F.lit(True)).select(*columns)
     versions = stored.unionByName(S.with_lineage(changes, run_ts).select(*columns))
-    most = max((r.versions for r in found), default=0)
-    return survivors_by_date(versions, leaving, kind, 1 + most // ROWS_PER_TASK)
+    counts = [r.versions for r in found]
+    # Twice as many tasks as their rows fill, as some get several dates.
+    return survivors_by_date(versions, leaving, kind, 1 + max(counts, default=0) // ROWS_PER_TASK, 1 + 2 * sum(counts) // ROWS_PER_TASK)
 
 
 def merge_silver(
@@ -181,7 +189,8 @@ def refresh_gold(
     if not touched:
         return
     silver = read_table(spark, silver_path, fmt, schema=silver_schema).filter(date_filter("event_date", touched))
-    write_table(with_gold_stamp(build(silver), run_ts), gold_path, "event_date", fmt, partitionOverwriteMode="dynamic")
+    write_table(with_gold_stamp(build(silver), run_ts), gold_path, "event_date", fmt, gather=build not in ROW_BY_ROW,
+                partitionOverwriteMode="dynamic")
     if may_remove:
         # Every Silver row counts in Gold, so both have the same dates.
         remove_emptied(spark, gold_path, touched, {r[0] for r in silver.select("event_date").distinct().collect()})

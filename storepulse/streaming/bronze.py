@@ -123,9 +123,12 @@ def read_bronze(spark: SparkSession, bronze_path: str, fmt: str = "parquet") ->
     return read_table(spark, bronze_path, fmt, schema=BRONZE_SCHEMA).dropDuplicates(R.POSITION)
 
 
-def bronze_records_from_landing(spark: SparkSession, bronze_path: str, files: DataFrame, fmt: str = "parquet") -> DataFrame:
-    """Bronze records from the landed deliveries plus the legacy files."""
-    envelopes = read_bronze(spark, bronze_path, fmt).select("stream", "partition_id", "sequence_number", "enqueued_time", "body")
+def bronze_records_from_landing(
+    spark: SparkSession, bronze_path: str, files: DataFrame, fmt: str = "parquet", distinct: bool = True
+) -> DataFrame:
+    """Bronze records from the landed deliveries (each once if ``distinct``) plus the legacy files."""
+    landed = read_bronze(spark, bronze_path, fmt) if distinct else read_table(spark, bronze_path, fmt, schema=BRONZE_SCHEMA)
+    envelopes = landed.select("stream", "partition_id", "sequence_number", "enqueued_time", "body")
     messages = R.message_records(envelopes, distinct=False).select(*R.RECORD_COLUMNS)
     return messages.unionByName(R.file_records(files).select(*R.RECORD_COLUMNS))
 

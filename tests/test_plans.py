@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tempfile
 
 import pandas as pd
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from storepulse import jobs
 from storepulse.plans import batch
+from storepulse.plans.context import Lake
 from storepulse.streaming import jobs as streams
 from tests.compare import rows
 
@@ -216,3 +218,29 @@ def test_merge_moves_records_once(spark, monkeypatch):
     same(read_table(spark, f"{root}/silver", schema=S.stored_schema(S.SALES)), S.silver_from_sources(spark.createDataFrame(made, ENVELOPE_SCHEMA), files, S.SALES), columns)
     staged = [path for path in pathlib.Path(root, "staging").rglob("*.parquet")]
     assert staged and not any("_raw" in spark.read.parquet(str(path)).columns for path in staged)
+
+
+def test_merged_rows_are_sorted_once_in_small_tasks(spark, monkeypatch):
+    """Made-up versions of events on three dates: no task gets all of a large date, and dates come in order."""
+    from storepulse.operators import silver as S
+    from storepulse.plans import merge
+
+    monkeypatch.setattr(merge, "ROWS_PER_TASK", 100)
+    made = spark.range(3000).selectExpr(
+        "concat('e', id) AS event_id", "TIMESTAMP'2026-04-10 00:00:00Z' + make_interval(0, 0, 0, int(id % 3)) AS event_timestamp",
+        "to_json(named_struct('event_id', concat('e', id), 'event_time', date_format(event_timestamp, \"yyyy-MM-dd'T'HH:mm:ss'Z'\"))) AS raw",
+        "event_timestamp AS arrival", "concat('sales:0:', id) AS record_ref", "to_date(event_timestamp) AS event_date", "true AS _parsed",
+    )
+    empty = spark.createDataFrame([], S.stored_schema(S.SALES))
+    leaving, found = merge.merge_dates(empty, made, f"{tempfile.mkdtemp(prefix='merge-')}/dates")
+    got = merge.merged(empty, made, leaving, found, S.SALES).select("event_date", "_raw", F.spark_partition_id().alias("task")).toPandas()
+    assert len(got) == 3000 and got.groupby("task").size().max() <= 800
+    assert all(dates.is_monotonic_increasing for _, dates in got.groupby("task").event_date)
+
+
+def test_stored_gold_has_no_raw_texts(spark, small_dir):
+    lake = Lake(spark, small_dir)
+    batch.build_all(lake, lake.records(distinct=False))
+    stored = spark.read.parquet(lake.path("gold", "inventory_risk"))
+    assert stored.count() == jobs.inventory_risk(spark, small_dir).count()
+    assert not {"_raw", "_source_file"} & set(stored.columns)
