@@ -95,9 +95,11 @@ def merge_records(spark: SparkSession, records: DataFrame, root: str, name_of_st
                      silver_schema=S.stored_schema(S.KINDS[kind]))
 
 
-def run(spark: SparkSession, data_dir: str, root: str, files_per_trigger: int | None = 100) -> None:
+def run(spark: SparkSession, data_dir: str, root: str, files_per_trigger: int | None = None) -> None:
     """Take all part files of ``data_dir`` that no run over the lake at ``root`` has taken.
 
+    They are one batch unless ``files_per_trigger`` is set, because each merge
+    rewrites the dates it touches: many batches would rewrite the same dates again.
     Part files must not be changed once they are there.  A run that finds
     nothing new changes nothing.
     """
