@@ -7,7 +7,7 @@ tables of a version or none.  A run that stops midway leaves no row; the next
 run writes the same version again.
 
 A version's Silver is the Silver of the version before it, merged with the
-records that have arrived since, so each record is parsed once.
+records that have arrived since.  Dates that these do not touch are copied as they are.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from storepulse.functions.money import EXACT, exact
 from storepulse.operators import gold as G
 from storepulse.operators import records as R
 from storepulse.operators import silver as S
-from storepulse.plans.merge import merge_dates, merged
+from storepulse.plans.merge import date_filter, merge_dates, merged
 from storepulse.sources.tables import read_table, write_table
 
 GOLD = {
@@ -88,18 +88,25 @@ def publish(spark: SparkSession, hub: DataFrame, files: DataFrame, root: str, cu
         else:
             files = files.filter(arrived)
 
-    def write(name: str, rows: DataFrame, gather: bool = True) -> None:
+    def write(name: str, rows: DataFrame, touched: list, gather: bool = True) -> None:
+        """Write the new ``rows`` of touched dates, and copy the other dates as the version before has them."""
+        path = f"{root}/{name}/version={version}"
         # Static: dates left by an attempt that was stopped must not stay.
-        write_table(rows, f"{root}/{name}/version={version}", "event_date", gather=gather, partitionOverwriteMode="static")
+        write_table(rows, path, "event_date", gather=gather, partitionOverwriteMode="static")
+        if last:
+            same = _read(spark, root, name, last).filter(~F.coalesce(date_filter("event_date", touched), F.lit(False)))
+            write_table(same, path, "event_date", mode="append", gather=False)
 
+    touched = {}
     for kind in S.KINDS.values():
         changes = S.typed_events(R.bronze_records(hub, files, streams=[kind.stream], distinct=False), kind)
         before = _read(spark, root, kind.name, last) if last else spark.createDataFrame([], S.stored_schema(kind))
         leaving, found = merge_dates(before, changes, f"{root}/staging/version={version}/{kind.name}")
-        write(kind.name, merged(before, changes, leaving, found, kind), gather=False)
+        dates = touched[kind.name] = [r.date for r in found if r.touched]
+        write(kind.name, merged(before.filter(date_filter("event_date", dates)), changes, leaving, found, kind), dates, gather=False)
     for name, (kind, build) in GOLD.items():
-        silver = _read(spark, root, kind, version).select(*S.silver_columns(S.KINDS[kind]))
-        write(name, G.with_gold_stamp(build(silver)))
+        silver = _read(spark, root, kind, version).filter(date_filter("event_date", touched[kind]))
+        write(name, G.with_gold_stamp(build(silver)), touched[kind], gather=build not in G.ROW_BY_ROW)
     mark = spark.range(1).select(F.lit(cutoff).cast("timestamp").alias("cutoff"))
     write_table(mark, f"{root}/published/version={version}", None)
     return version
