@@ -92,12 +92,14 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, kind: S.
     typed = _typed_arrivals(batch, kind).withColumn("enqueued_time", F.col("arrival")).withColumn(
         "_ts_us", micros(F.col("event_timestamp"))
     ).withColumn("_enq_us", micros(F.col("enqueued_time"))).withColumn("_stream", F.lit(kind.stream))
-    ranked = prior_max(typed, ["_stream"], "_enq_us", "_ts_us", out="_prior_us")
+    # Only what is emitted moves between tasks, not the texts it was read from.
+    position = ["enqueued_time", "partition_id", "sequence_number"]
+    wanted = typed.select(*position, *output_columns(kind), "_has_id", "_stream", "_enq_us", "_ts_us")
+    ranked = prior_max(wanted, ["_stream"], "_enq_us", "_ts_us", out="_prior_us")
     prior = F.greatest(F.col("_prior_us"), F.lit(seen_max).cast("bigint"))
     on_time = ranked.filter(F.col("_has_id") & (prior.isNull() | (F.col("_ts_us") >= prior - F.lit(delay_us))))
-    cols = [c for c in on_time.columns if c not in ("enqueued_time", "partition_id", "sequence_number")]
     first = on_time.groupBy("event_id").agg(
-        F.min(F.struct("enqueued_time", "partition_id", "sequence_number", *[F.col(c) for c in cols if c != "event_id"])).alias("f")
+        F.min(F.struct(*position, *output_columns(kind)[1:])).alias("f")
     ).select("event_id", "f.*")
     if ledger is not None:
         first = first.join(ledger, "event_id", "left_anti")
