@@ -64,13 +64,16 @@ def read_gold(lake: Lake, name: str) -> DataFrame:
     return read_table(lake.spark, lake.path("gold", name), lake.fmt, schema=gold_schema(lake, name))
 
 
-def write_gold(lake: Lake, silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write the three Gold tables from Silver frames; return them read back."""
+def write_gold(lake: Lake, silver: dict[str, DataFrame], by_date: bool = False) -> dict[str, DataFrame]:
+    """Write the three Gold tables from Silver frames; return them read back.
+
+    ``by_date`` tells that the Silver rows lie by date, as in stored tables.
+    """
     out = {}
     for kind, name in GOLD_OF.items():
         df = G.with_gold_stamp(GOLD_BUILD[name](silver[kind]), lake.run_ts)
         path = lake.path("gold", name)
-        write_table(df, path, "event_date", lake.fmt)
+        write_table(df, path, "event_date", lake.fmt, gather=not (by_date and GOLD_BUILD[name] in G.ROW_BY_ROW))
         out[name] = read_table(lake.spark, path, lake.fmt, schema=df.schema)
     return out
 
@@ -322,7 +325,7 @@ def build_all(lake: Lake, records: DataFrame) -> dict[str, DataFrame]:
     for kind in KINDS:
         _build_silver_table(lake, kind, records.filter(F.col("stream") == kind))
         silver[kind] = _silver(lake, kind)
-    write_gold(lake, silver)
+    write_gold(lake, silver, by_date=True)
     return silver
 
 

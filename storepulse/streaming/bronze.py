@@ -95,6 +95,7 @@ def stream_landing(
     query = (
         rows.writeStream.format("parquet")
         .option("path", bronze_path)
+        .option("compression", "zstd")
         .option("checkpointLocation", checkpoint)
         .partitionBy(*BRONZE_PARTITIONS)
         .outputMode("append")

@@ -244,3 +244,11 @@ def test_stored_gold_has_no_raw_texts(spark, small_dir):
     stored = spark.read.parquet(lake.path("gold", "inventory_risk"))
     assert stored.count() == jobs.inventory_risk(spark, small_dir).count()
     assert not {"_raw", "_source_file"} & set(stored.columns)
+
+
+def test_landed_deliveries_are_stored_compactly(spark, small_dir, tmp_path):
+    from storepulse.streaming.bronze import stream_landing
+
+    stream_landing(spark, small_dir, str(tmp_path / "landed"), str(tmp_path / "progress"))
+    names = [path.name for path in (tmp_path / "landed").rglob("*.parquet")]
+    assert names and all(name.endswith(".zstd.parquet") for name in names)
