@@ -246,6 +246,22 @@ def test_stored_gold_has_no_raw_texts(spark, small_dir):
     assert not {"_raw", "_source_file"} & set(stored.columns)
 
 
+def test_sales_summary_moves_sales_once(spark):
+    """Totals and distinct customers are counted after one shuffle; null keys are a group of their own."""
+    from storepulse.operators import gold as G
+    from storepulse.operators import silver as S
+
+    made = spark.range(60).selectExpr(
+        "DATE'2026-04-10' AS event_date", "IF(id % 3 = 0, null, concat('store_', id % 3)) AS store_id", "'p' AS product_id",
+        "concat('customer_', id % 4) AS customer_id", "1 AS quantity", "0.5D AS total_amount",
+    )
+    sales = spark.createDataFrame([], S.stored_schema(S.SALES)).unionByName(made, allowMissingColumns=True)
+    summary = G.sales_summary(sales)
+    assert summary._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    got = {r.store_id: (r.sales_event_count, r.total_units_sold, r.total_sales_amount, r.unique_customers) for r in summary.collect()}
+    assert got == {store: (20, 20, 10.0, 4) for store in (None, "store_1", "store_2")}
+
+
 def test_landed_deliveries_are_stored_compactly(spark, small_dir, tmp_path):
     from storepulse.streaming.bronze import stream_landing
 
